@@ -1,16 +1,9 @@
-"""DuckDB SQL stating what several jobs return, over the input tables registered as views.
-
-Each ``.sql`` file in ``autovalue/plans/sql`` is named for the job whose
-result it computes; the test suite runs it and compares it with the job.
-"""
+"""Access to the DuckDB statements of ``autovalue.plans.expected_sql``."""
 
 from __future__ import annotations
 
-from importlib import resources
+from autovalue.plans.expected_sql import BY_QUERY
 
 
 def oracle_queries() -> dict[str, str]:
-    folder = resources.files("autovalue.plans") / "sql"
-    if not folder.is_dir():
-        return {}
-    return {f.name[:-4]: f.read_text(encoding="utf-8") for f in folder.iterdir() if f.name.endswith(".sql")}
+    return dict(BY_QUERY)

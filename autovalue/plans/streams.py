@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from autovalue.plans.training import ensure_bundle
-from autovalue.sources.tables import table_path
+from autovalue.sources.tables import stream_source_path
 from autovalue.streaming import requests as streams
 from autovalue.workspace import Workspace
 
@@ -15,7 +15,7 @@ def score_requests_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     ws = Workspace(spark, tables_dir)
     model = ensure_bundle(spark, tables_dir)
     sink, ckpt = ws.path("streams", "scored_requests"), ws.path("streams", "scored_requests_checkpoint")
-    streams.start_scoring(spark, table_path(tables_dir, "price_requests"), model, sink, ckpt).awaitTermination()
+    streams.start_scoring(spark, stream_source_path(tables_dir, "price_requests"), model, sink, ckpt).awaitTermination()
     return spark.read.parquet(sink)
 
 
@@ -24,6 +24,6 @@ def request_errors_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     ws = Workspace(spark, tables_dir)
     model = ensure_bundle(spark, tables_dir)
     table, ckpt = ws.path("streams", "request_errors"), ws.path("streams", "request_errors_checkpoint")
-    streams.start_error_counts(spark, table_path(tables_dir, "price_requests"), model.vocabulary,
+    streams.start_error_counts(spark, stream_source_path(tables_dir, "price_requests"), model.vocabulary,
                                table, ckpt).awaitTermination()
     return streams.error_counts_table(spark, table)

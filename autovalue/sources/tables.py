@@ -47,6 +47,16 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_source_path(tables_dir: str, name: str) -> str:
+    """A path a file stream source accepts for ``<name>.parquet``, whether a file or a folder.
+
+    The streaming file source needs a folder or a glob pattern.  ``[x]`` on
+    the first letter is a glob that matches exactly the same name, so a
+    single-file table and a folder of part files both work.
+    """
+    return f"{tables_dir.rstrip('/')}/[{name[0]}]{name[1:]}.parquet"
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read ``<tables_dir>/<name>.parquet`` with its own schema."""
     return spark.read.parquet(table_path(tables_dir, name))
