@@ -85,23 +85,27 @@ class EncoderState:
 
 def fit_encoders(train: DataFrame, columns: Sequence[str], vocabulary_column: str | None,
                  target: str = "Price", smoothing: float = params.SMOOTHING,
-                 max_vocabulary: int = params.MAX_VOCABULARY):
+                 max_vocabulary: int = params.MAX_VOCABULARY, extra_sums: dict | None = None):
     """Fit target encoders for ``columns`` and the sorted vocabulary of ``vocabulary_column``.
 
     One pass: a grouping-sets aggregate computes the per-category counts and
     sums of every column, the vocabulary and the global total together.
-    Returns ``(encoders, vocabulary, rows, global_mean)``.
+    Returns ``(encoders, vocabulary, rows, global_mean)``; with
+    ``extra_sums`` (name to column) a fifth item holds those columns' global
+    sums from the same pass.
     """
     cols = list(columns) + ([vocabulary_column] if vocabulary_column else [])
     sets = [[c] for c in cols] + [[]]
     gid_of = {c: (1 << len(cols)) - 1 - (1 << (len(cols) - 1 - i)) for i, c in enumerate(cols)}
     everything = (1 << len(cols)) - 1
+    extra = dict(extra_sums or {})
     agg = (train.groupingSets(sets, *cols)
-           .agg(F.grouping_id().alias("_gid"), F.count(F.lit(1)).alias("n"), F.sum(target).alias("_total")))
+           .agg(F.grouping_id().alias("_gid"), F.count(F.lit(1)).alias("n"), F.sum(target).alias("_total"),
+                *[F.sum(c).alias(f"_x_{name}") for name, c in extra.items()]))
     ensure_checkpoint_dir(train.sparkSession)
     state = agg.checkpoint(eager=True)
 
-    total_row = state.filter(F.col("_gid") == everything).select("n", "_total").first()
+    total_row = state.filter(F.col("_gid") == everything).first()
     rows = int(total_row["n"]) if total_row else 0
     global_mean = float(total_row["_total"]) / rows if rows else None
 
@@ -122,6 +126,9 @@ def fit_encoders(train: DataFrame, columns: Sequence[str], vocabulary_column: st
         if values.count() > max_vocabulary:
             raise FeatureLimitError(f"more than {max_vocabulary} distinct {vocabulary_column} values")
         vocabulary = sorted(r[0] for r in values.select(vocabulary_column).collect())
+    if extra_sums is not None:
+        sums = {name: (total_row[f"_x_{name}"] if total_row else None) for name in extra}
+        return encoders, vocabulary, rows, global_mean, sums
     return encoders, vocabulary, rows, global_mean
 
 

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -64,14 +66,31 @@ class PriceModel:
 
 def fit_price_model(train: DataFrame, smoothing: float = params.SMOOTHING,
                     company: str = "company", model: str = "model", fuel: str = "fuel_type",
-                    target: str = "Price") -> PriceModel:
-    """Fit encoders and vocabulary (one grouped pass), then least squares on ``log1p(target)`` (one moment pass)."""
-    encoders, vocabulary, rows, _ = encoding.fit_encoders(train, [company, model], fuel, target, smoothing)
+                    target: str = "Price", year: str = "year", kms: str = "kms_driven") -> PriceModel:
+    """Fit encoders and vocabulary, then least squares on ``log1p(target)``.
+
+    Two passes over the training rows: the grouping-sets pass of the
+    encoders (which also sums the dense features, giving the centring
+    shifts), and one moment aggregate grouped by fuel type.
+    """
+    label = features.log_target(F.col(target))
+    extra = {"year": F.col(year).cast("double"), "kms": F.col(kms).cast("double"), "label": label}
+    encoders, vocabulary, rows, gm, sums = encoding.fit_encoders(
+        train, [company, model], fuel, target, smoothing, extra_sums=extra)
     pm = PriceModel(vocabulary, encoders[company], encoders[model], regression.LinearFit(0.0, (), 0, None), rows)
     enc = pm.encode(train, company, model)
-    cols = pm.feature_columns(fuel=fuel)
-    names = [f"_x{i}" for i in range(len(cols))]
-    design = enc.select(*[c.alias(nm) for c, nm in zip(cols, names)], features.log_target(F.col(target)).alias("_y"))
-    one_hot = list(range(4, len(cols)))
-    pm.fit = regression.fit_least_squares(design, names, "_y", one_hot)
+    dense = ["_x0", "_x1", "_x2", "_x3", "_y"]
+    design = enc.select(F.col(year).cast("double").alias("_x0"), F.col(kms).cast("double").alias("_x1"),
+                        F.col("company_encoded").alias("_x2"), F.col("model_encoded").alias("_x3"),
+                        label.alias("_y"), F.col(fuel).alias("_fuel"))
+    if rows:
+        shifts = [sums["year"] / rows, sums["kms"] / rows, gm, gm, sums["label"] / rows]
+    else:
+        shifts = [0.0] * 5
+    n, mean, cov = regression.one_hot_moments(design, dense, shifts, "_fuel", vocabulary)
+    # Reorder [dense features, label, indicators] to [features..., label].
+    k, v = 4, len(vocabulary)
+    order = list(range(k)) + list(range(k + 1, k + 1 + v)) + [k]
+    mean, cov = mean[order], cov[np.ix_(order, order)]
+    pm.fit = regression.fit_from_moments(n, mean, cov, list(range(k, k + v)))
     return pm

@@ -5,6 +5,12 @@ label pair in one pass (partial aggregates merged in a tree); the driver then
 solves a system whose size is the feature count only.  Working on centred
 moments keeps the solve well conditioned whatever the feature scales.
 
+When the features end in a one-hot group, ``one_hot_moments`` gets the
+same moments far more cheaply: the indicators' cross products are group
+counts and group sums, so one aggregate grouped by the category, over the
+dense columns only, carries everything (a handful of sums per level instead
+of a quadratic number of covariance buffers).
+
 A complete one-hot group plus an intercept is collinear.  Among all
 minimisers the one with the smallest coefficient norm (intercept excluded)
 is returned: fit without the group's last indicator, then shift the group's
@@ -53,6 +59,53 @@ def moments(df: DataFrame, columns: Sequence[str]) -> tuple[int, np.ndarray, np.
     return n, mean, cov
 
 
+def one_hot_moments(df: DataFrame, dense: Sequence[str], shifts: Sequence[float], category: str,
+                    levels: Sequence[str]) -> tuple[int, np.ndarray, np.ndarray]:
+    """Count, means and covariance of ``dense`` followed by one indicator per level of ``category``.
+
+    Dense values are shifted by ``shifts`` (values near their means) before
+    summing, so sums of products do not cancel.  Rows whose category is not
+    a level contribute to the dense moments with all indicators zero.
+    """
+    k, v = len(dense), len(levels)
+    z = [(F.col(c) - F.lit(float(s))) for c, s in zip(dense, shifts)]
+    exprs = [F.count(F.lit(1)).alias("n")]
+    exprs += [F.sum(z[i]).alias(f"s{i}") for i in range(k)]
+    exprs += [F.sum(z[i] * z[j]).alias(f"p{i}_{j}") for i in range(k) for j in range(i, k)]
+    groups = df.groupBy(F.col(category).alias("_level")).agg(*exprs).collect()
+    n = sum(int(g["n"]) for g in groups)
+    p = k + v
+    mean, cov = np.zeros(p), np.zeros((p, p))
+    if n == 0:
+        return 0, mean, cov
+    s_tot = np.zeros(k)
+    p_tot = np.zeros((k, k))
+    level_n = np.zeros(v)
+    level_s = np.zeros((v, k))
+    index = {lv: i for i, lv in enumerate(levels)}
+    for g in groups:
+        sv = np.array([g[f"s{i}"] or 0.0 for i in range(k)])
+        s_tot += sv
+        for i in range(k):
+            for j in range(i, k):
+                p_tot[i, j] += g[f"p{i}_{j}"] or 0.0
+        at = index.get(g["_level"])
+        if at is not None:
+            level_n[at] += g["n"]
+            level_s[at] += sv
+    p_tot = np.triu(p_tot) + np.triu(p_tot, 1).T
+    m = s_tot / n
+    frac = level_n / n
+    mean[:k] = m + np.asarray(shifts, dtype=float)
+    mean[k:] = frac
+    cov[:k, :k] = p_tot / n - np.outer(m, m)
+    cross = level_s / n - np.outer(frac, m)
+    cov[k:, :k] = cross
+    cov[:k, k:] = cross.T
+    cov[k:, k:] = np.diag(frac) - np.outer(frac, frac)
+    return n, mean, cov
+
+
 def solve_min_norm(cov: np.ndarray, cross: np.ndarray, one_hot: Sequence[int] = ()) -> np.ndarray:
     """Least-norm slope vector solving the centred normal equations ``cov @ b = cross``."""
     p = len(cross)
@@ -78,9 +131,13 @@ def solve_min_norm(cov: np.ndarray, cross: np.ndarray, one_hot: Sequence[int] =
 def fit_least_squares(df: DataFrame, features: Sequence[str], label: str,
                       one_hot: Sequence[int] = ()) -> LinearFit:
     """OLS with intercept of ``label`` on ``features``; ``one_hot`` marks a complete indicator group."""
-    cols = list(features) + [label]
-    n, mean, cov = moments(df, cols)
-    p = len(features)
+    n, mean, cov = moments(df, list(features) + [label])
+    return fit_from_moments(n, mean, cov, one_hot)
+
+
+def fit_from_moments(n: int, mean: np.ndarray, cov: np.ndarray, one_hot: Sequence[int] = ()) -> LinearFit:
+    """OLS from the count, means and covariance of ``features + [label]`` (label last)."""
+    p = len(mean) - 1
     sxx, sxy, syy = cov[:p, :p], cov[:p, p], cov[p, p]
     group = list(one_hot)
     if group and not _complete_group(mean, cov, group):

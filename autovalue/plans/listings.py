@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from autovalue import params
 from autovalue.operators import cleaning, features, profiling, reconcile
-from autovalue.sources.tables import read_listings, read_vendor_listings
+from autovalue.sources.tables import read_listings, read_vendor_listings, spread
 from autovalue.workspace import Workspace
 
 
@@ -36,7 +36,7 @@ def run_prepare(spark: SparkSession, raw: DataFrame, out_dir: str, strict: bool
     """
     cleaning.require_columns(raw)
     reasons = params.STRICT_REASONS if strict else params.DROP_MODE_REASONS
-    tagged = cleaning.tag_listings(raw, strict=strict)
+    tagged = cleaning.tag_listings(spread(raw), strict=strict)
     audit_rows = cleaning.drop_audit(tagged, reasons).collect()
     features.extract_model(cleaning.typed_clean(tagged)).write.mode("overwrite").parquet(out_dir + "/clean_listings")
     audit_schema = "step int, reason string, rows_dropped bigint, rows_in bigint, rows_kept bigint"
@@ -49,7 +49,7 @@ def run_prepare(spark: SparkSession, raw: DataFrame, out_dir: str, strict: bool
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_listings(spark, tables_dir)
+    return spread(read_listings(spark, tables_dir))
 
 
 def null_na_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:

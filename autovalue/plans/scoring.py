@@ -11,7 +11,7 @@ from autovalue.functions.requests import low_confidence
 from autovalue.operators import scoring
 from autovalue.plans.training import ensure_bundle, run_training
 from autovalue.sources import bundle
-from autovalue.sources.tables import read_listings, read_requests, read_vendor_listings
+from autovalue.sources.tables import read_listings, read_requests, read_vendor_listings, spread
 from autovalue.workspace import Workspace
 
 
@@ -35,7 +35,7 @@ def score_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     ws = Workspace(spark, tables_dir)
     model = ensure_bundle(spark, tables_dir)
     out = ws.path("scored_requests")
-    scoring.score_requests(read_requests(spark, tables_dir), model).write.mode("overwrite").parquet(out)
+    scoring.score_requests(spread(read_requests(spark, tables_dir)), model).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from autovalue.operators.model import PriceModel, fit_price_model
 from autovalue.operators.evaluation import r2_column
 from autovalue.plans.listings import prepared_rows, run_prepare
 from autovalue.sources import bundle
-from autovalue.sources.tables import read_listings, read_vendor_listings
+from autovalue.sources.tables import read_listings, read_vendor_listings, spread
 from autovalue.workspace import Workspace
 
 
@@ -37,8 +38,20 @@ def split_rows(clean: DataFrame, fraction: float = params.TEST_FRACTION, seed: i
     return SplitRows(hs.flag(clean), hs)
 
 
+def materialized_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean rows with ``model``, written once to a fresh workspace folder and read back.
+
+    The split and every fit downstream then scan Parquet instead of
+    re-parsing raw text, and the split sees a deterministic, file-rooted
+    input.
+    """
+    path = Workspace(spark, tables_dir).path("work", uuid.uuid4().hex[:12], "clean_listings")
+    prepared_rows(spread(read_listings(spark, tables_dir))).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def _split(spark: SparkSession, tables_dir: str) -> SplitRows:
-    return split_rows(prepared_rows(read_listings(spark, tables_dir)))
+    return split_rows(materialized_clean(spark, tables_dir))
 
 
 def _fitted(spark: SparkSession, tables_dir: str) -> tuple[SplitRows, PriceModel]:

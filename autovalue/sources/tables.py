@@ -62,6 +62,20 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Repartition an input that yields fewer partitions than the cluster has task slots.
+
+    A large table arrives as many file splits and is returned unchanged (no
+    shuffle); a small single-file input is spread round-robin so the
+    per-row parsing runs on every core.  Only the partition count is
+    inspected: no job runs.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def read_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "car_listings")
 
