@@ -18,6 +18,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -102,8 +103,14 @@ def fit_encoders(train: DataFrame, columns: Sequence[str], vocabulary_column: st
     agg = (train.groupingSets(sets, *cols)
            .agg(F.grouping_id().alias("_gid"), F.count(F.lit(1)).alias("n"), F.sum(target).alias("_total"),
                 *[F.sum(c).alias(f"_x_{name}") for name, c in extra.items()]))
+    # Materialise once (persist, then a reliable checkpoint read from the
+    # cache), so the lookups never re-read the training rows and survive the
+    # loss of the executors that computed them.
     ensure_checkpoint_dir(train.sparkSession)
-    state = agg.checkpoint(eager=True)
+    cached = agg.persist(StorageLevel.MEMORY_AND_DISK)
+    cached.count()
+    state = cached.checkpoint(eager=True)
+    cached.unpersist()
 
     total_row = state.filter(F.col("_gid") == everything).first()
     rows = int(total_row["n"]) if total_row else 0
