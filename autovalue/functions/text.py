@@ -69,7 +69,12 @@ def model_word(name: Column, company: Column,
     word; otherwise the second word, or the only word.  A null or blank title
     gives null.
     """
-    words = title_words(name)
+    return model_from_words(title_words(name), company, sub_brand_companies)
+
+
+def model_from_words(words: Column, company: Column,
+                     sub_brand_companies: Iterable[str] = params.SUB_BRAND_COMPANIES) -> Column:
+    """``model_word`` over an already split word array."""
     sub_brand = F.coalesce(company.isin(*sub_brand_companies), F.lit(False))
     return (
         F.when(sub_brand & (F.size(words) >= 3), F.get(words, 2))

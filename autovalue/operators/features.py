@@ -15,8 +15,16 @@ BASE_FEATURES = ("year", "kms_driven", "company_encoded", "model_encoded")
 
 def extract_model(df: DataFrame, name: str = "name", company: str = "company", out: str = "model",
                   sub_brand_companies: Sequence[str] = params.SUB_BRAND_COMPANIES) -> DataFrame:
-    """Add the model word of each (truncated) title."""
-    return df.withColumn(out, text.model_word(F.col(name), F.col(company), sub_brand_companies))
+    """Add the model word of each (truncated) title.
+
+    The word array is its own projection, so the regex runs once per row
+    (Catalyst keeps an expensive expression from being inlined into each of
+    its uses).
+    """
+    words = "_title_words"
+    return (df.withColumn(words, text.title_words(F.col(name)))
+              .withColumn(out, text.model_from_words(F.col(words), F.col(company), sub_brand_companies))
+              .drop(words))
 
 
 def feature_names(vocabulary: Sequence[str]) -> list[str]:
