@@ -70,14 +70,16 @@ class TrainingRun:
 
 
 def run_training(spark: SparkSession, raw: DataFrame, out_dir: str, golden: DataFrame | None = None,
-                 bundle_path: str | None = None) -> TrainingRun:
+                 bundle_path: str | None = None, strict: bool = True) -> TrainingRun:
     """Clean (writing clean rows and audit), reconcile, split, fit, and save the bundle.
 
     The clean table is written once and every later step reads it back, so
     the split, the encoder pass and the moment pass each scan Parquet with
     only the columns they need.  A false reconciliation never stops training.
+    With ``strict=False`` listings with junk prices are dropped (and counted
+    in the audit) instead of failing the run.
     """
-    prep = run_prepare(spark, raw, out_dir, strict=True)
+    prep = run_prepare(spark, raw, out_dir, strict=strict)
     golden_match = None
     if golden is not None:
         golden_match = bool(reconcile.reconcile(prep.clean, golden).first()["match"])
