@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,9 +37,20 @@ def run_prepare(spark: SparkSession, raw: DataFrame, out_dir: str, strict: bool
     """
     cleaning.require_columns(raw)
     reasons = params.STRICT_REASONS if strict else params.DROP_MODE_REASONS
-    tagged = cleaning.tag_listings(spread(raw), strict=strict)
-    audit_rows = cleaning.drop_audit(tagged, reasons).collect()
-    features.extract_model(cleaning.typed_clean(tagged)).write.mode("overwrite").parquet(out_dir + "/clean_listings")
+    source = spread(raw)
+    reused = source is not raw
+    if reused:
+        # A small input was spread over the cores; keep that copy for the
+        # second pass instead of scanning and shuffling it again.
+        source = source.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        tagged = cleaning.tag_listings(source, strict=strict)
+        audit_rows = cleaning.drop_audit(tagged, reasons).collect()
+        features.extract_model(cleaning.typed_clean(tagged)).write.mode("overwrite") \
+            .parquet(out_dir + "/clean_listings")
+    finally:
+        if reused:
+            source.unpersist()
     audit_schema = "step int, reason string, rows_dropped bigint, rows_in bigint, rows_kept bigint"
     spark.createDataFrame([tuple(r) for r in audit_rows], audit_schema).coalesce(1) \
         .write.mode("overwrite").parquet(out_dir + "/drop_audit")
