@@ -46,3 +46,27 @@ def brand_price_summary(clean: DataFrame, company: str = "company", price: str =
         F.count(F.lit(1)).cast("bigint").alias("n"), F.avg(price).alias("mean_price"))
     return per.select(company, "n", "mean_price",
                       smoothed(F.col("n"), F.col("mean_price"), float(g) if g is not None else 0.0, smoothing).alias("encoded"))
+
+
+def duplicate_listings(raw: DataFrame, key: str = "listing_id") -> DataFrame:
+    """Ads scraped more than once: ``(listing_id, company, copies)`` for every key seen twice or more.
+
+    Copies of one ad are identical rows, so the company of any copy stands
+    for all of them.  Partial aggregation keeps a heavily repeated ad to one
+    row per task before the shuffle.
+    """
+    counts = raw.groupBy(key).agg(F.count(F.lit(1)).cast("bigint").alias("copies"),
+                                  F.first("company").alias("company"))
+    return counts.filter(F.col("copies") > 1).select(key, "company", "copies")
+
+
+def price_by_age(clean: DataFrame, price: str = "Price") -> DataFrame:
+    """Depreciation table: per company and car age at posting (posting year minus model year), rows and mean price.
+
+    The posting year is taken in the session time zone.  Listings without a
+    posting time or a company are left out.
+    """
+    age = (F.year("posted_at") - F.col("year")).cast("int")
+    rows = clean.filter(F.col("posted_at").isNotNull() & F.col("company").isNotNull())
+    return rows.groupBy("company", age.alias("age")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("n"), F.avg(price).alias("mean_price"))

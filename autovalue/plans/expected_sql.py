@@ -300,6 +300,13 @@ SELECT company, model, 'catalog_only' AS side FROM (SELECT * FROM shipped EXCEPT
 UNION ALL
 SELECT company, model, 'listings_only' FROM (SELECT * FROM listed EXCEPT SELECT * FROM shipped)"""
 
+DUPLICATE_LISTINGS_SQL = """SELECT listing_id, any_value(company) AS company, count(*) AS copies
+FROM car_listings GROUP BY listing_id HAVING count(*) > 1"""
+
+PRICE_BY_AGE_SQL = f"""{PREPARED}
+SELECT company, CAST(year(posted_at) - year AS INTEGER) AS age, count(*) AS n, avg(Price) AS mean_price
+FROM prepared WHERE posted_at IS NOT NULL AND company IS NOT NULL GROUP BY ALL"""
+
 # Query name -> SQL stating its result.
 BY_QUERY = {
     "null_na_tokens": NULL_NA_TOKENS_SQL,
@@ -342,6 +349,8 @@ BY_QUERY = {
     "request_catalog_check": REQUEST_CATALOG_CHECK_SQL,
     "catalog_from_listings": CATALOG_FROM_LISTINGS_SQL,
     "catalog_gaps": CATALOG_GAPS_SQL,
+    "duplicate_listings": DUPLICATE_LISTINGS_SQL,
+    "price_by_age": PRICE_BY_AGE_SQL,
 }
 
 

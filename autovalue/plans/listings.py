@@ -161,3 +161,13 @@ def brand_price_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.brand_price_summary(prepared_rows(_raw(spark, tables_dir)))
 
 
+
+
+def duplicate_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw ads that the scrape holds more than once, with their copy counts."""
+    return profiling.duplicate_listings(read_listings(spark, tables_dir))
+
+
+def price_by_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean clean asking price per company and car age, the depreciation behind the year coefficient."""
+    return profiling.price_by_age(prepared_rows(_raw(spark, tables_dir)))
