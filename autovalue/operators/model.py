@@ -25,6 +25,9 @@ class PriceModel:
     model: encoding.TargetEncoding
     fit: regression.LinearFit
     training_rows: int
+    # Folder of the clean rows, with their ``is_test`` flag, that the model
+    # was fitted on (set by the training job; kept in saved bundles).
+    split_table: str | None = None
 
     @property
     def feature_names(self) -> list[str]:

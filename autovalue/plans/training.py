@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +23,7 @@ from autovalue.workspace import Workspace
 @dataclass
 class SplitRows:
     flagged: DataFrame        # clean rows with ``is_test``
-    split: split.HashSplit
+    split: split.HashSplit | None
 
     @property
     def train(self) -> DataFrame:
@@ -83,13 +84,39 @@ def run_training(spark: SparkSession, raw: DataFrame, out_dir: str, golden: Data
     golden_match = None
     if golden is not None:
         golden_match = bool(reconcile.reconcile(prep.clean, golden).first()["match"])
-    rows = split_rows(prep.clean)
+    rows = write_split(spark, split_rows(prep.clean), out_dir + "/split_listings")
     model = fit_price_model(rows.train)
+    model.split_table = out_dir + "/split_listings"
     if bundle_path:
         bundle.save_bundle(spark, model, bundle_path)
     return TrainingRun(rows, model, prep.rows_in, prep.rows_kept, golden_match, bundle_path)
 
 
+def write_split(spark: SparkSession, rows: SplitRows, path: str) -> SplitRows:
+    """Write the flagged clean rows partitioned by ``is_test`` and read them back.
+
+    Later readers of either split prune to its files, and the flags no longer
+    depend on how the clean table is partitioned when it is read again.
+    """
+    rows.flagged.write.mode("overwrite").partitionBy("is_test").parquet(path)
+    return SplitRows(read_split(spark, path), rows.split)
+
+
+def read_split(spark: SparkSession, path: str) -> DataFrame:
+    """A written split table with ``is_test`` typed back to boolean (filters on it still prune files)."""
+    return spark.read.parquet(path).withColumn("is_test", F.col("is_test").cast("boolean"))
+
+
+def model_rows(spark: SparkSession, tables_dir: str, model: PriceModel) -> SplitRows:
+    """The split a saved model was fitted on, or a fresh split of the same tables if it is gone."""
+    if model.split_table:
+        try:
+            return SplitRows(read_split(spark, model.split_table), None)
+        except AnalysisException:
+            pass
+    return _split(spark, tables_dir)
+
+
 def training_summary(spark: SparkSession, run: TrainingRun) -> DataFrame:
     m = run.model
     row = (int(run.rows_in), int(run.rows_kept), int(m.training_rows), int(run.rows.split.k),
@@ -219,9 +246,10 @@ def predictions(rows: DataFrame, model: PriceModel, keep: tuple[str, ...] = ())
 
 
 def score_clean_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every clean row re-priced by the model fitted on the training split; written, then read back."""
+    """Every clean row re-priced by the saved model, with the split it was fitted on; written, then read back."""
     ws = Workspace(spark, tables_dir)
-    rows, model = _fitted(spark, tables_dir)
+    model = ensure_bundle(spark, tables_dir)
+    rows = model_rows(spark, tables_dir, model)
     out = model.predict(rows.flagged).select("listing_id", "company", "model", "Price", "predicted", "is_test")
     path = ws.path("scored_listings")
     out.write.mode("overwrite").parquet(path)

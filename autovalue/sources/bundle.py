@@ -4,7 +4,8 @@ Layout under the bundle folder:
 
 - ``lookups``: one row per encoded category, ``(bundle_id, encoder, category, n, mean_price, encoded)``;
 - ``terms``: intercept, coefficients with their feature names, and the vocabulary, by position;
-- ``manifest``: one row naming the bundle id, global mean, smoothing and the part sizes.
+- ``manifest``: one row naming the bundle id, global mean, smoothing, the part sizes and
+  the folder of the split clean rows the model was fitted on.
 
 The manifest is written last and every part carries the bundle id, so a save
 interrupted half way is detected on load instead of mixing two models.  All
@@ -28,7 +29,7 @@ FORMAT = "autovalue-price-bundle/1"
 
 TERMS_SCHEMA = "bundle_id string, kind string, position int, name string, value double"
 MANIFEST_SCHEMA = ("bundle_id string, format string, global_mean double, smoothing double, training_rows bigint, "
-                   "n_terms int, n_company bigint, n_model bigint, train_r2 double")
+                   "n_terms int, n_company bigint, n_model bigint, train_r2 double, split_table string")
 
 
 def save_bundle(spark: SparkSession, model: PriceModel, path: str) -> str:
@@ -49,7 +50,7 @@ def save_bundle(spark: SparkSession, model: PriceModel, path: str) -> str:
 
     manifest = [(bundle_id, FORMAT, float(model.global_mean), float(model.company.smoothing),
                  int(model.training_rows), len(terms), int(model.company.size), int(model.model.size),
-                 model.fit.r2)]
+                 model.fit.r2, model.split_table)]
     spark.createDataFrame(manifest, MANIFEST_SCHEMA).coalesce(1).write.mode("overwrite").parquet(path + "/manifest")
     return bundle_id
 
@@ -107,4 +108,4 @@ def load_bundle(spark: SparkSession, path: str) -> PriceModel:
 
     return PriceModel(vocabulary, encoder("company", man["n_company"]), encoder("model", man["n_model"]),
                       LinearFit(intercept, coefficients, man["training_rows"], man["train_r2"]),
-                      man["training_rows"])
+                      man["training_rows"], man["split_table"])
