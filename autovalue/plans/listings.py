@@ -113,7 +113,7 @@ def drop_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def clean_listings_drop_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Drop-mode cleaning: writes clean rows and the six-rule audit, returns the audit."""
     ws = Workspace(spark, tables_dir)
-    return run_prepare(spark, _raw(spark, tables_dir), ws.path("drop_mode"), strict=False).audit
+    return run_prepare(spark, read_listings(spark, tables_dir), ws.path("drop_mode"), strict=False).audit
 
 
 def listing_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -132,7 +132,7 @@ def extract_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 def prepare_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean and enrich raw ads, write them and their audit; returns the written clean rows."""
     ws = Workspace(spark, tables_dir)
-    return run_prepare(spark, _raw(spark, tables_dir), ws.path("prepared"), strict=True).clean
+    return run_prepare(spark, read_listings(spark, tables_dir), ws.path("prepared"), strict=True).clean
 
 
 def reconcile_golden(spark: SparkSession, tables_dir: str) -> DataFrame:
