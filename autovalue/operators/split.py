@@ -3,10 +3,11 @@
 Each row's rank is the order of ``h = md5('<seed>:' || key)``; the first
 ``ceil(fraction * n)`` rows by ``h`` are the test split.  Instead of sorting
 all rows, the cutoff is found from prefix histograms of ``h``: count rows per
-4-hex-digit prefix (at most 65,536 counts reach the driver), locate the
-bucket holding rank ``k``, and refine inside that bucket with longer
-prefixes until it is small enough to list its distinct hashes.  Every level
-is a partial-then-final aggregate over the key column only.
+3-hex-digit prefix (at most 4,096 counts reach the driver, and each map task
+shuffles at most 4,096 partial counts), locate the bucket holding rank
+``k``, and refine inside that bucket with three more digits per level until
+it is small enough to list its distinct hashes.  Every level is a
+partial-then-final aggregate over the key column only.
 
 Rows with equal ``h`` are copies of one listing.  When the cutoff falls
 inside such a group, exactly the missing number of copies must go to test.
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 
 from autovalue import params
 
-_PREFIX_STEP = 4
+_PREFIX_STEP = 3
 _HASH_HEX = 32
 
 
