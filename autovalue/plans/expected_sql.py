@@ -307,6 +307,47 @@ PRICE_BY_AGE_SQL = f"""{PREPARED}
 SELECT company, CAST(year(posted_at) - year AS INTEGER) AS age, count(*) AS n, avg(Price) AS mean_price
 FROM prepared WHERE posted_at IS NOT NULL AND company IS NOT NULL GROUP BY ALL"""
 
+
+
+def _design(rows: str) -> str:
+    return f"""{SPLIT},
+{_LOOKUPS}
+SELECT t.listing_id, t.company, t.Price, t.is_test, CAST(t.year AS DOUBLE) AS year,
+       CAST(t.kms_driven AS DOUBLE) AS kms_driven,
+       coalesce(ce.encoded, gm.g) AS company_encoded, coalesce(me.encoded, gm.g) AS model_encoded,
+       t.fuel_type, ln(1 + t.Price) AS label
+FROM {rows} t CROSS JOIN gm
+LEFT JOIN ce ON t.company = ce.category LEFT JOIN me ON t.model = me.category"""
+
+
+# Design rows of the least-squares fit (training split) and of every clean row,
+# with the fuel type left as text; a test expands it against the vocabulary.
+TRAINING_DESIGN_SQL = _design("train")
+ALL_ROWS_DESIGN_SQL = _design("flagged")
+
+# Valid price requests with their encodings, for pricing them outside Spark.
+REQUEST_DESIGN_SQL = f"""{_REQ_VOCAB}
+SELECT v.request_id, v.error, v.company, v.model, CAST(v.year AS DOUBLE) AS year,
+       CAST(v.kms_driven AS DOUBLE) AS kms_driven,
+       coalesce(ce.encoded, gm.g) AS company_encoded, coalesce(me.encoded, gm.g) AS model_encoded, v.fuel_type
+FROM validated v CROSS JOIN gm
+LEFT JOIN ce ON v.company = ce.category LEFT JOIN me ON v.model = me.category"""
+
+VOCABULARY_SQL = f"{SPLIT},\n{_LOOKUPS}\nSELECT fuel_type FROM vocab ORDER BY position"
+
+REQUEST_FEATURES_SQL = f"""{_REQ_VOCAB},
+fuel AS (SELECT r.fuel_type,
+                list(CASE WHEN r.fuel_type = v.fuel_type THEN 1.0 ELSE 0.0 END ORDER BY v.position) AS fuel
+         FROM (SELECT DISTINCT fuel_type FROM validated WHERE error IS NULL) r CROSS JOIN vocab v
+         GROUP BY r.fuel_type)
+SELECT v.request_id, CAST(v.year AS DOUBLE) AS year, CAST(v.kms_driven AS DOUBLE) AS kms_driven,
+       coalesce(ce.encoded, gm.g) AS company_encoded, coalesce(me.encoded, gm.g) AS model_encoded, f.fuel
+FROM validated v CROSS JOIN gm
+LEFT JOIN ce ON v.company = ce.category LEFT JOIN me ON v.model = me.category
+JOIN fuel f ON f.fuel_type = v.fuel_type
+WHERE v.error IS NULL"""
+
+
 # Query name -> SQL stating its result.
 BY_QUERY = {
     "null_na_tokens": NULL_NA_TOKENS_SQL,
@@ -349,33 +390,7 @@ BY_QUERY = {
     "request_catalog_check": REQUEST_CATALOG_CHECK_SQL,
     "catalog_from_listings": CATALOG_FROM_LISTINGS_SQL,
     "catalog_gaps": CATALOG_GAPS_SQL,
+    "request_features": REQUEST_FEATURES_SQL,
     "duplicate_listings": DUPLICATE_LISTINGS_SQL,
     "price_by_age": PRICE_BY_AGE_SQL,
 }
-
-
-def _design(rows: str) -> str:
-    return f"""{SPLIT},
-{_LOOKUPS}
-SELECT t.listing_id, t.company, t.Price, t.is_test, CAST(t.year AS DOUBLE) AS year,
-       CAST(t.kms_driven AS DOUBLE) AS kms_driven,
-       coalesce(ce.encoded, gm.g) AS company_encoded, coalesce(me.encoded, gm.g) AS model_encoded,
-       t.fuel_type, ln(1 + t.Price) AS label
-FROM {rows} t CROSS JOIN gm
-LEFT JOIN ce ON t.company = ce.category LEFT JOIN me ON t.model = me.category"""
-
-
-# Design rows of the least-squares fit (training split) and of every clean row,
-# with the fuel type left as text; a test expands it against the vocabulary.
-TRAINING_DESIGN_SQL = _design("train")
-ALL_ROWS_DESIGN_SQL = _design("flagged")
-
-# Valid price requests with their encodings, for pricing them outside Spark.
-REQUEST_DESIGN_SQL = f"""{_REQ_VOCAB}
-SELECT v.request_id, v.error, v.company, v.model, CAST(v.year AS DOUBLE) AS year,
-       CAST(v.kms_driven AS DOUBLE) AS kms_driven,
-       coalesce(ce.encoded, gm.g) AS company_encoded, coalesce(me.encoded, gm.g) AS model_encoded, v.fuel_type
-FROM validated v CROSS JOIN gm
-LEFT JOIN ce ON v.company = ce.category LEFT JOIN me ON v.model = me.category"""
-
-VOCABULARY_SQL = f"{SPLIT},\n{_LOOKUPS}\nSELECT fuel_type FROM vocab ORDER BY position"
