@@ -348,6 +348,173 @@ JOIN fuel f ON f.fuel_type = v.fuel_type
 WHERE v.error IS NULL"""
 
 
+
+
+# ---- The least-squares fit, in SQL ------------------------------------------
+# With an intercept and a complete set of fuel indicators, the slopes of the
+# four dense features are those of the regression within fuel groups (each
+# row minus its group's means).  The 4x4 normal equations are solved by
+# Gaussian elimination, one CTE per step.  Each group's level is then
+# mean(label) - slopes . mean(features); the least-norm split of the levels
+# puts their plain (unweighted) average in the intercept and the remainders,
+# which sum to zero, in the fuel coefficients.
+
+_DENSE = ("year", "kms_driven", "company_encoded", "model_encoded")
+
+
+def _elimination() -> str:
+    k = len(_DENSE)
+    steps = []
+    prev = "normal"
+    for p in range(1, k):
+        cols = []
+        for i in range(1, k + 1):
+            for j in range(1, k + 1):
+                if i > p and j >= p:
+                    cols.append(f"q.a{i}{j} - q.a{i}{p} / q.a{p}{p} * q.a{p}{j} AS a{i}{j}")
+                else:
+                    cols.append(f"q.a{i}{j}")
+            cols.append(f"q.b{i} - q.a{i}{p} / q.a{p}{p} * q.b{p} AS b{i}" if i > p else f"q.b{i}")
+        steps.append(f"step{p} AS (SELECT {', '.join(cols)} FROM {prev} q)")
+        prev = f"step{p}"
+    src = prev
+    for i in range(k, 0, -1):
+        rest = " ".join(f"- q.a{i}{j} * q.s{j}" for j in range(i + 1, k + 1))
+        src = f"(SELECT q.*, (q.b{i} {rest}) / q.a{i}{i} AS s{i} FROM {src} q)"
+    steps.append(f"slopes AS (SELECT s1, s2, s3, s4 FROM {src} q)")
+    return ",\n".join(steps)
+
+
+_SUMS = ", ".join(
+    [f"sum(z{i} * z{j}) AS a{i}{j}" for i in range(1, 5) for j in range(1, 5)]
+    + [f"sum(z{i} * zy) AS b{i}" for i in range(1, 5)])
+
+FIT_CTE = f"""design AS (
+  SELECT t.*, CAST(t.year AS DOUBLE) AS x1, CAST(t.kms_driven AS DOUBLE) AS x2,
+         coalesce(ce.encoded, gm.g) AS x3, coalesce(me.encoded, gm.g) AS x4, ln(1 + t.Price) AS y
+  FROM flagged t CROSS JOIN gm
+  LEFT JOIN ce ON t.company = ce.category LEFT JOIN me ON t.model = me.category),
+fit_rows AS (SELECT * FROM design WHERE NOT is_test),
+group_means AS (SELECT fuel_type, avg(x1) AS m1, avg(x2) AS m2, avg(x3) AS m3, avg(x4) AS m4, avg(y) AS my
+                FROM fit_rows GROUP BY fuel_type),
+within AS (SELECT d.x1 - g.m1 AS z1, d.x2 - g.m2 AS z2, d.x3 - g.m3 AS z3, d.x4 - g.m4 AS z4, d.y - g.my AS zy
+           FROM fit_rows d JOIN group_means g ON d.fuel_type = g.fuel_type),
+normal AS (SELECT {_SUMS} FROM within),
+{_elimination()},
+levels AS (SELECT g.fuel_type, g.my - s.s1 * g.m1 - s.s2 * g.m2 - s.s3 * g.m3 - s.s4 * g.m4 AS level
+           FROM group_means g CROSS JOIN slopes s),
+intercept AS (SELECT avg(level) AS b0 FROM levels),
+fuel_coef AS (SELECT l.fuel_type, l.level - i.b0 AS c FROM levels l CROSS JOIN intercept i),
+scored AS (
+  SELECT d.*, i.b0 + s.s1 * d.x1 + s.s2 * d.x2 + s.s3 * d.x3 + s.s4 * d.x4 + coalesce(fc.c, 0) AS linear
+  FROM design d CROSS JOIN slopes s CROSS JOIN intercept i LEFT JOIN fuel_coef fc ON d.fuel_type = fc.fuel_type),
+holdout AS (SELECT listing_id, company, CAST(Price AS DOUBLE) AS actual, exp(linear) - 1 AS predicted
+            FROM scored WHERE is_test)"""
+
+FIT = f"{SPLIT},\n{_LOOKUPS},\n{FIT_CTE}"
+
+
+def _r2(actual: str, fitted: str) -> str:
+    sst = f"(var_pop({actual}) * count(*))"
+    return f"""CASE WHEN count(*) < 2 THEN NULL
+            WHEN {sst} = 0 THEN CASE WHEN max(abs({actual} - {fitted})) = 0 THEN 1.0 ELSE 0.0 END
+            ELSE 1 - sum(({actual} - {fitted}) * ({actual} - {fitted})) / {sst} END"""
+
+
+_METRICS = f"""count(*) AS n, avg(abs(actual - predicted)) AS mae, avg((actual - predicted) * (actual - predicted)) AS mse,
+       sqrt(avg((actual - predicted) * (actual - predicted))) AS rmse, {_r2('actual', 'predicted')} AS r2"""
+
+OLS_FIT_SQL = f"""{FIT}
+SELECT 0 AS position, 'intercept' AS feature, b0 AS coefficient FROM intercept
+UNION ALL SELECT 1, 'year', s1 FROM slopes
+UNION ALL SELECT 2, 'kms_driven', s2 FROM slopes
+UNION ALL SELECT 3, 'company_encoded', s3 FROM slopes
+UNION ALL SELECT 4, 'model_encoded', s4 FROM slopes
+UNION ALL SELECT CAST(4 + v.position AS INTEGER), 'fuel_' || v.fuel_type, fc.c
+          FROM vocab v JOIN fuel_coef fc ON v.fuel_type = fc.fuel_type"""
+
+TRAIN_R2_SQL = f"""{FIT}
+SELECT count(*) AS rows, {_r2('y', 'linear')} AS r2 FROM scored WHERE NOT is_test"""
+
+PREDICT_PRICE_SQL = f"{FIT}\nSELECT listing_id, actual, predicted FROM holdout"
+
+REGRESSION_METRICS_SQL = f"{FIT}\nSELECT {_METRICS} FROM holdout"
+
+EVALUATE_HOLDOUT_SQL = f"""{FIT}
+SELECT count(*) AS test_rows, avg(abs(actual - predicted)) AS mae,
+       avg((actual - predicted) * (actual - predicted)) AS mse,
+       sqrt(avg((actual - predicted) * (actual - predicted))) AS rmse, {_r2('actual', 'predicted')} AS r2
+FROM holdout"""
+
+TRAIN_AND_EVALUATE_SQL = EVALUATE_HOLDOUT_SQL
+
+HOLDOUT_LOG_R2_SQL = f"""{FIT}
+SELECT count(*) AS n, {_r2('ln(1 + actual)', 'ln(1 + predicted)')} AS r2 FROM holdout"""
+
+HOLDOUT_METRICS_BY_COMPANY_SQL = f"""{FIT}
+SELECT company, count(*) AS n, avg(abs(actual - predicted)) AS mae,
+       sqrt(avg((actual - predicted) * (actual - predicted))) AS rmse, {_r2('actual', 'predicted')} AS r2
+FROM holdout GROUP BY company"""
+
+ACTUAL_VS_PREDICTED_SQL = f"""{FIT}
+SELECT listing_id, actual, predicted,
+       (SELECT least(min(actual), min(predicted)) FROM holdout) AS lo,
+       (SELECT greatest(max(actual), max(predicted)) FROM holdout) AS hi
+FROM holdout"""
+
+RESIDUALS_SQL = f"{FIT}\nSELECT listing_id, predicted, actual - predicted AS residual FROM holdout"
+
+ERROR_HISTOGRAM_SQL = f"""{FIT},
+res AS (SELECT actual - predicted AS r FROM holdout),
+rng AS (SELECT CASE WHEN min(r) = max(r) THEN min(r) - 0.5 ELSE min(r) END AS lo,
+               CASE WHEN min(r) = max(r) THEN max(r) + 0.5 ELSE max(r) END AS hi FROM res),
+bins AS (SELECT CAST(b AS INTEGER) AS bin, lo + (b - 1) * (hi - lo) / 30 AS lower, lo + b * (hi - lo) / 30 AS upper,
+                hi AS top FROM rng CROSS JOIN range(1, 31) t(b))
+SELECT bin, lower, upper,
+       (SELECT count(*) FROM res WHERE r >= lower AND (r < upper OR (bin = 30 AND r <= top))) AS count
+FROM bins"""
+
+SCORE_CLEAN_LISTINGS_SQL = f"""{FIT}
+SELECT listing_id, company, model, Price, exp(linear) - 1 AS predicted, is_test FROM scored"""
+
+SCORE_REQUESTS_SQL = f"""{FIT},
+validated AS (
+  SELECT r.*,
+         CASE WHEN company IS NULL OR company = '' THEN 'company'
+              WHEN model IS NULL OR model = '' THEN 'model'
+              WHEN year IS NULL OR year NOT BETWEEN 1990 AND 2026 THEN 'year'
+              WHEN kms_driven IS NULL OR kms_driven NOT BETWEEN 0 AND 1000000 THEN 'kms_driven'
+              WHEN fuel_type IS NULL OR fuel_type NOT IN (SELECT fuel_type FROM vocab) THEN 'fuel_type' END AS error
+  FROM price_requests r)
+SELECT v.request_id, v.requested_at, v.company, v.model, v.year, v.kms_driven, v.fuel_type, v.error,
+       CASE WHEN v.error IS NULL THEN exp(i.b0 + s.s1 * v.year + s.s2 * v.kms_driven
+                                          + s.s3 * coalesce(ce.encoded, gm.g) + s.s4 * coalesce(me.encoded, gm.g)
+                                          + coalesce(fc.c, 0)) - 1 END AS price,
+       coalesce(v.company IN ('Audi', 'BMW', 'Mercedes', 'Jaguar', 'Mini', 'Volvo', 'Land'), false) AS low_confidence
+FROM validated v CROSS JOIN gm CROSS JOIN slopes s CROSS JOIN intercept i
+LEFT JOIN ce ON v.company = ce.category LEFT JOIN me ON v.model = me.category
+LEFT JOIN fuel_coef fc ON v.fuel_type = fc.fuel_type"""
+
+SCORE_REQUESTS_STREAM_SQL = SCORE_REQUESTS_SQL
+
+MODEL_ROUNDTRIP_SQL = f"""WITH scored_requests AS ({SCORE_REQUESTS_SQL})
+SELECT request_id, price AS price_fitted, price AS price_loaded, true AS same FROM scored_requests"""
+
+TRAIN_PRICE_MODEL_SQL = f"""{FIT}
+SELECT (SELECT count(*) FROM car_listings) AS rows_in, (SELECT count(*) FROM flagged) AS rows_kept,
+       (SELECT count(*) FROM train) AS train_rows, (SELECT count(*) FROM test) AS test_rows,
+       (SELECT count(*) FROM ce) AS company_categories, (SELECT count(*) FROM me) AS model_categories,
+       (SELECT g FROM gm) AS global_mean, CAST(4 + (SELECT count(*) FROM vocab) AS INTEGER) AS n_features,
+       (SELECT {_r2('y', 'linear')} FROM scored WHERE NOT is_test) AS train_r2,
+       (SELECT count(*) FROM clean) = (SELECT count(*) FROM vendor_listings)
+         AND NOT EXISTS (
+           SELECT company, year, Price, kms_driven, count(*) FROM clean GROUP BY ALL
+           EXCEPT SELECT company, year, Price, kms_driven, count(*) FROM vendor_listings GROUP BY ALL)
+         AND NOT EXISTS (
+           SELECT company, year, Price, kms_driven, count(*) FROM vendor_listings GROUP BY ALL
+           EXCEPT SELECT company, year, Price, kms_driven, count(*) FROM clean GROUP BY ALL) AS golden_match"""
+
+
 # Query name -> SQL stating its result.
 BY_QUERY = {
     "null_na_tokens": NULL_NA_TOKENS_SQL,
@@ -391,6 +558,22 @@ BY_QUERY = {
     "catalog_from_listings": CATALOG_FROM_LISTINGS_SQL,
     "catalog_gaps": CATALOG_GAPS_SQL,
     "request_features": REQUEST_FEATURES_SQL,
+    "ols_fit": OLS_FIT_SQL,
+    "train_r2": TRAIN_R2_SQL,
+    "predict_price": PREDICT_PRICE_SQL,
+    "regression_metrics": REGRESSION_METRICS_SQL,
+    "evaluate_holdout": EVALUATE_HOLDOUT_SQL,
+    "train_and_evaluate": TRAIN_AND_EVALUATE_SQL,
+    "holdout_log_r2": HOLDOUT_LOG_R2_SQL,
+    "holdout_metrics_by_company": HOLDOUT_METRICS_BY_COMPANY_SQL,
+    "actual_vs_predicted": ACTUAL_VS_PREDICTED_SQL,
+    "residuals": RESIDUALS_SQL,
+    "error_histogram": ERROR_HISTOGRAM_SQL,
+    "score_clean_listings": SCORE_CLEAN_LISTINGS_SQL,
+    "score_requests": SCORE_REQUESTS_SQL,
+    "score_requests_stream": SCORE_REQUESTS_STREAM_SQL,
+    "model_roundtrip": MODEL_ROUNDTRIP_SQL,
+    "train_price_model": TRAIN_PRICE_MODEL_SQL,
     "duplicate_listings": DUPLICATE_LISTINGS_SQL,
     "price_by_age": PRICE_BY_AGE_SQL,
 }

@@ -7,12 +7,12 @@ import os
 import duckdb
 import pytest
 
-from autovalue.plans import catalog, listings, scoring, streams, training
+from autovalue.plans import catalog, evaluation, listings, scoring, streams, training
 from autovalue.plans.expected_sql import BY_QUERY
 from tests.conftest import assert_same_rows
 
 JOBS = {}
-for module in (listings, training, scoring, streams, catalog):
+for module in (listings, training, evaluation, scoring, streams, catalog):
     for name in BY_QUERY:
         if hasattr(module, name) and name not in JOBS:
             JOBS[name] = getattr(module, name)
