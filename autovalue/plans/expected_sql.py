@@ -515,6 +515,14 @@ SELECT (SELECT count(*) FROM car_listings) AS rows_in, (SELECT count(*) FROM fla
            EXCEPT SELECT company, year, Price, kms_driven, count(*) FROM clean GROUP BY ALL) AS golden_match"""
 
 
+REQUIRE_COLUMNS_SQL = """WITH required(pos, name) AS (
+  VALUES (1, 'name'), (2, 'company'), (3, 'year'), (4, 'Price'), (5, 'kms_driven'), (6, 'fuel_type'))
+SELECT r.name AS "column",
+       EXISTS (SELECT 1 FROM information_schema.columns c
+               WHERE c.table_name = 'car_listings' AND c.column_name = r.name) AS present
+FROM required r"""
+
+
 # Query name -> SQL stating its result.
 BY_QUERY = {
     "null_na_tokens": NULL_NA_TOKENS_SQL,
@@ -557,6 +565,7 @@ BY_QUERY = {
     "request_catalog_check": REQUEST_CATALOG_CHECK_SQL,
     "catalog_from_listings": CATALOG_FROM_LISTINGS_SQL,
     "catalog_gaps": CATALOG_GAPS_SQL,
+    "require_columns": REQUIRE_COLUMNS_SQL,
     "request_features": REQUEST_FEATURES_SQL,
     "ols_fit": OLS_FIT_SQL,
     "train_r2": TRAIN_R2_SQL,
