@@ -16,7 +16,7 @@ def score_requests_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = ensure_bundle(spark, tables_dir)
     sink, ckpt = ws.path("streams", "scored_requests"), ws.path("streams", "scored_requests_checkpoint")
     streams.start_scoring(spark, stream_source_path(tables_dir, "price_requests"), model, sink, ckpt).awaitTermination()
-    return spark.read.parquet(sink)
+    return streams.read_scored(spark, sink, model)
 
 
 def request_errors_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,7 +19,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -36,6 +38,16 @@ def request_stream(spark: SparkSession, source: str, max_files_per_trigger: int
     return reader.parquet(source)
 
 
+def scored_schema(spark: SparkSession, model: PriceModel) -> T.StructType:
+    """Schema of the scored rows, so the sink can be read even before its first file."""
+    return scoring.score_requests(spark.createDataFrame([], REQUESTS_SCHEMA), model).schema
+
+
+def read_scored(spark: SparkSession, sink: str, model: PriceModel) -> DataFrame:
+    """The committed rows of a scoring sink (its commit log decides which files count)."""
+    return spark.read.schema(scored_schema(spark, model)).parquet(sink)
+
+
 def start_scoring(spark: SparkSession, source: str, model: PriceModel, sink: str, checkpoint: str, *,
                   available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start scoring the request files under ``source`` into a Parquet sink at ``sink``."""
@@ -63,7 +75,12 @@ def start_error_counts(spark: SparkSession, source: str, vocabulary: Sequence[st
 
 def error_counts_table(spark: SparkSession, table: str) -> DataFrame:
     """The published counts as exactly six rows (null error for valid requests), zeros included."""
-    counts = spark.read.parquet(table)
+    schema = "error string, requests bigint"
+    try:
+        counts = spark.read.schema(schema).parquet(table)
+    except AnalysisException:
+        # No batch has run yet: every count is zero.
+        counts = spark.createDataFrame([], schema)
     e = F.col("error")
     names = list(params.REQUEST_ERRORS)
     agg = counts.agg(F.sum(F.when(e.isNull(), F.col("requests"))).alias("_valid"),
