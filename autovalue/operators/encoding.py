@@ -112,6 +112,14 @@ def fit_encoders(train: DataFrame, columns: Sequence[str], vocabulary_column: st
     state = cached.checkpoint(eager=True)
     cached.unpersist()
 
+    # One small job sizes every group of the state: the non-null categories
+    # of each column, and the single global row.
+    def key_of(gid: int):
+        named = [c for c, g in gid_of.items() if g == gid]
+        return F.col(named[0]).isNotNull() if named else F.lit(True)
+
+    present = F.coalesce(*[F.when(F.col("_gid") == g, key_of(g)) for g in gid_of.values()], F.lit(True))
+    sizes = {r["_gid"]: r["count"] for r in state.filter(present).groupBy("_gid").count().collect()}
     total_row = state.filter(F.col("_gid") == everything).first()
     rows = int(total_row["n"]) if total_row else 0
     global_mean = float(total_row["_total"]) / rows if rows else None
@@ -122,16 +130,16 @@ def fit_encoders(train: DataFrame, columns: Sequence[str], vocabulary_column: st
         lookup = (state.filter((F.col("_gid") == gid) & F.col(c).isNotNull())
                   .select(F.col(c).alias("category"), F.col("n").cast("bigint").alias("n"),
                           (F.col("_total") / F.col("n")).alias("mean_price")))
-        size = lookup.count()
         if global_mean is not None:
             lookup = lookup.withColumn("encoded", smoothed(F.col("n"), F.col("mean_price"), global_mean, smoothing))
-        encoders[c] = TargetEncoding(c, smoothing, global_mean, lookup, size)
+        encoders[c] = TargetEncoding(c, smoothing, global_mean, lookup, int(sizes.get(gid, 0)))
 
     vocabulary: list[str] = []
     if vocabulary_column:
-        values = state.filter((F.col("_gid") == gid_of[vocabulary_column]) & F.col(vocabulary_column).isNotNull())
-        if values.count() > max_vocabulary:
+        gid = gid_of[vocabulary_column]
+        if sizes.get(gid, 0) > max_vocabulary:
             raise FeatureLimitError(f"more than {max_vocabulary} distinct {vocabulary_column} values")
+        values = state.filter((F.col("_gid") == gid) & F.col(vocabulary_column).isNotNull())
         vocabulary = sorted(r[0] for r in values.select(vocabulary_column).collect())
     if extra_sums is not None:
         sums = {name: (total_row[f"_x_{name}"] if total_row else None) for name in extra}
