@@ -44,7 +44,7 @@ def one_hot_long(df: DataFrame, vocabulary: Sequence[str], key: str = "listing_i
                       for v, ind in zip(vocabulary, indicators(F.col(fuel), vocabulary))])
     if not vocabulary:
         return df.select(key, F.lit(None).cast("string").alias("fuel_value"),
-                         F.lit(None).cast("double").alias("indicator")).limit(0)
+                         F.lit(None).cast("double").alias("indicator")).where(F.lit(False))
     return df.select(key, F.inline(pairs))
 
 

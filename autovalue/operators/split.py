@@ -25,7 +25,7 @@ import math
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from autovalue import params
@@ -138,6 +138,9 @@ def _split_boundary_group(df: DataFrame, key: str, seed: int, n: int, k: int,
         remaining -= c
     threshold = -1
     if remaining > 0:
-        threshold = (marked.filter(F.col("_split_pid") == pid).select("_split_pos")
-                     .orderBy("_split_pos").limit(remaining).agg(F.max("_split_pos")).first()[0])
+        # The position of the remaining-th boundary copy inside that one
+        # partition: a rank over the copies of a single input partition.
+        rank = F.row_number().over(Window.partitionBy("_split_pid").orderBy("_split_pos"))
+        threshold = (marked.filter(F.col("_split_pid") == pid).withColumn("_rank", rank)
+                     .filter(F.col("_rank") == remaining).first()["_split_pos"])
     return HashSplit(key, seed, n, k, cutoff, copies, need, pid, threshold)

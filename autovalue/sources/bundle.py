@@ -84,9 +84,9 @@ def load_bundle(spark: SparkSession, path: str) -> PriceModel:
         bid = man["bundle_id"]
         terms = spark.read.parquet(path + "/terms").collect()
         lookups = spark.read.parquet(path + "/lookups")
-        sizes = {r["encoder"]: r["count"] for r in
-                 lookups.filter(F.col("bundle_id") == bid).groupBy("encoder").count().collect()}
-        foreign = lookups.filter(F.col("bundle_id") != bid).limit(1).count()
+        parts = lookups.groupBy("encoder", (F.col("bundle_id") == bid).alias("ours")).count().collect()
+        sizes = {r["encoder"]: r["count"] for r in parts if r["ours"]}
+        foreign = sum(r["count"] for r in parts if not r["ours"])
     except BundleCorruptError:
         raise
     except Exception as e:
