@@ -23,6 +23,7 @@ REQ = "request_id long, requested_at timestamp, company string, model string, ye
 
 @pytest.fixture(scope="module")
 def model(spark):
+    # Made-up training listings for the test.
     rows = [("Maruti", "Swift", 2015, 35000, "Petrol", 450000), ("Maruti", "Alto", 2012, 60000, "Petrol", 200000),
             ("Tata", "Nano", 2014, 20000, "Diesel", 120000), ("Tata", "Nexon", 2019, 15000, "Diesel", 900000),
             ("Audi", "A4", 2017, 40000, "Diesel", 2500000), ("Maruti", "Swift", 2018, 10000, "Diesel", 650000)]

@@ -17,6 +17,7 @@ def raw(spark, rows):
     return spark.createDataFrame([(i + 1, "Tata Nano XE", "Tata", *r) for i, r in enumerate(rows)], RAW)
 
 
+# Made-up listing fields for the test, one per rule and edge case.
 CASES = [
     # year, Price, kms_driven, fuel_type, expected reason (None = kept)
     ("2014", "4,25,000", "28,000 kms", "Petrol", None),

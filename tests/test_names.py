@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from autovalue.functions import text
 
+# Made-up titles for the test.
 CASES = [
     # company, name, truncated, model
     ("Maruti", "Maruti Suzuki Swift Dzire VDI", "Maruti Suzuki Swift", "Swift"),

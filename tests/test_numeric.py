@@ -82,6 +82,7 @@ def test_fit_matches_numpy_lstsq(spark):
 
 
 def test_price_model_predicts_on_unseen_fuel(spark):
+    # Made-up training listings for the test.
     rows = [("A", "m1", 2010, 1000, "Diesel", 100000), ("A", "m1", 2012, 2000, "Diesel", 150000),
             ("B", "m2", 2015, 500, "Petrol", 400000), ("B", "m3", 2016, 700, "Petrol", 500000),
             ("C", "m4", 2011, 9000, "Diesel", 90000), ("C", "m4", 2018, 100, "Petrol", 700000)]

@@ -18,6 +18,7 @@ TRAIN = "company string, model string, year int, kms_driven long, fuel_type stri
 
 @pytest.fixture(scope="module")
 def model(spark):
+    # Made-up training listings for the test.
     rows = [("Maruti", "Swift", 2015, 35000, "Petrol", 450000), ("Tata", "Nano", 2014, 20000, "Diesel", 120000),
             ("Tata", "Nexon", 2019, 15000, "Diesel", 900000), ("Maruti", "Alto", 2012, 60000, "Petrol", 200000)]
     return fit_price_model(spark.createDataFrame(rows, TRAIN))
