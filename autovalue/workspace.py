@@ -3,14 +3,17 @@
 Jobs that persist intermediate or final tables (clean listings, audits,
 model bundles, streaming checkpoints) write below the cluster's shared
 checkpoint folder, ``spark.checkpoint.dir``, so that every executor and any
-restarted driver sees the same files.  The folder is read from the session;
-the library never falls back to a machine-local temporary folder.
+restarted driver sees the same files.  The folder is read from the session.
+Only a ``local[...]`` session, where driver and executors share one machine,
+falls back to a fresh temporary folder when none is set; on a cluster a
+missing setting is an error.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -24,8 +27,12 @@ def shared_root(spark: SparkSession) -> str:
     time with ``setCheckpointDir``.  Raises when neither is set.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        root = sc.getCheckpointDir()
+    if not root and sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        root = sc.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
@@ -40,22 +47,43 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         sc.setCheckpointDir(shared_root(spark) + "/rdd-checkpoints")
 
 
+def code_fingerprint() -> str:
+    """Short hash of the library's own source files.
+
+    Workspaces are keyed by it, so outputs (model bundles, stream
+    checkpoints) written by one version of the code are never picked up by
+    another.
+    """
+    package = os.path.dirname(os.path.abspath(__file__))
+    digest = hashlib.sha1()
+    for folder, dirs, files in sorted(os.walk(package)):
+        dirs.sort()
+        for name in sorted(files):
+            if name.endswith(".py"):
+                with open(os.path.join(folder, name), "rb") as f:
+                    digest.update(name.encode("utf-8") + b"\0" + f.read())
+    return digest.hexdigest()[:10]
+
+
 class Workspace:
     """Output locations of the jobs that run over one folder of input tables.
 
-    Paths are ``<shared root>/autovalue/<input tag>/<name>``, where the tag is
-    derived from the input folder, so runs over different inputs never share
-    outputs while reruns over the same input find their earlier bundle and
-    streaming checkpoints.
+    Paths are ``<shared root>/autovalue-<version>-<code hash>/<input tag>/<name>``,
+    where the tag is derived from the input folder, so runs over different
+    inputs or with different code never share outputs, while reruns over the
+    same input find their earlier bundle and streaming checkpoints.
     """
 
     def __init__(self, spark: SparkSession, tables_dir: str, root: str | None = None):
         self.spark = spark
         self.tables_dir = tables_dir
-        base = root if root is not None else f"{shared_root(spark)}/autovalue-{__version__}"
+        base = root if root is not None else f"{shared_root(spark)}/autovalue-{__version__}-{_FINGERPRINT}"
         norm = os.path.normpath(tables_dir)
         tag = os.path.basename(norm) + "-" + hashlib.sha1(norm.encode("utf-8")).hexdigest()[:10]
         self.base = base.rstrip("/") + "/" + tag
 
     def path(self, *parts: str) -> str:
         return "/".join([self.base, *parts])
+
+
+_FINGERPRINT = code_fingerprint()
