@@ -51,12 +51,14 @@ def materialized_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _split(spark: SparkSession, tables_dir: str) -> SplitRows:
+def split_of_tables(spark: SparkSession, tables_dir: str) -> SplitRows:
+    """A fresh hold-out split of the clean listings of ``tables_dir``."""
     return split_rows(materialized_clean(spark, tables_dir))
 
 
-def _fitted(spark: SparkSession, tables_dir: str) -> tuple[SplitRows, PriceModel]:
-    rows = _split(spark, tables_dir)
+def fitted_on_tables(spark: SparkSession, tables_dir: str) -> tuple[SplitRows, PriceModel]:
+    """A fresh split of ``tables_dir`` and the price model fitted on its training rows (nothing saved)."""
+    rows = split_of_tables(spark, tables_dir)
     return rows, fit_price_model(rows.train)
 
 
@@ -114,7 +116,7 @@ def model_rows(spark: SparkSession, tables_dir: str, model: PriceModel) -> Split
             return SplitRows(read_split(spark, model.split_table), None)
         except AnalysisException:
             pass
-    return _split(spark, tables_dir)
+    return split_of_tables(spark, tables_dir)
 
 
 def training_summary(spark: SparkSession, run: TrainingRun) -> DataFrame:
@@ -145,13 +147,13 @@ def ensure_bundle(spark: SparkSession, tables_dir: str) -> PriceModel:
 
 
 def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _split(spark, tables_dir).flagged.select("listing_id", "is_test")
+    return split_of_tables(spark, tables_dir).flagged.select("listing_id", "is_test")
 
 
 def split_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Two rows, train and test: row count and mean price; one global aggregate."""
     t = F.col("is_test")
-    agg = _split(spark, tables_dir).flagged.agg(
+    agg = split_of_tables(spark, tables_dir).flagged.agg(
         F.count_if(~t).alias("_ntr"), F.avg(F.when(~t, F.col("Price"))).alias("_mtr"),
         F.count_if(t).alias("_nte"), F.avg(F.when(t, F.col("Price"))).alias("_mte"))
     rows = F.array(F.struct(F.lit("train").alias("split"), F.col("_ntr").alias("rows"), F.col("_mtr").alias("mean_price")),
@@ -160,7 +162,7 @@ def split_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _encoder(spark: SparkSession, tables_dir: str, column: str) -> DataFrame:
-    return encoding.fit_target_encoding(_split(spark, tables_dir).train, column).table()
+    return encoding.fit_target_encoding(split_of_tables(spark, tables_dir).train, column).table()
 
 
 def target_encode_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -177,7 +179,7 @@ def model_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def target_encode_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = _split(spark, tables_dir)
+    rows = split_of_tables(spark, tables_dir)
     encoders, _, _, _ = encoding.fit_encoders(rows.train, ["company", "model"], None)
     enc = encoders["model"].apply(encoders["company"].apply(rows.test, "company", "company_encoded"),
                                   "model", "model_encoded")
@@ -185,7 +187,7 @@ def target_encode_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _vocabulary(spark: SparkSession, tables_dir: str) -> list[str]:
-    rows = _split(spark, tables_dir)
+    rows = split_of_tables(spark, tables_dir)
     return encoding.fit_encoders(rows.train, [], "fuel_type")[1]
 
 
@@ -199,20 +201,20 @@ def feature_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def one_hot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = _split(spark, tables_dir)
+    rows = split_of_tables(spark, tables_dir)
     vocab = encoding.fit_encoders(rows.train, [], "fuel_type")[1]
     return features.one_hot_long(rows.test, vocab)
 
 
 def feature_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows, model = _fitted(spark, tables_dir)
+    rows, model = fitted_on_tables(spark, tables_dir)
     return model.features(rows.test).select("listing_id", "year", "kms_driven", "company_encoded",
                                             "model_encoded", "fuel")
 
 
 def log_target(spark: SparkSession, tables_dir: str) -> DataFrame:
     label = features.log_target(F.col("Price"))
-    return _split(spark, tables_dir).train.select(
+    return split_of_tables(spark, tables_dir).train.select(
         "listing_id", "Price", label.alias("label"), features.from_log(label).alias("back"))
 
 
@@ -223,19 +225,19 @@ def coefficient_table(spark: SparkSession, model: PriceModel) -> DataFrame:
 
 
 def ols_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return coefficient_table(spark, _fitted(spark, tables_dir)[1])
+    return coefficient_table(spark, fitted_on_tables(spark, tables_dir)[1])
 
 
 def train_r2(spark: SparkSession, tables_dir: str) -> DataFrame:
     """R² on the log scale over the training rows, recomputed from the fitted values."""
-    rows, model = _fitted(spark, tables_dir)
+    rows, model = fitted_on_tables(spark, tables_dir)
     enc = model.encode(rows.train)
     return enc.agg(F.count(F.lit(1)).cast("bigint").alias("rows"),
                    r2_column(features.log_target(F.col("Price")), model.linear()).alias("r2"))
 
 
 def predict_price(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows, model = _fitted(spark, tables_dir)
+    rows, model = fitted_on_tables(spark, tables_dir)
     return predictions(rows.test, model)
 
 
@@ -259,7 +261,7 @@ def score_clean_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def model_save(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit, save the bundle (replacing the earlier one) and return its saved terms."""
     ws = Workspace(spark, tables_dir)
-    _, model = _fitted(spark, tables_dir)
+    _, model = fitted_on_tables(spark, tables_dir)
     bundle.save_bundle(spark, model, ws.path("bundle"))
     return spark.read.parquet(ws.path("bundle", "terms"))
 
