@@ -115,3 +115,24 @@ def test_missing_and_damaged_bundles(spark, model, scratch_dir):
         shutil.copyfile(part, other + "/lookups/extra-" + os.path.basename(part))
     with pytest.raises(BundleCorruptError):
         bundle.load_bundle(spark, other)
+
+
+def test_ml_stages(spark, scratch_dir):
+    from pyspark.ml import Pipeline
+
+    from autovalue.operators.ml import PriceEstimator, PriceModelTransformer
+
+    # Made-up training listings for the test.
+    rows = [("Maruti", "Swift", 2015, 35000, "Petrol", 450000), ("Tata", "Nano", 2014, 20000, "Diesel", 120000),
+            ("Tata", "Nexon", 2019, 15000, "Diesel", 900000), ("Maruti", "Alto", 2012, 60000, "Petrol", 200000)]
+    train = spark.createDataFrame(rows, TRAIN)
+    fitted = Pipeline(stages=[PriceEstimator()]).fit(train)
+    stage = fitted.stages[0]
+    direct = fit_price_model(train)
+    a = [r["predicted"] for r in stage.transform(train).orderBy("model").collect()]
+    b = [r["predicted"] for r in direct.predict(train).orderBy("model").collect()]
+    assert a == pytest.approx(b, rel=1e-12)
+    stage.write().overwrite().save(scratch_dir + "/ml")
+    again = PriceModelTransformer.load(scratch_dir + "/ml")
+    c = [r["predicted"] for r in again.transform(train).orderBy("model").collect()]
+    assert c == pytest.approx(a, rel=1e-12)
