@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from autovalue import params
@@ -70,3 +70,40 @@ def price_by_age(clean: DataFrame, price: str = "Price") -> DataFrame:
     rows = clean.filter(F.col("posted_at").isNotNull() & F.col("company").isNotNull())
     return rows.groupBy("company", age.alias("age")).agg(
         F.count(F.lit(1)).cast("bigint").alias("n"), F.avg(price).alias("mean_price"))
+
+
+def late_listings(raw: DataFrame, min_lag_days: float = 1.0, rows_per_bucket: int = 1_000_000,
+                  key: str = "listing_id", posted: str = "posted_at") -> DataFrame:
+    """Ads posted well before ads scraped earlier: ``(listing_id, posted_at, latest_before, lag_days)``.
+
+    ``latest_before`` is the latest posting time among ads with a smaller
+    ``listing_id`` (ids ascend with scrape order); an ad is late when it was
+    posted more than ``min_lag_days`` before that.  Copies of an ad count
+    once, and ads without a posting time are skipped.
+
+    The running maximum needs no global sort: ids are cut into ranges of
+    about ``rows_per_bucket`` ads, each range's maximum is taken, a prefix
+    maximum over those few per-range values gives the latest time before
+    each range, and a window inside each range finishes the job.  The ranges
+    have equal width in id space, which balances them because ids are
+    handed out in scrape order; copies are merged before any range is cut.
+    """
+    ads = raw.filter(F.col(posted).isNotNull()).select(key, posted).distinct()
+    bounds = ads.agg(F.min(key).alias("lo"), F.max(key).alias("hi"), F.count(F.lit(1)).alias("n")).first()
+    if not bounds["n"]:
+        return ads.select(key, posted, F.lit(None).cast("timestamp").alias("latest_before"),
+                          F.lit(None).cast("double").alias("lag_days")).where(F.lit(False))
+    buckets = max(1, -(-int(bounds["n"]) // rows_per_bucket))
+    width = (int(bounds["hi"]) - int(bounds["lo"])) // buckets + 1
+    bucketed = ads.withColumn("_bucket", ((F.col(key) - F.lit(int(bounds["lo"]))) / F.lit(width)).cast("long"))
+    per_bucket = bucketed.groupBy("_bucket").agg(F.max(posted).alias("_bucket_max"))
+    # At most ``buckets`` rows: one window over them is small, and the result is broadcast.
+    before = per_bucket.select("_bucket", F.max("_bucket_max").over(
+        Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)).alias("_before_bucket"))
+    joined = bucketed.join(F.broadcast(before), "_bucket")
+    within = F.max(posted).over(Window.partitionBy("_bucket").orderBy(key)
+                                .rowsBetween(Window.unboundedPreceding, -1))
+    latest = F.greatest(within, F.col("_before_bucket"))
+    lag = (F.unix_micros(F.col("latest_before")) - F.unix_micros(F.col(posted))) / F.lit(86_400_000_000.0)
+    out = joined.withColumn("latest_before", latest).withColumn("lag_days", lag)
+    return out.filter(F.col("lag_days") > min_lag_days).select(key, posted, "latest_before", "lag_days")

@@ -171,3 +171,8 @@ def duplicate_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def price_by_age(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean clean asking price per company and car age, the depreciation behind the year coefficient."""
     return profiling.price_by_age(prepared_rows(_raw(spark, tables_dir)))
+
+
+def late_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw ads posted more than a day before an ad scraped earlier, with the lag."""
+    return profiling.late_listings(read_listings(spark, tables_dir))
