@@ -81,26 +81,25 @@ def late_listings(raw: DataFrame, min_lag_days: float = 1.0, rows_per_bucket: in
     posted more than ``min_lag_days`` before that.  Copies of an ad count
     once, and ads without a posting time are skipped.
 
-    The running maximum needs no global sort: ids are cut into ranges of
-    about ``rows_per_bucket`` ads, each range's maximum is taken, a prefix
-    maximum over those few per-range values gives the latest time before
-    each range, and a window inside each range finishes the job.  The ranges
-    have equal width in id space, which balances them because ids are
-    handed out in scrape order; copies are merged before any range is cut.
+    The running maximum needs no global sort: the distinct ads are
+    range-partitioned by id into parts of about ``rows_per_bucket`` rows
+    (Spark samples the ids for the boundaries, so the parts stay balanced
+    however the ids are spread), each part's maximum is taken, a prefix
+    maximum over those per-part values gives the latest time before each
+    part, and a window inside each part finishes the job.
     """
     ads = raw.filter(F.col(posted).isNotNull()).select(key, posted).distinct()
-    bounds = ads.agg(F.min(key).alias("lo"), F.max(key).alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    if not bounds["n"]:
+    n = ads.count()
+    if not n:
         return ads.select(key, posted, F.lit(None).cast("timestamp").alias("latest_before"),
                           F.lit(None).cast("double").alias("lag_days")).where(F.lit(False))
-    buckets = max(1, -(-int(bounds["n"]) // rows_per_bucket))
-    width = (int(bounds["hi"]) - int(bounds["lo"])) // buckets + 1
-    bucketed = ads.withColumn("_bucket", ((F.col(key) - F.lit(int(bounds["lo"]))) / F.lit(width)).cast("long"))
-    per_bucket = bucketed.groupBy("_bucket").agg(F.max(posted).alias("_bucket_max"))
-    # At most ``buckets`` rows: one window over them is small, and the result is broadcast.
+    parts = max(1, -(-n // rows_per_bucket))
+    ranged = ads.repartitionByRange(parts, key).withColumn("_bucket", F.spark_partition_id())
+    per_bucket = ranged.groupBy("_bucket").agg(F.max(posted).alias("_bucket_max"))
+    # One row per part: this window is small, and its result is broadcast.
     before = per_bucket.select("_bucket", F.max("_bucket_max").over(
         Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)).alias("_before_bucket"))
-    joined = bucketed.join(F.broadcast(before), "_bucket")
+    joined = ranged.join(F.broadcast(before), "_bucket")
     within = F.max(posted).over(Window.partitionBy("_bucket").orderBy(key)
                                 .rowsBetween(Window.unboundedPreceding, -1))
     latest = F.greatest(within, F.col("_before_bucket"))

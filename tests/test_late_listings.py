@@ -38,3 +38,13 @@ def test_table(spark, tables_dir):
     got = profiling.late_listings(raw, rows_per_bucket=300).collect()
     assert len(got) > 0
     assert_same_rows(got, brute(rows))
+
+
+def test_clustered_ids(spark):
+    # Made-up posting times; most ids crowd into a narrow range, a few lie far away.
+    t0 = dt.datetime(2024, 1, 1)
+    rows = [(i, t0 + dt.timedelta(hours=i % 97) - dt.timedelta(days=(i % 13 == 0) * 5)) for i in range(1, 400)]
+    rows += [(10**12 + i, t0 + dt.timedelta(days=i)) for i in range(5)]
+    df = spark.createDataFrame(rows, "listing_id long, posted_at timestamp")
+    for per_bucket in (7, 50, 1000):
+        assert_same_rows(profiling.late_listings(df, rows_per_bucket=per_bucket).collect(), brute(rows))
