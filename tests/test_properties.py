@@ -37,3 +37,31 @@ def test_split_is_exact_and_disjoint(spark, ids, fraction):
     flagged = hs.flag(df).collect()
     assert len(flagged) == len(ids)
     assert sum(r["is_test"] for r in flagged) == math.ceil(round(fraction * 10) * len(ids) / 10)
+
+
+WHITESPACE = "".join(chr(c) for c in range(0x110000) if chr(c).isspace())
+TITLE = st.text(alphabet=st.sampled_from(list(WHITESPACE) + list("ab Z\u00e9\u0660\u200b")), max_size=12)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.one_of(st.none(), TITLE), st.sampled_from(["Maruti", "Tata", None])),
+                min_size=1, max_size=30))
+def test_titles_follow_python_splitting(spark, rows):
+    from pyspark.sql import functions as F
+
+    from autovalue.functions import text
+
+    df = spark.createDataFrame(list(enumerate(rows)), "i int, r struct<name:string, company:string>")
+    t = text.truncate_title(F.col("r.name"))
+    got = df.select("i", t.alias("t"), text.model_word(t, F.col("r.company")).alias("m")).orderBy("i").collect()
+    for row, (name, company) in zip(got, rows):
+        if name is None:
+            assert (row["t"], row["m"]) == (None, None)
+            continue
+        truncated = " ".join(name.split(" ")[:3])
+        words = truncated.split()
+        if company == "Maruti" and len(words) >= 3:
+            model = words[2]
+        else:
+            model = words[1] if len(words) >= 2 else (words[0] if words else None)
+        assert (row["t"], row["m"]) == (truncated, model)
