@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from autovalue import params
-from autovalue.operators import cleaning, features, profiling, reconcile
+from autovalue.operators import cleaning, features, profiling, reconcile, split
 from autovalue.sources.tables import read_listings, read_vendor_listings, spread
 from autovalue.workspace import Workspace
 
@@ -25,15 +25,21 @@ class Prepared:
     audit: DataFrame          # the written audit, read back
     rows_in: int
     rows_kept: int
+    split: split.HashSplit | None = None
 
 
-def run_prepare(spark: SparkSession, raw: DataFrame, out_dir: str, strict: bool = True) -> Prepared:
+def run_prepare(spark: SparkSession, raw: DataFrame, out_dir: str, strict: bool = True,
+                split_fraction: float | None = None, split_seed: int = params.SPLIT_SEED) -> Prepared:
     """Clean ``raw``, write the clean rows (with ``model``) and the drop audit under ``out_dir``.
 
     The audit aggregate runs first: it reads only the rule columns and, in
     strict mode, fails on a junk price before any output is touched, so a
     failing run writes nothing.  The clean table is then written once and
-    read back, which cuts the lineage for everything downstream.
+    read back, which cuts the lineage for everything downstream.  With
+    ``split_fraction`` the hold-out split is fitted on the clean rows first
+    (from their ids alone) and the table is written partitioned by
+    ``is_test``, so training and evaluation each read only their own files
+    and the clean rows are still written a single time.
     """
     cleaning.require_columns(raw)
     reasons = params.STRICT_REASONS if strict else params.DROP_MODE_REASONS
@@ -46,8 +52,13 @@ def run_prepare(spark: SparkSession, raw: DataFrame, out_dir: str, strict: bool
     try:
         tagged = cleaning.tag_listings(source, strict=strict)
         audit_rows = cleaning.drop_audit(tagged, reasons).collect()
-        features.extract_model(cleaning.typed_clean(tagged)).write.mode("overwrite") \
-            .parquet(out_dir + "/clean_listings")
+        clean = features.extract_model(cleaning.typed_clean(tagged))
+        fitted_split = None
+        if split_fraction is None:
+            clean.write.mode("overwrite").parquet(out_dir + "/clean_listings")
+        else:
+            fitted_split = split.fit_hash_split(clean, "listing_id", split_fraction, split_seed)
+            fitted_split.flag(clean).write.mode("overwrite").partitionBy("is_test").parquet(out_dir + "/clean_listings")
     finally:
         if reused:
             source.unpersist()
@@ -56,8 +67,10 @@ def run_prepare(spark: SparkSession, raw: DataFrame, out_dir: str, strict: bool
         .write.mode("overwrite").parquet(out_dir + "/drop_audit")
     rows_in = audit_rows[0]["rows_in"] if audit_rows else 0
     rows_kept = audit_rows[0]["rows_kept"] if audit_rows else 0
-    return Prepared(spark.read.parquet(out_dir + "/clean_listings"), spark.read.parquet(out_dir + "/drop_audit"),
-                    rows_in, rows_kept)
+    table = spark.read.parquet(out_dir + "/clean_listings")
+    if fitted_split is not None:
+        table = table.withColumn("is_test", F.col("is_test").cast("boolean"))
+    return Prepared(table, spark.read.parquet(out_dir + "/drop_audit"), rows_in, rows_kept, fitted_split)
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:

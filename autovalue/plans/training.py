@@ -76,34 +76,24 @@ def run_training(spark: SparkSession, raw: DataFrame, out_dir: str, golden: Data
                  bundle_path: str | None = None, strict: bool = True) -> TrainingRun:
     """Clean (writing clean rows and audit), reconcile, split, fit, and save the bundle.
 
-    The clean table is written once and every later step reads it back, so
-    the split, the encoder pass and the moment pass each scan Parquet with
-    only the columns they need.  A false reconciliation never stops training.
+    The clean table is written once, partitioned by the hold-out flag, and
+    every later step reads it back, so the encoder pass and the moment pass
+    each scan only the training files, with only the columns they need.  A false reconciliation never stops training.
     With ``strict=False`` listings with junk prices are dropped (and counted
     in the audit) instead of failing the run.
     """
-    prep = run_prepare(spark, raw, out_dir, strict=strict)
+    prep = run_prepare(spark, raw, out_dir, strict=strict, split_fraction=params.TEST_FRACTION)
     golden_match = None
     if golden is not None:
         golden_match = bool(reconcile.reconcile(prep.clean, golden).first()["match"])
-    rows = write_split(spark, split_rows(prep.clean), out_dir + "/split_listings")
+    rows = SplitRows(prep.clean, prep.split)
     model = fit_price_model(rows.train)
-    model.split_table = out_dir + "/split_listings"
+    model.split_table = out_dir + "/clean_listings"
     if bundle_path:
         bundle.save_bundle(spark, model, bundle_path)
     return TrainingRun(rows, model, prep.rows_in, prep.rows_kept, golden_match, bundle_path)
 
 
-def write_split(spark: SparkSession, rows: SplitRows, path: str) -> SplitRows:
-    """Write the flagged clean rows partitioned by ``is_test`` and read them back.
-
-    Later readers of either split prune to its files, and the flags no longer
-    depend on how the clean table is partitioned when it is read again.
-    """
-    rows.flagged.write.mode("overwrite").partitionBy("is_test").parquet(path)
-    return SplitRows(read_split(spark, path), rows.split)
-
-
 def read_split(spark: SparkSession, path: str) -> DataFrame:
     """A written split table with ``is_test`` typed back to boolean (filters on it still prune files)."""
     return spark.read.parquet(path).withColumn("is_test", F.col("is_test").cast("boolean"))
