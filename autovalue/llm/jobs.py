@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from autovalue.llm import line_quality, packing, token_files, vector_search
+from autovalue.llm import language_kernel, line_quality, packing, quality_model, source_mixing, token_files, toxicity, vector_search
+from autovalue.llm.samples import fold
 from autovalue.llm.storage import new_folder
 
 
@@ -20,8 +21,7 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count words, symbols and repetition in every document and decide which to keep."""
     documents = table(spark, tables_dir, "documents")
-    labels = table(spark, tables_dir, "labels").select("doc_id", (F.col("quality") == 1).alias("good"))
-    field = line_quality.train_line_field(documents.select("doc_id", "text").join(labels, "doc_id"))
+    field = line_quality.train_line_field(labelled(spark, tables_dir, "quality"), good="label")
     return line_quality.judge(documents, field)
 
 
@@ -40,3 +40,38 @@ def token_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = new_folder(spark, "tokens")
     token_files.write_token_files(token_files.token_rows(table(spark, tables_dir, "documents")), path)
     return token_files.token_checksums(token_files.read_token_files(spark, path))
+
+
+def labelled(spark: SparkSession, tables_dir: str, label: str) -> DataFrame:
+    """Documents with a boolean label of the labels table."""
+    labels = table(spark, tables_dir, "labels").select("doc_id", (F.col(label) == 1).alias("label"))
+    return table(spark, tables_dir, "documents").select("doc_id", "text").join(labels, "doc_id")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document's quality with a model that never saw the held-out fifth."""
+    known = labelled(spark, tables_dir, "quality").filter(fold("doc_id", 5) != 0)
+    model = quality_model.train_quality_model(known, good="label")
+    return quality_model.score_quality(table(spark, tables_dir, "documents"), model).select(
+        "doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score", "predicted")
+
+
+def document_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predict every document's language with a model that never saw the held-out fifth."""
+    documents = table(spark, tables_dir, "documents")
+    model = language_kernel.train_language_model(documents.filter(fold("doc_id", 5) != 0))
+    return language_kernel.identify(documents, model).select(
+        "doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "lang_pred", "score")
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document's toxicity with a model that never saw the held-out third."""
+    known = labelled(spark, tables_dir, "toxic").filter(fold("doc_id", 3) != 1)
+    model = toxicity.train_toxicity_model(known, toxic="label")
+    return toxicity.score_toxicity(table(spark, tables_dir, "documents"), model).select(
+        "doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "score", "predicted")
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document a mix with weighted sources takes."""
+    return source_mixing.mix_shares(table(spark, tables_dir, "documents"))

@@ -13,9 +13,14 @@ def fold(doc_id: str, folds: int) -> Column:
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds
 
 
-def bounded_sample(rows: DataFrame, key: str, most: int) -> DataFrame:
-    """About ``most`` rows, or all if there are fewer, picked by a hash of the key."""
-    n = rows.count()
-    if n <= most:
-        return rows
-    return rows.filter(F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(STEPS)) < int(STEPS * most / n))
+def bounded_sample(rows: DataFrame, key: str, most: int, label: str | None = None) -> DataFrame:
+    """About ``most`` rows, or all if there are fewer, picked by a hash of the key.
+
+    With a ``label`` column the bound holds for each of its values.
+    """
+    drawn = F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(STEPS))
+    if label is None:
+        n = rows.count()
+        return rows if n <= most else rows.filter(drawn < int(STEPS * most / n))
+    share = rows.groupBy(F.col(label).alias("_label")).agg((F.lit(float(STEPS * most)) / F.count("*")).alias("_most"))
+    return rows.join(share, F.col(label) == F.col("_label")).filter(drawn < F.col("_most")).drop("_label", "_most")
