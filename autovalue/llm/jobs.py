@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from autovalue.llm import language_kernel, line_quality, packing, quality_model, source_mixing, token_files, toxicity, vector_search
+from autovalue.llm import language_kernel, line_dedup, line_quality, near_duplicates, packing, quality_model, source_mixing, token_files, toxicity, vector_search
 from autovalue.llm.samples import fold
 from autovalue.llm.storage import new_folder
 
@@ -75,3 +75,14 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of every document a mix with weighted sources takes."""
     return source_mixing.mix_shares(table(spark, tables_dir, "documents"))
+
+
+def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near-duplicates that every document belongs to."""
+    return near_duplicates.near_duplicate_groups(table(spark, tables_dir, "documents"))
+
+
+def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that repeat earlier ones, and how many it lost."""
+    documents = table(spark, tables_dir, "documents").select("doc_id", "text")
+    return line_dedup.without_repeated_lines(documents, removed="removed_lines")

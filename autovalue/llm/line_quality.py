@@ -236,6 +236,17 @@ def train_line_field(labelled: DataFrame, doc_id: str = "doc_id", text: str = "t
     return fit_field(padded, marks, size)
 
 
+def verdict(column: pa.Array, field: LineField,
+            content_share: float) -> tuple[dict[str, np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
+    """Base counts, whether the base rules fail, whether to keep, and the content share of every text."""
+    m = measure(column)
+    label = field.content(m.row, m.features)
+    words = m.counts["n_words"]
+    content = np.bincount(m.row, weights=m.words * label, minlength=len(words)) / np.maximum(1, words)
+    failed = (words < MIN_WORDS) | (100 * m.counts["n_repeat_words"] > MAX_REPEAT_PERCENT * words)
+    return m.counts, failed, ~failed & (content >= content_share), content
+
+
 def judge(df: DataFrame, field: LineField, doc_id: str = "doc_id", text: str = "text",
           content_share: float = CONTENT_SHARE) -> DataFrame:
     """Counts, ``base_failed``, ``content`` (share of words in content lines) and ``kept`` of every text."""
@@ -243,17 +254,22 @@ def judge(df: DataFrame, field: LineField, doc_id: str = "doc_id", text: str = "
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, "text"):
-            m = measure(batch.column("text"))
-            label = field.content(m.row, m.features)
-            held = np.bincount(m.row, weights=m.words * label, minlength=batch.num_rows)
-            words = m.counts["n_words"]
-            content = held / np.maximum(1, words)
-            failed = (words < MIN_WORDS) | (100 * m.counts["n_repeat_words"] > MAX_REPEAT_PERCENT * words)
+            counts, failed, kept, content = verdict(batch.column("text"), field, content_share)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), *(pa.array(m.counts[c], pa.int64()) for c in names), pa.array(failed),
-                 pa.array(~failed & (content >= content_share)), pa.array(content)],
+                [batch.column("doc_id"), *(pa.array(counts[c], pa.int64()) for c in names), pa.array(failed),
+                 pa.array(kept), pa.array(content)],
                 ["doc_id", *names, "base_failed", "kept", "content"])
 
     kind = df.schema[doc_id].dataType.simpleString()
     return df.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).mapInArrow(
         build, f"doc_id {kind}, {BASE}, base_failed boolean, kept boolean, content double")
+
+
+def kept_rows(df: DataFrame, field: LineField, text: str = "text", content_share: float = CONTENT_SHARE) -> DataFrame:
+    """The rows that ``judge`` would keep, with all columns, in one pass and without a join."""
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches, text):
+            yield batch.filter(pa.array(verdict(batch.column(text), field, content_share)[2]))
+
+    return df.mapInArrow(build, df.schema)
