@@ -1,11 +1,11 @@
 """Links and connected groups of rows that share buckets, without comparing all pairs.
 
-``link_buckets`` compares the members of each bucket with a few pivots, the
-members of lowest id.  The distance is a metric: a member within ``limit`` of
-a pivot needs no more comparisons once every member that is not is too far
-from the pivot to be near it.  The others meet new pivots in the next round.
-No link that would join two groups is lost, and each round's work grows with
-the number of members, not its square.
+``link_buckets`` first compares the members of each bucket with the one of
+lowest id, which joins most near-equal rows at once.  A bucket is done when
+all its members belong to one connected group.  In the others, the few
+members outside the largest group are compared, some at a time, with all
+members of other groups, and then leave the bucket.  Members of one group are
+never compared again, yet no link between two groups is lost.
 
 ``connected_groups`` contracts a graph step by step: every node moves to its
 lowest neighbour and edges between moved nodes remain, until none is left.
@@ -24,36 +24,39 @@ from pyspark.sql.window import Window
 
 from autovalue.llm.storage import stored
 
-LATER_PIVOTS = 8
+LATER_PIVOTS = 32
 
 
 def link_buckets(members: DataFrame, distance: Callable[[DataFrame], DataFrame], limit: float) -> DataFrame:
     """Pairs ``id``, ``pivot`` within ``limit``; their groups are those of all such pairs that share a bucket.
 
     ``members`` has ``bucket`` and ``id``.  ``distance`` adds ``distance`` to
-    a table of distinct ``id`` and ``pivot``.
+    a table of distinct ``id`` and ``pivot``, which it may read several times.
     """
     spread = members.groupBy("bucket").agg(F.min("id").alias("pivot"), F.max("id").alias("last"))
-    pivots = spread.filter("pivot < last").select("bucket", "pivot")
+    firsts = stored(spread.filter("pivot < last").select("bucket", "pivot"), "pivots")
+    members = stored(members.join(firsts, "bucket"), "members")
+    pairs = members.filter("id > pivot").select("id", "pivot").distinct()
+    members = members.select("bucket", "id")
     links = None
     while True:
-        pairs = stored(members.join(pivots, "bucket").filter("id > pivot").select("bucket", "id", "pivot"), "pairs")
-        known = stored(distance(pairs.select("id", "pivot").distinct()), "distances")
-        near = known.filter(F.col("distance") <= limit).select("id", "pivot")
+        near = stored(distance(pairs).filter(F.col("distance") <= limit).select("id", "pivot"), "links")
         links = near if links is None else links.unionByName(near)
-        if known.filter(F.col("distance") > limit).isEmpty():
+        grouped = stored(members.join(connected_groups(links), "id", "left").select(
+            "bucket", "id", F.coalesce("group", "id").alias("group")), "grouped")
+        largest = grouped.groupBy("bucket", "group").agg(F.count("*").alias("n")).groupBy("bucket").agg(
+            F.max_by("group", F.struct("n", "group")).alias("largest"), F.count("*").alias("groups"))
+        grouped = stored(grouped.join(largest.filter("groups > 1"), "bucket"), "open")
+        if grouped.isEmpty():
             return links
-        measured = pairs.join(known, ["id", "pivot"])
-        others = measured.filter(F.col("distance") > limit).groupBy("bucket", "pivot").agg(
-            F.min("distance").alias("nearest"))
-        settled = F.coalesce(F.col("distance") < F.least(F.lit(limit), F.col("nearest") - limit), F.lit(False))
-        # A bucket without others is done; it drops out of the join.
-        members = stored(measured.join(others, ["bucket", "pivot"]).groupBy("bucket", "id").agg(
-            F.max(settled).alias("settled")).filter("not settled").select("bucket", "id").join(
-            pivots.select("bucket", F.col("pivot").alias("id")), ["bucket", "id"], "left_anti"), "members")
         order = Window.partitionBy("bucket").orderBy("id")
-        pivots = members.withColumn("n", F.row_number().over(order)).filter(F.col("n") <= LATER_PIVOTS).select(
-            "bucket", F.col("id").alias("pivot"))
+        pivots = stored(grouped.filter(F.col("group") != F.col("largest")).withColumn("n", F.row_number().over(order))
+                        .filter(F.col("n") <= LATER_PIVOTS).select(
+            "bucket", F.col("id").alias("pivot"), F.col("group").alias("pivot_group")), "pivots")
+        pairs = grouped.join(pivots, "bucket").filter(F.col("group") != F.col("pivot_group")).select(
+            F.greatest("id", "pivot").alias("id"), F.least("id", "pivot").alias("pivot")).distinct()
+        members = grouped.join(pivots.select("bucket", F.col("pivot").alias("id")), ["bucket", "id"], "left_anti").select(
+            "bucket", "id")
 
 
 def connected_groups(links: DataFrame, a: str = "id", b: str = "pivot") -> DataFrame:

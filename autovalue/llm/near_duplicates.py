@@ -117,7 +117,7 @@ def signed(df: DataFrame, bands: int = BANDS, registers: int = BAND_REGISTERS) -
 
 def bag_distances(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Weighted Jaccard distance of the full bags of every pair."""
-    held = texts.select("id", "bag")
+    pairs, held = stored(pairs, "pairs"), texts.select("id", "bag")
     small = pairs.count() <= BROADCAST_PAIRS
     hint = F.broadcast if small else (lambda df: df)
     left = held.join(hint(pairs), "id").select("id", "pivot", "bag")
