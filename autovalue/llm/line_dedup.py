@@ -72,7 +72,10 @@ def block_keys(simhash: Column) -> Column:
 
 
 def edit_distances(pairs: DataFrame, documents: DataFrame) -> DataFrame:
-    """Normalised edit distance 2e / (a + b + e) of the lines of every pair, a metric; 1 if it is clearly larger."""
+    """Normalised edit distance 2e / (a + b + e) of the lines of every pair, a metric.
+
+    One of over twice the limit is given as just above that.
+    """
     pairs = stored(pairs, "line-pairs")
     ends = pairs.select(F.explode(F.array("id", "pivot")).alias("at")).distinct()
     wanted = ends.select(F.col("at.doc").alias("doc")).distinct()
@@ -82,9 +85,9 @@ def edit_distances(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     both = pairs.join(lines.select(F.col("at").alias("id"), F.col("line").alias("x")), "id").join(
         lines.select(F.col("at").alias("pivot"), F.col("line").alias("y")), "pivot")
     total = F.length("x") + F.length("y")
-    # Distances of up to twice the limit are exact, which is all that linking needs.
-    edits = F.expr(f"levenshtein(x, y, cast((length(x) + length(y)) * {1 - SIMILARITY:.6f} as int) + 1)")
-    return both.withColumn("edits", edits).select("id", "pivot", F.when(F.col("edits") < 0, 1.0).otherwise(
+    limit = 1 - SIMILARITY
+    edits = F.expr(f"levenshtein(x, y, cast((length(x) + length(y)) * {limit / (1 - limit):.6f} as int) + 1)")
+    return both.withColumn("edits", edits).select("id", "pivot", F.when(F.col("edits") < 0, 2 * limit + 1e-6).otherwise(
         F.try_divide(2 * F.col("edits"), total + F.col("edits"))).alias("distance"))
 
 

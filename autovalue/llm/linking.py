@@ -3,9 +3,11 @@
 ``link_buckets`` first compares the members of each bucket with the one of
 lowest id, which joins most near-equal rows at once.  A bucket is done when
 all its members belong to one connected group.  In the others, the few
-members outside the largest group are compared, some at a time, with all
-members of other groups, and then leave the bucket.  Members of one group are
-never compared again, yet no link between two groups is lost.
+members outside the largest group are compared, some at a time, with the
+members of other groups, and then leave the bucket.  The distance is a metric,
+so two members whose distances to the bucket's first pivot differ by more than
+the limit need no comparison, and members of one group never do.  No link
+between two groups is lost.
 
 ``connected_groups`` contracts a graph step by step: every node moves to its
 lowest neighbour and edges between moved nodes remain, until none is left.
@@ -24,26 +26,26 @@ from pyspark.sql.window import Window
 
 from autovalue.llm.storage import stored
 
-LATER_PIVOTS = 32
+LATER_PIVOTS = 256
 
 
 def link_buckets(members: DataFrame, distance: Callable[[DataFrame], DataFrame], limit: float) -> DataFrame:
     """Pairs ``id``, ``pivot`` within ``limit``; their groups are those of all such pairs that share a bucket.
 
     ``members`` has ``bucket`` and ``id``.  ``distance`` adds ``distance`` to
-    a table of distinct ``id`` and ``pivot``, which it may read several times.
+    a table of distinct ``id`` and ``pivot``, which it may read several times; a
+    distance of over twice the limit may be given as any lower bound above that.
     """
     spread = members.groupBy("bucket").agg(F.min("id").alias("pivot"), F.max("id").alias("last"))
     firsts = stored(spread.filter("pivot < last").select("bucket", "pivot"), "pivots")
     members = stored(members.join(firsts, "bucket"), "members")
-    pairs = members.filter("id > pivot").select("id", "pivot").distinct()
-    members = members.select("bucket", "id")
-    links = None
+    known = stored(distance(members.filter("id > pivot").select("id", "pivot").distinct()), "distances")
+    members = members.join(known, ["id", "pivot"], "left").select(
+        "bucket", "id", F.coalesce("distance", F.lit(0.0)).alias("far"))
+    links = known.filter(F.col("distance") <= limit).select("id", "pivot")
     while True:
-        near = stored(distance(pairs).filter(F.col("distance") <= limit).select("id", "pivot"), "links")
-        links = near if links is None else links.unionByName(near)
         grouped = stored(members.join(connected_groups(links), "id", "left").select(
-            "bucket", "id", F.coalesce("group", "id").alias("group")), "grouped")
+            "bucket", "id", "far", F.coalesce("group", "id").alias("group")), "grouped")
         largest = grouped.groupBy("bucket", "group").agg(F.count("*").alias("n")).groupBy("bucket").agg(
             F.max_by("group", F.struct("n", "group")).alias("largest"), F.count("*").alias("groups"))
         grouped = stored(grouped.join(largest.filter("groups > 1"), "bucket"), "open")
@@ -52,11 +54,15 @@ def link_buckets(members: DataFrame, distance: Callable[[DataFrame], DataFrame],
         order = Window.partitionBy("bucket").orderBy("id")
         pivots = stored(grouped.filter(F.col("group") != F.col("largest")).withColumn("n", F.row_number().over(order))
                         .filter(F.col("n") <= LATER_PIVOTS).select(
-            "bucket", F.col("id").alias("pivot"), F.col("group").alias("pivot_group")), "pivots")
-        pairs = grouped.join(pivots, "bucket").filter(F.col("group") != F.col("pivot_group")).select(
+            "bucket", F.col("id").alias("pivot"), F.col("group").alias("pivot_group"), F.col("far").alias("pivot_far")),
+            "pivots")
+        possible = (F.col("group") != F.col("pivot_group")) & (F.abs(F.col("far") - F.col("pivot_far")) <= limit)
+        pairs = grouped.join(pivots, "bucket").filter(possible).select(
             F.greatest("id", "pivot").alias("id"), F.least("id", "pivot").alias("pivot")).distinct()
+        near = stored(distance(pairs).filter(F.col("distance") <= limit).select("id", "pivot"), "links")
+        links = links.unionByName(near)
         members = grouped.join(pivots.select("bucket", F.col("pivot").alias("id")), ["bucket", "id"], "left_anti").select(
-            "bucket", "id")
+            "bucket", "id", "far")
 
 
 def connected_groups(links: DataFrame, a: str = "id", b: str = "pivot") -> DataFrame:
