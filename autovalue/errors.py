@@ -19,7 +19,3 @@ class BundleNotFoundError(FileNotFoundError):
 
 class BundleCorruptError(RuntimeError):
     """A saved model bundle exists but cannot be read back consistently."""
-
-
-class FeatureLimitError(ValueError):
-    """The learned feature set is too wide for a driver-side least-squares solve."""

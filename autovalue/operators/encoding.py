@@ -21,9 +21,10 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from autovalue import params
-from autovalue.errors import FeatureLimitError, NotFittedError
+from autovalue.errors import NotFittedError
 from autovalue.workspace import ensure_checkpoint_dir
 
 
@@ -86,7 +87,7 @@ class EncoderState:
 
 def fit_encoders(train: DataFrame, columns: Sequence[str], vocabulary_column: str | None,
                  target: str = "Price", smoothing: float = params.SMOOTHING,
-                 max_vocabulary: int = params.MAX_VOCABULARY, extra_sums: dict | None = None):
+                 extra_sums: dict | None = None):
     """Fit target encoders for ``columns`` and the sorted vocabulary of ``vocabulary_column``.
 
     One pass: a grouping-sets aggregate computes the per-category counts and
@@ -100,8 +101,11 @@ def fit_encoders(train: DataFrame, columns: Sequence[str], vocabulary_column: st
     gid_of = {c: (1 << len(cols)) - 1 - (1 << (len(cols) - 1 - i)) for i, c in enumerate(cols)}
     everything = (1 << len(cols)) - 1
     extra = dict(extra_sums or {})
+    # Whole prices are summed exactly: two junk prices can exceed a 64-bit sum.
+    whole = isinstance(train.schema[target].dataType, T.IntegralType)
+    amount = F.col(target).cast("decimal(38,0)") if whole else F.col(target)
     agg = (train.groupingSets(sets, *cols)
-           .agg(F.grouping_id().alias("_gid"), F.count(F.lit(1)).alias("n"), F.sum(target).alias("_total"),
+           .agg(F.grouping_id().alias("_gid"), F.count(F.lit(1)).alias("n"), F.sum(amount).alias("_total"),
                 *[F.sum(c).alias(f"_x_{name}") for name, c in extra.items()]))
     # Materialise once (persist, then a reliable checkpoint read from the
     # cache), so the lookups never re-read the training rows and survive the
@@ -129,7 +133,7 @@ def fit_encoders(train: DataFrame, columns: Sequence[str], vocabulary_column: st
         gid = gid_of[c]
         lookup = (state.filter((F.col("_gid") == gid) & F.col(c).isNotNull())
                   .select(F.col(c).alias("category"), F.col("n").cast("bigint").alias("n"),
-                          (F.col("_total") / F.col("n")).alias("mean_price")))
+                          (F.col("_total").cast("double") / F.col("n")).alias("mean_price")))
         if global_mean is not None:
             lookup = lookup.withColumn("encoded", smoothed(F.col("n"), F.col("mean_price"), global_mean, smoothing))
         encoders[c] = TargetEncoding(c, smoothing, global_mean, lookup, int(sizes.get(gid, 0)))
@@ -137,8 +141,6 @@ def fit_encoders(train: DataFrame, columns: Sequence[str], vocabulary_column: st
     vocabulary: list[str] = []
     if vocabulary_column:
         gid = gid_of[vocabulary_column]
-        if sizes.get(gid, 0) > max_vocabulary:
-            raise FeatureLimitError(f"more than {max_vocabulary} distinct {vocabulary_column} values")
         values = state.filter((F.col("_gid") == gid) & F.col(vocabulary_column).isNotNull())
         vocabulary = sorted(r[0] for r in values.select(vocabulary_column).collect())
     if extra_sums is not None:

@@ -42,11 +42,12 @@ class PriceModel:
         df = self.company.apply(df, company, "company_encoded")
         return self.model.apply(df, model, "model_encoded")
 
+    def dense_columns(self, year: str = "year", kms: str = "kms_driven") -> list[Column]:
+        return [F.col(year).cast("double"), F.col(kms).cast("double"), F.col("company_encoded"), F.col("model_encoded")]
+
     def feature_columns(self, year: str = "year", kms: str = "kms_driven", fuel: str = "fuel_type") -> list[Column]:
         """Feature expressions in training order over an encoded frame."""
-        return [F.col(year).cast("double"), F.col(kms).cast("double"),
-                F.col("company_encoded"), F.col("model_encoded"),
-                *features.indicators(F.col(fuel), self.vocabulary)]
+        return [*self.dense_columns(year, kms), *features.indicators(F.col(fuel), self.vocabulary)]
 
     def features(self, df: DataFrame, company: str = "company", model: str = "model", year: str = "year",
                  kms: str = "kms_driven", fuel: str = "fuel_type") -> DataFrame:
@@ -57,7 +58,13 @@ class PriceModel:
                   .withColumn(year, cols[0]).withColumn(kms, cols[1]).withColumnRenamed("_fuel_array", "fuel")
 
     def linear(self, year: str = "year", kms: str = "kms_driven", fuel: str = "fuel_type") -> Column:
-        return self.fit.linear(self.feature_columns(year, kms, fuel))
+        """The log price.  One lookup finds the coefficient of the row's fuel, however many there are."""
+        dense = self.dense_columns(year, kms)
+        own = dict(zip(self.vocabulary, self.fit.coefficients[len(dense):]))
+        if not own:
+            return self.fit.linear(dense)
+        levels = F.map_from_arrays(F.lit([*own]), F.lit([*map(float, own.values())]))
+        return self.fit.linear(dense) + F.coalesce(F.try_element_at(levels, F.col(fuel)), F.lit(0.0))
 
     def predict(self, df: DataFrame, out: str = "predicted", company: str = "company", model: str = "model",
                 year: str = "year", kms: str = "kms_driven", fuel: str = "fuel_type") -> DataFrame:
@@ -90,7 +97,12 @@ def fit_price_model(train: DataFrame, smoothing: float = params.SMOOTHING,
         shifts = [sums["year"] / rows, sums["kms"] / rows, gm, gm, sums["label"] / rows]
     else:
         shifts = [0.0] * 5
-    n, mean, cov = regression.one_hot_moments(design, dense, shifts, "_fuel", vocabulary)
+    groups = regression.level_sums(design, dense, shifts, "_fuel")
+    fit = regression.fit_within_levels(groups, len(dense), shifts, vocabulary)
+    if fit is not None:
+        pm.fit = fit
+        return pm
+    n, mean, cov = regression.moments_with_levels(groups, len(dense), shifts, vocabulary)
     # Reorder [dense features, label, indicators] to [features..., label].
     k, v = 4, len(vocabulary)
     order = list(range(k)) + list(range(k + 1, k + 1 + v)) + [k]

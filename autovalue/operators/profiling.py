@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from autovalue import params
-from autovalue.operators.encoding import smoothed
 
 
 def cardinality(clean: DataFrame) -> DataFrame:
@@ -41,11 +41,15 @@ def price_skewness(clean: DataFrame, price: str = "Price") -> DataFrame:
 def brand_price_summary(clean: DataFrame, company: str = "company", price: str = "Price",
                         smoothing: float = params.SMOOTHING) -> DataFrame:
     """Per non-null company: rows, mean price and the smoothed mean against all clean rows."""
-    g = clean.agg(F.avg(price)).first()[0]
-    per = clean.filter(F.col(company).isNotNull()).groupBy(company).agg(
-        F.count(F.lit(1)).cast("bigint").alias("n"), F.avg(price).alias("mean_price"))
-    return per.select(company, "n", "mean_price",
-                      smoothed(F.col("n"), F.col("mean_price"), float(g) if g is not None else 0.0, smoothing).alias("encoded"))
+    per = clean.groupBy(company).agg(F.count(F.lit(1)).cast("bigint").alias("n"), F.count(price).alias("_priced"),
+                                     F.sum(F.col(price).cast("double")).alias("_total"))
+    # The mean over all rows comes from the brands' sums, one row per brand.
+    everything = Window.partitionBy()
+    mean = F.coalesce(F.try_divide(F.sum("_total").over(everything), F.sum("_priced").over(everything)), F.lit(0.0))
+    return per.withColumn("_mean", mean).filter(F.col(company).isNotNull()).withColumn(
+        "mean_price", F.try_divide("_total", "_priced")).select(
+        company, "n", "mean_price",
+        ((F.col("n") * F.col("mean_price") + smoothing * F.col("_mean")) / (F.col("n") + smoothing)).alias("encoded"))
 
 
 def duplicate_listings(raw: DataFrame, key: str = "listing_id") -> DataFrame:
@@ -72,6 +76,9 @@ def price_by_age(clean: DataFrame, price: str = "Price") -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("n"), F.avg(price).alias("mean_price"))
 
 
+MOST_PARTS = 4096
+
+
 def late_listings(raw: DataFrame, min_lag_days: float = 1.0, rows_per_bucket: int = 1_000_000,
                   key: str = "listing_id", posted: str = "posted_at") -> DataFrame:
     """Ads posted well before ads scraped earlier: ``(listing_id, posted_at, latest_before, lag_days)``.
@@ -81,22 +88,23 @@ def late_listings(raw: DataFrame, min_lag_days: float = 1.0, rows_per_bucket: in
     posted more than ``min_lag_days`` before that.  Copies of an ad count
     once, and ads without a posting time are skipped.
 
-    The running maximum needs no global sort: the distinct ads are
-    range-partitioned by id into parts of about ``rows_per_bucket`` rows
-    (Spark samples the ids for the boundaries, so the parts stay balanced
-    however the ids are spread), each part's maximum is taken, a prefix
-    maximum over those per-part values gives the latest time before each
-    part, and a window inside each part finishes the job.
+    The running maximum needs no global sort: id boundaries that cut the ads
+    into parts of about ``rows_per_bucket`` rows, ``MOST_PARTS`` at most, are
+    computed once and used as constants.  Each part's maximum is taken, a
+    prefix maximum over those values gives the latest time before each part,
+    and a window inside each part finishes the job.
     """
     ads = raw.filter(F.col(posted).isNotNull()).select(key, posted).distinct()
-    n = ads.count()
-    if not n:
-        return ads.select(key, posted, F.lit(None).cast("timestamp").alias("latest_before"),
-                          F.lit(None).cast("double").alias("lag_days")).where(F.lit(False))
-    parts = max(1, -(-n // rows_per_bucket))
-    ranged = ads.repartitionByRange(parts, key).withColumn("_bucket", F.spark_partition_id())
+    parts = min(MOST_PARTS, -(-ads.count() // rows_per_bucket))
+    cuts = ads.approxQuantile(key, [i / parts for i in range(1, parts)], 0.25 / parts) if parts > 1 else []
+    edges = [float("-inf"), *sorted(set(cuts)), float("inf")]
+    if len(edges) > 2:
+        ranged = Bucketizer(splits=edges, inputCol="_id", outputCol="_bucket").transform(
+            ads.withColumn("_id", F.col(key).cast("double"))).drop("_id")
+    else:
+        ranged = ads.withColumn("_bucket", F.lit(0.0))
     per_bucket = ranged.groupBy("_bucket").agg(F.max(posted).alias("_bucket_max"))
-    # One row per part: this window is small, and its result is broadcast.
+    # At most MOST_PARTS rows: this window is small, and its result is broadcast.
     before = per_bucket.select("_bucket", F.max("_bucket_max").over(
         Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)).alias("_before_bucket"))
     joined = ranged.join(F.broadcast(before), "_bucket")

@@ -5,7 +5,7 @@ label pair in one pass (partial aggregates merged in a tree); the driver then
 solves a system whose size is the feature count only.  Working on centred
 moments keeps the solve well conditioned whatever the feature scales.
 
-When the features end in a one-hot group, ``one_hot_moments`` gets the
+When the features end in a one-hot group, ``moments_with_levels`` gets the
 same moments far more cheaply: the indicators' cross products are group
 counts and group sums, so one aggregate grouped by the category, over the
 dense columns only, carries everything (a handful of sums per level instead
@@ -59,20 +59,63 @@ def moments(df: DataFrame, columns: Sequence[str]) -> tuple[int, np.ndarray, np.
     return n, mean, cov
 
 
-def one_hot_moments(df: DataFrame, dense: Sequence[str], shifts: Sequence[float], category: str,
-                    levels: Sequence[str]) -> tuple[int, np.ndarray, np.ndarray]:
-    """Count, means and covariance of ``dense`` followed by one indicator per level of ``category``.
+def level_sums(df: DataFrame, dense: Sequence[str], shifts: Sequence[float], category: str) -> list:
+    """Counts, sums and sums of products of ``dense``, shifted by ``shifts``, for each value of ``category``.
 
-    Dense values are shifted by ``shifts`` (values near their means) before
-    summing, so sums of products do not cancel.  Rows whose category is not
-    a level contribute to the dense moments with all indicators zero.
+    Shifts near the means keep the sums of products from cancelling.
     """
-    k, v = len(dense), len(levels)
+    k = len(dense)
     z = [(F.col(c) - F.lit(float(s))) for c, s in zip(dense, shifts)]
     exprs = [F.count(F.lit(1)).alias("n")]
     exprs += [F.sum(z[i]).alias(f"s{i}") for i in range(k)]
     exprs += [F.sum(z[i] * z[j]).alias(f"p{i}_{j}") for i in range(k) for j in range(i, k)]
-    groups = df.groupBy(F.col(category).alias("_level")).agg(*exprs).collect()
+    return df.groupBy(F.col(category).alias("_level")).agg(*exprs).collect()
+
+
+def fit_within_levels(groups: list, k: int, shifts: Sequence[float], levels: Sequence[str]) -> LinearFit | None:
+    """OLS of the last dense column on the others and a complete set of level indicators.
+
+    Within a level the indicators are constant, so the dense slopes solve a
+    small system of pooled within-level products, and each level's own
+    intercept follows: the work grows with the number of levels, not its
+    square.  None if a row has no level or the dense columns are collinear.
+    """
+    by_level = {g["_level"]: g for g in groups}
+    if not by_level or set(by_level) != set(levels):
+        return None
+    n = np.array([float(by_level[v]["n"]) for v in levels])
+    s = np.array([[by_level[v][f"s{i}"] or 0.0 for i in range(k)] for v in levels])
+    products = np.zeros((k, k))
+    for i in range(k):
+        for j in range(i, k):
+            products[i, j] = products[j, i] = sum(g[f"p{i}_{j}"] or 0.0 for g in groups)
+    total = products - np.outer(s.sum(axis=0), s.sum(axis=0)) / n.sum()
+    within = products - (s / n[:, None]).T @ s
+    x = [i for i in range(k - 1) if total[i, i] > 0]
+    if n.sum() < 2 or total[-1, -1] <= 0 or any(within[i, i] <= 1e-9 * total[i, i] for i in x):
+        return None
+    slope = np.zeros(k - 1)
+    if x:
+        scale = np.sqrt(np.diag(within)[x])
+        solved, _, rank, _ = np.linalg.lstsq(within[np.ix_(x, x)] / np.outer(scale, scale), within[x, -1] / scale, rcond=None)
+        if rank < len(x):
+            return None
+        slope[x] = solved / scale
+    shift = np.asarray(shifts, dtype=float)
+    own = (s[:, -1] - s[:, :-1] @ slope) / n + shift[-1] - shift[:-1] @ slope
+    error = within[-1, -1] - slope @ within[:-1, -1]
+    return LinearFit(float(own.mean()), tuple(float(c) for c in (*slope, *(own - own.mean()))), int(n.sum()),
+                     float(1 - error / total[-1, -1]))
+
+
+def moments_with_levels(groups: list, k: int, shifts: Sequence[float],
+                        levels: Sequence[str]) -> tuple[int, np.ndarray, np.ndarray]:
+    """Count, means and covariance of the dense columns followed by one indicator per level.
+
+    Rows whose category is not a level contribute to the dense moments with
+    all indicators zero.
+    """
+    v = len(levels)
     n = sum(int(g["n"]) for g in groups)
     p = k + v
     mean, cov = np.zeros(p), np.zeros((p, p))

@@ -60,6 +60,3 @@ REQUEST_ERRORS = ("company", "model", "year", "kms_driven", "fuel_type")
 # Lookups up to this many rows are broadcast to every task; larger ones are
 # joined with a shuffle (AQE then splits skewed partitions).
 BROADCAST_MAX_ROWS = 1_000_000
-
-# Upper bound on the one-hot vocabulary, which sizes the driver-side solve.
-MAX_VOCABULARY = 512

@@ -11,7 +11,7 @@ from autovalue.functions.requests import low_confidence
 from autovalue.operators import scoring
 from autovalue.plans.training import ensure_bundle, run_training
 from autovalue.sources import bundle
-from autovalue.sources.tables import read_listings, read_requests, read_vendor_listings, spread
+from autovalue.sources.tables import read_listings, read_requests, find_vendor_listings
 from autovalue.workspace import Workspace
 
 
@@ -35,7 +35,7 @@ def score_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     ws = Workspace(spark, tables_dir)
     model = ensure_bundle(spark, tables_dir)
     out = ws.path("scored_requests")
-    scoring.score_requests(spread(read_requests(spark, tables_dir)), model).write.mode("overwrite").parquet(out)
+    scoring.score_requests(read_requests(spark, tables_dir), model).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 
@@ -53,7 +53,7 @@ def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     run_id = uuid.uuid4().hex[:12]
     path = ws.path("roundtrip", run_id, "bundle")
     run = run_training(spark, read_listings(spark, tables_dir), ws.path("roundtrip", run_id, "training"),
-                       read_vendor_listings(spark, tables_dir), path)
+                       find_vendor_listings(spark, tables_dir), path)
     loaded = bundle.load_bundle(spark, path)
     req = read_requests(spark, tables_dir)
     # Both models price the same rows side by side: two narrow scoring

@@ -14,9 +14,9 @@ from autovalue.errors import BundleNotFoundError
 from autovalue.operators import encoding, features, reconcile, split
 from autovalue.operators.model import PriceModel, fit_price_model
 from autovalue.operators.evaluation import r2_column
-from autovalue.plans.listings import prepared_rows, run_prepare
+from autovalue.plans.listings import run_prepare
 from autovalue.sources import bundle
-from autovalue.sources.tables import read_listings, read_vendor_listings, spread
+from autovalue.sources.tables import read_listings, find_vendor_listings
 from autovalue.workspace import Workspace
 
 
@@ -39,21 +39,19 @@ def split_rows(clean: DataFrame, fraction: float = params.TEST_FRACTION, seed: i
     return SplitRows(hs.flag(clean), hs)
 
 
-def materialized_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean rows with ``model``, written once to a fresh workspace folder and read back.
+def split_of_tables(spark: SparkSession, tables_dir: str) -> SplitRows:
+    """The hold-out split of the clean listings of ``tables_dir``.
 
-    The split and every fit downstream then scan Parquet instead of
-    re-parsing raw text, and the split sees a deterministic, file-rooted
-    input.
+    It is written once for each version of the tables, in one pass that keeps
+    training and test rows in separate files, and read back by every job that
+    needs it.  The audit is written last and marks a complete split.
     """
-    path = Workspace(spark, tables_dir).path("work", uuid.uuid4().hex[:12], "clean_listings")
-    prepared_rows(spread(read_listings(spark, tables_dir))).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
-def split_of_tables(spark: SparkSession, tables_dir: str) -> SplitRows:
-    """A fresh hold-out split of the clean listings of ``tables_dir``."""
-    return split_rows(materialized_clean(spark, tables_dir))
+    path = Workspace(spark, tables_dir).path("split")
+    try:
+        spark.read.parquet(path + "/drop_audit")
+    except AnalysisException:
+        run_prepare(spark, read_listings(spark, tables_dir), path, split_fraction=params.TEST_FRACTION)
+    return SplitRows(read_split(spark, path + "/clean_listings"), None)
 
 
 def fitted_on_tables(spark: SparkSession, tables_dir: str) -> tuple[SplitRows, PriceModel]:
@@ -121,8 +119,8 @@ def training_summary(spark: SparkSession, run: TrainingRun) -> DataFrame:
 def train_price_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train from raw ads with the vendor copy as reconciliation, save the bundle, return the summary row."""
     ws = Workspace(spark, tables_dir)
-    run = run_training(spark, read_listings(spark, tables_dir), ws.path("training"),
-                       read_vendor_listings(spark, tables_dir), ws.path("bundle"))
+    run = run_training(spark, read_listings(spark, tables_dir), ws.path("training", uuid.uuid4().hex),
+                       find_vendor_listings(spark, tables_dir), ws.path("bundle"))
     return training_summary(spark, run)
 
 
@@ -252,8 +250,8 @@ def model_save(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit, save the bundle (replacing the earlier one) and return its saved terms."""
     ws = Workspace(spark, tables_dir)
     _, model = fitted_on_tables(spark, tables_dir)
-    bundle.save_bundle(spark, model, ws.path("bundle"))
-    return spark.read.parquet(ws.path("bundle", "terms"))
+    bundle_id = bundle.save_bundle(spark, model, ws.path("bundle"))
+    return spark.read.parquet(ws.path("bundle", bundle_id, "terms"))
 
 
 def model_load(spark: SparkSession, tables_dir: str) -> DataFrame:

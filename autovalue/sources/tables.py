@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -62,20 +63,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Repartition an input that yields fewer partitions than the cluster has task slots.
-
-    A large table arrives as many file splits and is returned unchanged (no
-    shuffle); a small single-file input is spread round-robin so the
-    per-row parsing runs on every core.  Only the partition count is
-    inspected: no job runs.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
-
-
 def read_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "car_listings")
 
@@ -84,6 +71,16 @@ def read_vendor_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "vendor_listings")
 
 
+def find_vendor_listings(spark: SparkSession, tables_dir: str) -> DataFrame | None:
+    """The vendor's copy, or None where the folder has none: training then skips the reconciliation."""
+    try:
+        return read_vendor_listings(spark, tables_dir)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def read_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Price requests with the fixed request schema (no schema inference)."""
     return spark.read.schema(REQUESTS_SCHEMA).parquet(table_path(tables_dir, "price_requests"))

@@ -14,11 +14,16 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+from functools import reduce
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from autovalue import __version__
 
+INPUT_TABLES = ("car_listings", "vendor_listings", "price_requests", "model_catalog")
+
 
 def shared_root(spark: SparkSession) -> str:
     """Return the shared folder named by ``spark.checkpoint.dir``.
@@ -65,13 +70,30 @@ def code_fingerprint() -> str:
     return digest.hexdigest()[:10]
 
 
+def files_version(spark: SparkSession, tables_dir: str) -> str:
+    """Hash of the names, sizes and times of the tables' files; no file is opened."""
+    found = []
+    for name in INPUT_TABLES:
+        try:
+            files = spark.read.format("binaryFile").load(f"{tables_dir.rstrip('/')}/{name}.parquet")
+        except AnalysisException:
+            continue
+        found.append(files.select("path", "length", "modificationTime"))
+    if not found:
+        return "none"
+    row = reduce(DataFrame.unionByName, found).agg(
+        F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return hashlib.sha1(repr(tuple(row)).encode("utf-8")).hexdigest()[:10]
+
+
 class Workspace:
     """Output locations of the jobs that run over one folder of input tables.
 
     Paths are ``<shared root>/autovalue-<version>-<code hash>/<input tag>/<name>``,
-    where the tag is derived from the input folder, so runs over different
-    inputs or with different code never share outputs, while reruns over the
-    same input find their earlier bundle and streaming checkpoints.
+    where the tag is derived from the input folder and the names, sizes and
+    times of its files.  Runs over different inputs, replaced tables or with
+    different code never share outputs, while reruns over the same input find
+    their earlier bundle and streaming checkpoints.
     """
 
     def __init__(self, spark: SparkSession, tables_dir: str, root: str | None = None):
@@ -80,6 +102,7 @@ class Workspace:
         base = root if root is not None else f"{shared_root(spark)}/autovalue-{__version__}-{_FINGERPRINT}"
         norm = os.path.normpath(tables_dir)
         tag = os.path.basename(norm) + "-" + hashlib.sha1(norm.encode("utf-8")).hexdigest()[:10]
+        tag += "-" + files_version(spark, tables_dir)
         self.base = base.rstrip("/") + "/" + tag
 
     def path(self, *parts: str) -> str:

@@ -103,7 +103,7 @@ def test_missing_and_damaged_bundles(spark, model, scratch_dir):
         bundle.load_bundle(spark, scratch_dir + "/empty")
     path = scratch_dir + "/damaged"
     bundle.save_bundle(spark, model, path)
-    for part in glob.glob(path + "/terms/*.parquet"):
+    for part in glob.glob(path + "/*/terms/*.parquet"):
         with open(part, "wb") as f:
             f.write(b"not a parquet file")  # deliberately corrupted for the test
     with pytest.raises(BundleCorruptError):
@@ -111,8 +111,8 @@ def test_missing_and_damaged_bundles(spark, model, scratch_dir):
     other = scratch_dir + "/mixed"
     bundle.save_bundle(spark, model, other)
     bundle.save_bundle(spark, model, scratch_dir + "/newer")
-    for part in glob.glob(scratch_dir + "/newer/lookups/*.parquet"):
-        shutil.copyfile(part, other + "/lookups/extra-" + os.path.basename(part))
+    for part in glob.glob(scratch_dir + "/newer/*/lookups/*.parquet"):
+        shutil.copyfile(part, glob.glob(other + "/*/lookups")[0] + "/extra-" + os.path.basename(part))
     with pytest.raises(BundleCorruptError):
         bundle.load_bundle(spark, other)
 

@@ -76,7 +76,8 @@ def test_fit_matches_numpy_lstsq(spark):
     # The grouped moments give the same system as the covariance aggregate.
     df2 = spark.createDataFrame([(float(a), float(b), float(t), str(k)) for a, b, t, k in zip(x1, x2, y, lvl)],
                                 "x1 double, x2 double, y double, lvl string")
-    n2, mean2, cov2 = regression.one_hot_moments(df2, ["x1", "x2", "y"], [2000.0, 5e4, 0.0], "lvl", ["0", "1", "2"])
+    n2, mean2, cov2 = regression.moments_with_levels(
+        regression.level_sums(df2, ["x1", "x2", "y"], [2000.0, 5e4, 0.0], "lvl"), 3, [2000.0, 5e4, 0.0], ["0", "1", "2"])
     n1, mean1, cov1 = regression.moments(df, ["x1", "x2", "y", "d0", "d1", "d2"])
     assert n1 == n2 and np.allclose(mean1, mean2) and np.allclose(cov1, cov2, rtol=1e-9, atol=1e-9)
 
