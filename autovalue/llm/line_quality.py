@@ -43,7 +43,7 @@ TRAINING_DOCUMENTS = 4_000
 TRAINING_LINES = 64
 
 FEATURES = ("bias", "log words", "word length", "upper share", "digit share", "symbol share", "mark share",
-            "repeated line", "repeated windows", "repeated words")
+            "repeated line", "repeated windows", "word equal to the last")
 BASE = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 
 
@@ -72,7 +72,9 @@ def measure(column: pa.Array) -> Measured:
     for k in range(3):
         in_repeat[first[more] + k] = True
     in_repeat = in_repeat[:len(words)]
-    _, same_word = repeated(words.row, words.hash)
+    stutter = np.zeros(len(words), bool)
+    if len(words) > 1:
+        stutter[1:] = (words.hash[1:] == words.hash[:-1]) & (words.row[1:] == words.row[:-1])
 
     # Words of a line are those that start between its ends.
     a, b = np.searchsorted(words.start, lines.start), np.searchsorted(words.start, lines.end)
@@ -93,7 +95,7 @@ def measure(column: pa.Array) -> Measured:
     features = np.stack([
         np.ones(len(row)), np.log1p(size) / 4, np.minimum(chars / np.maximum(1, size), 30) / 10, share(UPPER, letters),
         share(DIGIT, chars), share(SYMBOLS, size), share(MARKS, size), copied,
-        texts.sums(in_repeat, a, b) / np.maximum(1, size), texts.sums(same_word, a, b) / np.maximum(1, size),
+        texts.sums(in_repeat, a, b) / np.maximum(1, size), texts.sums(stutter, a, b) / np.maximum(1, size),
     ], axis=1).astype(np.float32)
     return Measured(counts, row, size, features)
 

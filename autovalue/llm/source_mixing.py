@@ -177,7 +177,7 @@ def mix_shares(df: DataFrame, doc_id: str = "doc_id", text: str = "text", source
 
 
 def mix_documents(df: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source", **options) -> DataFrame:
-    """The mixed rows, a copy for each time they are taken, one shuffled shard per partition."""
+    """The mixed rows, a copy for each time they are taken; each shard lies shuffled in one partition."""
     _, plan, shards = take(df, doc_id, text, source, **options)
     whole = df.select(F.struct("*").alias("_row"), F.col(source).cast("string").alias("_source"), place(doc_id).alias("_at"))
     copies = with_turns(whole, F.col("_source"), F.col("_at"), plan).select(
