@@ -2,16 +2,17 @@
 
 ``PriceEstimator.fit`` runs the same two-pass fit as ``fit_price_model``;
 ``PriceModelTransformer.transform`` adds the estimated price to a batch or
-streaming DataFrame.  Saving writes the Parquet bundle of
-``autovalue.sources.bundle``, so a model saved either way loads either way.
+streaming DataFrame.  Saving writes the stage's parameters and, in the folder
+``bundle``, the Parquet bundle of ``autovalue.sources.bundle``; a saved
+``PipelineModel`` that holds the stage loads in one step.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.ml.util import MLReadable, MLReader, MLWritable, MLWriter
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
+from pyspark.sql import DataFrame
 
 from autovalue import params
 from autovalue.operators.model import PriceModel, fit_price_model
@@ -70,13 +71,14 @@ class _BundleWriter(MLWriter):
         self.instance = instance
 
     def saveImpl(self, path: str) -> None:
-        save_bundle(SparkSession.active(), self.instance.model, path)
-
-    def _handleOverwrite(self, path: str) -> None:
-        # Each part of the bundle is written with mode("overwrite").
-        return None
+        DefaultParamsWriter.saveMetadata(self.instance, path, self.sparkSession)
+        save_bundle(self.sparkSession, self.instance.model, path + "/bundle")
 
 
 class _BundleReader(MLReader):
     def load(self, path: str) -> PriceModelTransformer:
-        return PriceModelTransformer(load_bundle(SparkSession.active(), path))
+        stage = PriceModelTransformer(load_bundle(self.sparkSession, path + "/bundle"))
+        metadata = DefaultParamsReader.loadMetadata(path, self.sparkSession)
+        stage._resetUid(metadata["uid"])
+        DefaultParamsReader.getAndSetParams(stage, metadata)
+        return stage

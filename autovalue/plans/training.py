@@ -6,6 +6,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
+from pyspark.ml import Transformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -229,10 +230,16 @@ def predict_price(spark: SparkSession, tables_dir: str) -> DataFrame:
     return predictions(rows.test, model)
 
 
-def predictions(rows: DataFrame, model: PriceModel, keep: tuple[str, ...] = ()) -> DataFrame:
-    """``listing_id, actual, predicted`` (plus ``keep`` columns) for clean rows."""
-    out = model.predict(rows.withColumn("actual", F.col("Price").cast("double")))
-    return out.select("listing_id", *keep, "actual", "predicted")
+def predictions(rows: DataFrame, model: PriceModel | Transformer, keep: tuple[str, ...] = (),
+                predicted: str = "predicted") -> DataFrame:
+    """``listing_id, actual, predicted`` (plus ``keep`` columns) for clean rows.
+
+    Any fitted ``pyspark.ml`` transformer works too; ``predicted`` names the
+    column in which it puts the price.
+    """
+    rows = rows.withColumn("actual", F.col("Price").cast("double"))
+    out = model.transform(rows) if isinstance(model, Transformer) else model.predict(rows)
+    return out.select("listing_id", *keep, "actual", F.col(predicted).alias("predicted"))
 
 
 def score_clean_listings(spark: SparkSession, tables_dir: str) -> DataFrame:

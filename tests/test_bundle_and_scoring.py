@@ -136,3 +136,14 @@ def test_ml_stages(spark, scratch_dir):
     again = PriceModelTransformer.load(scratch_dir + "/ml")
     c = [r["predicted"] for r in again.transform(train).orderBy("model").collect()]
     assert c == pytest.approx(a, rel=1e-12)
+
+    from pyspark.ml import PipelineModel
+
+    from autovalue.plans.evaluation import evaluate
+
+    named = Pipeline(stages=[PriceEstimator(outputCol="estimate")]).fit(train)
+    named.save(scratch_dir + "/pipeline")
+    loaded = PipelineModel.load(scratch_dir + "/pipeline")
+    assert "estimate" in loaded.transform(train).columns
+    test = train.withColumn("listing_id", F.lit(1))
+    assert evaluate(spark, test, loaded, predicted="estimate").first()["test_rows"] == 4
