@@ -2,10 +2,11 @@
 
 Lines are lower-cased and reduced to letters and digits.  Equal lines are
 joined by a hash.  Each distinct line then gets a SimHash, one bit per
-majority of its words' hash bits; lines whose SimHashes differ in up to
-``MOST_BITS`` places agree in at least ``AGREE`` of ``BLOCKS`` blocks, so
-every choice of that many blocks is a join key.  Candidates whose normalised
-edit similarity is at least ``SIMILARITY`` are linked.  Of each connected
+majority of its words' hash bits, ties going to the word of lowest hash; lines
+whose SimHashes differ in up to ``MOST_BITS`` places agree in at least
+``AGREE`` of ``BLOCKS`` blocks, so every choice of that many blocks is a join
+key.  Of such pairs, those whose normalised edit similarity is at least
+``SIMILARITY`` are linked.  Of each connected
 group the first line, by document id and place, stays and all others go.
 
 Everything runs on built-in functions.  Lines of fewer than ``LEAST_WORDS``
@@ -34,6 +35,7 @@ COUNTER_BITS = 21
 HASH_BITS = 3 * COUNTER_BITS
 MOST_WORDS = 1 << COUNTER_BITS
 BROADCAST_DOCUMENTS = 2_000_000
+BROADCAST_LINES = 2_000_000
 
 
 def normalised(line: Column) -> Column:
@@ -54,12 +56,14 @@ def hashed_lines(df: DataFrame) -> DataFrame:
     ones = F.lit(sum(1 << COUNTER_BITS * k for k in range(3)))
     bits = F.when(F.col("n") < MOST_WORDS, F.xxhash64("word")).otherwise(0)
     sums = words.withColumn("bits", bits).groupBy("doc", "place", "key", "key2", "n").agg(*(
-        F.sum(F.shiftrightunsigned("bits", i).bitwiseAND(ones)).alias(f"s{i}") for i in range(COUNTER_BITS)))
+        F.sum(F.shiftrightunsigned("bits", i).bitwiseAND(ones)).alias(f"s{i}") for i in range(COUNTER_BITS)), F.min("bits").alias("lowest"))
     simhash = F.lit(0).cast("long")
     for i in range(COUNTER_BITS):
         for k in range(3):
             count = F.shiftright(f"s{i}", COUNTER_BITS * k).bitwiseAND(MOST_WORDS - 1)
-            simhash = simhash.bitwiseOR(F.when(count * 2 > F.col("n"), F.lit(1 << (i + COUNTER_BITS * k))).otherwise(F.lit(0)))
+            bit = F.lit(1 << (i + COUNTER_BITS * k))
+            simhash = simhash.bitwiseOR(F.when(count * 2 > F.col("n"), bit).when(
+                count * 2 == F.col("n"), F.col("lowest").bitwiseAND(bit)).otherwise(F.lit(0)))
     return sums.select("doc", "place", "key", "key2", simhash.alias("simhash"))
 
 
@@ -67,21 +71,28 @@ def block_keys(simhash: Column) -> Column:
     """One key for each choice of ``AGREE`` blocks."""
     edge = [HASH_BITS * b // BLOCKS for b in range(BLOCKS + 1)]
     mask = [(1 << edge[b + 1]) - (1 << edge[b]) for b in range(BLOCKS)]
-    return F.array(*(F.xxhash64(F.lit(k), simhash.bitwiseAND(sum(mask[b] for b in chosen)))
+    return F.array(*(F.hash(F.lit(k), simhash.bitwiseAND(sum(mask[b] for b in chosen)))
                      for k, chosen in enumerate(combinations(range(BLOCKS), AGREE))))
 
 
+def few_bits_apart(a: str, b: str) -> Column:
+    """Whether the SimHashes of two line ids differ in up to ``MOST_BITS`` places."""
+    return F.bit_count(F.col(f"{a}.simhash").bitwiseXOR(F.col(f"{b}.simhash"))) <= MOST_BITS
+
+
 def edit_distances(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     """Normalised edit distance 2e / (a + b + e) of the lines of every pair, a metric.
 
     One of over twice the limit is given as just above that.
     """
     pairs = stored(pairs, "line-pairs")
-    ends = pairs.select(F.explode(F.array("id", "pivot")).alias("at")).distinct()
-    wanted = ends.select(F.col("at.doc").alias("doc")).distinct()
-    hint = F.broadcast if wanted.count() <= BROADCAST_DOCUMENTS else (lambda df: df)
-    lines = lines_of(documents.join(hint(wanted), "doc")).select(F.struct("doc", "place").alias("at"), "line")
-    lines = stored(lines.join(ends, "at"), "line-texts")
+    ends = stored(pairs.select(F.explode(F.array("id", "pivot")).alias("at")).distinct().select(
+        "at", "at.doc", "at.place"), "line-ends")
+    wanted = ends.select("doc").distinct()
+    few_documents = F.broadcast if wanted.count() <= BROADCAST_DOCUMENTS else (lambda df: df)
+    few_lines = F.broadcast if ends.count() <= BROADCAST_LINES else (lambda df: df)
+    lines = lines_of(documents.join(few_documents(wanted), "doc")).join(few_lines(ends), ["doc", "place"])
+    lines = stored(lines.select("at", "line"), "line-texts")
     both = pairs.join(lines.select(F.col("at").alias("id"), F.col("line").alias("x")), "id").join(
         lines.select(F.col("at").alias("pivot"), F.col("line").alias("y")), "pivot")
     total = F.length("x") + F.length("y")
@@ -95,11 +106,15 @@ def repeated_lines(df: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     """``doc`` and ``places``, the lines to remove, of every document that has any."""
     documents = df.select(F.col(doc_id).alias("doc"), F.col(text).alias("text"))
     lines = stored(hashed_lines(documents), "lines")
-    first = stored(lines.groupBy("key", "key2").agg(F.min(F.struct("doc", "place")).alias("id"),
-                                                    F.first("simhash").alias("simhash")), "distinct-lines")
-    members = first.select("id", F.explode(block_keys(F.col("simhash"))).alias("bucket"))
-    groups = connected_groups(link_buckets(members, lambda pairs: edit_distances(pairs, documents), 1 - SIMILARITY))
-    keep = first.join(groups, "id", "left").select("key", "key2", F.coalesce("group", "id").alias("keep"))
+    first = stored(lines.groupBy("key", "key2").agg(
+        F.min(F.struct("doc", "place")).alias("first"), F.first("simhash").alias("simhash"), F.count("*").alias("copies")).select(
+        "key", "key2", "copies", F.struct("simhash", "first.doc", "first.place").alias("id")), "distinct-lines")
+    members = first.select("id", F.explode(block_keys(F.col("id.simhash"))).alias("bucket"))
+    links = link_buckets(members, lambda pairs: edit_distances(pairs, documents), 1 - SIMILARITY, few_bits_apart)
+    groups = stored(connected_groups(links), "line-groups")
+    earliest = groups.groupBy("group").agg(F.min(F.struct("id.doc", "id.place")).alias("earliest"))
+    keep = first.join(groups.join(earliest, "group"), "id", "left").filter("copies > 1 or earliest is not null").select(
+        "key", "key2", F.coalesce("earliest", F.struct("id.doc", "id.place")).alias("keep"))
     return lines.join(keep, ["key", "key2"]).filter(F.struct("doc", "place") != F.col("keep")).groupBy("doc").agg(
         F.collect_set("place").alias("places"))
 

@@ -20,28 +20,34 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from autovalue.llm.storage import stored
 
 LATER_PIVOTS = 256
+BROADCAST_BUCKETS = 2_000_000
 
 
-def link_buckets(members: DataFrame, distance: Callable[[DataFrame], DataFrame], limit: float) -> DataFrame:
+def link_buckets(members: DataFrame, distance: Callable[[DataFrame], DataFrame], limit: float,
+                 likely: Callable[[str, str], Column] | None = None) -> DataFrame:
     """Pairs ``id``, ``pivot`` within ``limit``; their groups are those of all such pairs that share a bucket.
 
     ``members`` has ``bucket`` and ``id``.  ``distance`` adds ``distance`` to
     a table of distinct ``id`` and ``pivot``, which it may read several times; a
     distance of over twice the limit may be given as any lower bound above that.
+    ``likely`` makes a condition on two id columns that a pair must also meet.
     """
-    spread = members.groupBy("bucket").agg(F.min("id").alias("pivot"), F.max("id").alias("last"))
-    firsts = stored(spread.filter("pivot < last").select("bucket", "pivot"), "pivots")
-    members = stored(members.join(firsts, "bucket"), "members")
-    known = stored(distance(members.filter("id > pivot").select("id", "pivot").distinct()), "distances")
+    likely = likely or (lambda a, b: F.lit(True))
+    crowded = stored(members.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1").select("bucket"), "crowded")
+    hint = F.broadcast if crowded.count() <= BROADCAST_BUCKETS else (lambda df: df)
+    members = stored(members.join(hint(crowded), "bucket"), "crowded-members")
+    members = stored(members.join(members.groupBy("bucket").agg(F.min("id").alias("pivot")), "bucket"), "members")
+    near_first = members.filter((F.col("id") > F.col("pivot")) & likely("id", "pivot"))
+    known = stored(distance(near_first.select("id", "pivot").distinct()), "distances")
     members = members.join(known, ["id", "pivot"], "left").select(
-        "bucket", "id", F.coalesce("distance", F.lit(0.0)).alias("far"))
+        "bucket", "id", F.when(F.col("id") == F.col("pivot"), 0.0).otherwise(F.col("distance")).alias("far"))
     links = known.filter(F.col("distance") <= limit).select("id", "pivot")
     while True:
         grouped = stored(members.join(connected_groups(links), "id", "left").select(
@@ -56,7 +62,9 @@ def link_buckets(members: DataFrame, distance: Callable[[DataFrame], DataFrame],
                         .filter(F.col("n") <= LATER_PIVOTS).select(
             "bucket", F.col("id").alias("pivot"), F.col("group").alias("pivot_group"), F.col("far").alias("pivot_far")),
             "pivots")
-        possible = (F.col("group") != F.col("pivot_group")) & (F.abs(F.col("far") - F.col("pivot_far")) <= limit)
+        # Unlikely pairs have no distance, which rules nothing out.
+        possible = (F.col("group") != F.col("pivot_group")) & likely("id", "pivot") & F.coalesce(
+            F.abs(F.col("far") - F.col("pivot_far")) <= limit, F.lit(True))
         pairs = grouped.join(pivots, "bucket").filter(possible).select(
             F.greatest("id", "pivot").alias("id"), F.least("id", "pivot").alias("pivot")).distinct()
         near = stored(distance(pairs).filter(F.col("distance") <= limit).select("id", "pivot"), "links")
