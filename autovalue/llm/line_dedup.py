@@ -6,7 +6,10 @@ majority of its words' hash bits, ties going to the word of lowest hash; lines
 whose SimHashes differ in up to ``MOST_BITS`` places agree in at least
 ``AGREE`` of ``BLOCKS`` blocks, so every choice of that many blocks is a join
 key.  Of such pairs, those whose normalised edit similarity is at least
-``SIMILARITY`` are linked.  Of each connected
+``SIMILARITY`` are linked.  Edits are counted in characters, or in words for
+pairs of over ``LONG_LINE`` characters a line, where close SimHashes leave room
+for few changed words and counting characters takes time that grows with the
+square of the length.  Of each connected
 group the first line, by document id and place, stays and all others go.
 
 Everything runs on built-in functions.  Lines of fewer than ``LEAST_WORDS``
@@ -27,6 +30,7 @@ from autovalue.llm.storage import stored
 
 LEAST_WORDS = 3
 SIMILARITY = 0.9
+LONG_LINE = 1_000
 MOST_BITS = 3
 BLOCKS = 5
 AGREE = BLOCKS - MOST_BITS
@@ -80,8 +84,14 @@ def few_bits_apart(a: str, b: str) -> Column:
     return F.bit_count(F.col(f"{a}.simhash").bitwiseXOR(F.col(f"{b}.simhash"))) <= MOST_BITS
 
 
+def word_letters(line: Column) -> Column:
+    """The line with one character, U+0000 to U+7FFF by hash, in place of each word."""
+    code = lambda word: F.lpad(F.hex(F.hash(word).bitwiseAND(0x7FFF)), 4, "0")
+    return F.decode(F.unhex(F.array_join(F.transform(F.split(line, " "), code), "")), "UTF-16BE")
+
+
 def edit_distances(pairs: DataFrame, documents: DataFrame) -> DataFrame:
-    """Normalised edit distance 2e / (a + b + e) of the lines of every pair, a metric.
+    """Normalised edit distance 2e / (a + b + e) of the lines of every pair.
 
     One of over twice the limit is given as just above that.
     """
@@ -95,6 +105,8 @@ def edit_distances(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     lines = stored(lines.select("at", "line"), "line-texts")
     both = pairs.join(lines.select(F.col("at").alias("id"), F.col("line").alias("x")), "id").join(
         lines.select(F.col("at").alias("pivot"), F.col("line").alias("y")), "pivot")
+    long = F.length("x") + F.length("y") > 2 * LONG_LINE
+    both = both.select("id", "pivot", *(F.when(long, word_letters(F.col(c))).otherwise(F.col(c)).alias(c) for c in "xy"))
     total = F.length("x") + F.length("y")
     limit = 1 - SIMILARITY
     edits = F.expr(f"levenshtein(x, y, cast((length(x) + length(y)) * {limit / (1 - limit):.6f} as int) + 1)")

@@ -37,14 +37,15 @@ def link_buckets(members: DataFrame, distance: Callable[[DataFrame], DataFrame],
     ``members`` has ``bucket`` and ``id``.  ``distance`` adds ``distance`` to
     a table of distinct ``id`` and ``pivot``, which it may read several times; a
     distance of over twice the limit may be given as any lower bound above that.
-    ``likely`` makes a condition on two id columns that a pair must also meet.
+    ``likely`` makes a condition on two id columns that a pair must also meet; it
+    replaces the rule on distances to the first pivot, so ``distance`` need not be
+    a metric then.
     """
-    likely = likely or (lambda a, b: F.lit(True))
     crowded = stored(members.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1").select("bucket"), "crowded")
     hint = F.broadcast if crowded.count() <= BROADCAST_BUCKETS else (lambda df: df)
     members = stored(members.join(hint(crowded), "bucket"), "crowded-members")
     members = stored(members.join(members.groupBy("bucket").agg(F.min("id").alias("pivot")), "bucket"), "members")
-    near_first = members.filter((F.col("id") > F.col("pivot")) & likely("id", "pivot"))
+    near_first = members.filter((F.col("id") > F.col("pivot")) & (likely("id", "pivot") if likely else F.lit(True)))
     known = stored(distance(near_first.select("id", "pivot").distinct()), "distances")
     members = members.join(known, ["id", "pivot"], "left").select(
         "bucket", "id", F.when(F.col("id") == F.col("pivot"), 0.0).otherwise(F.col("distance")).alias("far"))
@@ -62,13 +63,12 @@ def link_buckets(members: DataFrame, distance: Callable[[DataFrame], DataFrame],
                         .filter(F.col("n") <= LATER_PIVOTS).select(
             "bucket", F.col("id").alias("pivot"), F.col("group").alias("pivot_group"), F.col("far").alias("pivot_far")),
             "pivots")
-        # Unlikely pairs have no distance, which rules nothing out.
-        possible = (F.col("group") != F.col("pivot_group")) & likely("id", "pivot") & F.coalesce(
-            F.abs(F.col("far") - F.col("pivot_far")) <= limit, F.lit(True))
+        near = likely("id", "pivot") if likely else F.abs(F.col("far") - F.col("pivot_far")) <= limit
+        possible = (F.col("group") != F.col("pivot_group")) & near
         pairs = grouped.join(pivots, "bucket").filter(possible).select(
             F.greatest("id", "pivot").alias("id"), F.least("id", "pivot").alias("pivot")).distinct()
-        near = stored(distance(pairs).filter(F.col("distance") <= limit).select("id", "pivot"), "links")
-        links = links.unionByName(near)
+        found = stored(distance(pairs).filter(F.col("distance") <= limit).select("id", "pivot"), "links")
+        links = links.unionByName(found)
         members = grouped.join(pivots.select("bucket", F.col("pivot").alias("id")), ["bucket", "id"], "left_anti").select(
             "bucket", "id", "far")
 

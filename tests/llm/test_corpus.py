@@ -144,6 +144,14 @@ def test_line_dedup(spark):
     assert [rows[i]["gone"] for i in range(7)] == [0, 0, 0, 0, 1, 2, 0] and rows[0]["places"] == "x"
 
 
+def test_long_lines_with_few_changes_are_repeated(spark):
+    words = prose(6000, 77).split()
+    changed = [*words[:3000], "inserted", *words[3001:]]
+    texts = [" ".join(words), " ".join(changed), " ".join(prose(6000, 78).split())]
+    rows = line_dedup.without_repeated_lines(table(spark, texts)).collect()
+    assert {r["doc_id"]: r["text"] for r in rows} == {0: texts[0], 1: "", 2: texts[2]}
+
+
 def test_source_mixing(spark):
     df = table(spark, [prose(5 + i % 40, i) for i in range(700)])
     rows = source_mixing.mix_shares(df, shard_words=2000).collect()
