@@ -66,16 +66,25 @@ class LanguageModel:
         return fit.argmax(axis=1), 1 / odds.sum(axis=1)
 
 
-def fit_language_kernel(present: np.ndarray, language: np.ndarray, landmarks: int = LANDMARKS,
+def unit_rows(bits: np.ndarray) -> np.ndarray:
+    """Packed presence bits as rows of length one."""
+    present = np.unpackbits(bits, axis=1).astype(np.float32)
+    present /= np.sqrt(np.maximum(1, present.sum(axis=1, keepdims=True)))
+    return present
+
+
+def fit_language_kernel(bits: np.ndarray, language: np.ndarray, landmarks: int = LANDMARKS,
                         ridge: float = 1e-2) -> LanguageModel:
-    """Nyström map through evenly chosen landmarks, then ridge regression for each language."""
+    """Nyström map through evenly chosen landmarks, then ridge regression for each language.
+
+    Rows of ``bits`` are unpacked ``ROWS`` at a time, so memory holds the landmarks and little else.
+    """
     names = sorted(set(language))
-    x = present / np.sqrt(np.maximum(1, present.sum(axis=1, keepdims=True)))
-    marks = x[np.unique(np.linspace(0, len(x) - 1, min(landmarks, len(x))).astype(int))]
+    marks = unit_rows(bits[np.unique(np.linspace(0, len(bits) - 1, min(landmarks, len(bits))).astype(int))])
     value, vector = np.linalg.eigh((marks @ marks.T).astype(float))
     keep = value > 1e-6 * value.max()
     root = vector[:, keep] / np.sqrt(value[keep])
-    mapped = (x @ marks.T) @ root
+    mapped = np.concatenate([unit_rows(bits[i:i + ROWS]) @ marks.T for i in range(0, len(bits), ROWS)]) @ root
     wanted = np.where(language[:, None] == np.array(names)[None, :], 1.0, 0.0)
     weight = 1 / np.sqrt(np.maximum(1, wanted.sum(axis=0)))[wanted.argmax(axis=1)]
     left = (mapped * weight[:, None]).T @ mapped + ridge * np.eye(mapped.shape[1])
@@ -100,7 +109,7 @@ def train_language_model(labelled: DataFrame, doc_id: str = "doc_id", text: str
     if sample.empty:
         return LanguageModel([UNKNOWN], np.zeros((CODES, 1), np.float32))
     bits = np.frombuffer(b"".join(sample["bits"]), np.uint8).reshape(len(sample), -1)
-    return fit_language_kernel(np.unpackbits(bits, axis=1).astype(np.float32), sample["lang"].to_numpy(str))
+    return fit_language_kernel(bits, sample["lang"].to_numpy(str))
 
 
 def identify(df: DataFrame, model: LanguageModel, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
