@@ -111,7 +111,8 @@ def fit_toxicity(row: np.ndarray, code: np.ndarray, toxic: np.ndarray, terms: tu
     """Logistic regression with a penalty on score changes under swapped identity terms.
 
     ``row`` and ``code`` list the codes of each text once; ``toxic`` is the
-    label of each text.
+    label of each text.  Toxic texts are few, so each weighs as much as the
+    root of the number of others per toxic one.
     """
     pairs = swaps(terms)
     codes = np.union1d(telling_codes(row, code, toxic), np.concatenate([a for a, _ in pairs]) if pairs else code[:0])
@@ -128,9 +129,12 @@ def fit_toxicity(row: np.ndarray, code: np.ndarray, toxic: np.ndarray, terms: tu
     texts = np.array([named[np.searchsorted(codes, a[0])] for a, _ in pairs], float)
     texts = texts / max(1.0, texts.sum())
 
+    weight = np.where(toxic > 0, np.sqrt(max(1.0, (n - toxic.sum()) / max(1.0, toxic.sum()))), 1.0)
+    weight /= weight.sum()
+
     def gradient(w: np.ndarray) -> np.ndarray:
         p = 1 / (1 + np.exp(-np.clip(w[0] + np.bincount(row, w[1:][at], n), -30, 30)))
-        error = (p - toxic) / n
+        error = weight * (p - toxic)
         slope = np.bincount(at, error[row], width) + penalty * w[1:]
         if len(pairs):
             slope += fairness * change.T @ (texts * (change @ w[1:]))
