@@ -1,15 +1,15 @@
 """Remove lines that repeat, exactly or nearly, across all documents.
 
 Lines are lower-cased and reduced to letters and digits.  Equal lines are
-joined by a hash.  Each distinct line then gets a SimHash, one bit per
-majority of its words' hash bits, ties going to the word of lowest hash; lines
-whose SimHashes differ in up to ``MOST_BITS`` places agree in at least
-``AGREE`` of ``BLOCKS`` blocks, so every choice of that many blocks is a join
-key.  Of such pairs, those whose normalised edit similarity is at least
-``SIMILARITY`` are linked.  Edits are counted in characters, or in words for
-pairs of over ``LONG_LINE`` characters a line, where close SimHashes leave room
-for few changed words and counting characters takes time that grows with the
-square of the length.  Of each connected
+joined by a hash.  To find edited copies, each of ``ORDERS`` hash functions puts
+a line's words in an order of its own, long words tending to the front, and the
+first ``FIRST_WORDS`` make a join key; short lines also have keys of
+``FEWER_WORDS``.  Lines that differ in a tenth of their letters share most
+words, so nearly always one of the keys.  Every pair that shares a key and
+whose lengths allow a normalised edit similarity of ``SIMILARITY`` is compared,
+and linked if it has it.  Edits are counted in characters, or in words for
+pairs of over ``LONG_LINE`` characters a line, where counting characters takes
+time that grows with the square of the length.  Of each connected
 group the first line, by document id and place, stays and all others go.
 
 Everything runs on built-in functions.  Lines of fewer than ``LEAST_WORDS``
@@ -20,8 +20,6 @@ empty table gives no rows, and other columns are kept whatever their names.
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,13 +29,15 @@ from autovalue.llm.storage import stored
 LEAST_WORDS = 3
 SIMILARITY = 0.9
 LONG_LINE = 1_000
-MOST_BITS = 3
-BLOCKS = 5
-AGREE = BLOCKS - MOST_BITS
-# Three counters of 21 bits fit in a long, so 21 sums count 63 bits of up to two million words.
-COUNTER_BITS = 21
-HASH_BITS = 3 * COUNTER_BITS
-MOST_WORDS = 1 << COUNTER_BITS
+ORDERS = 12
+FIRST_WORDS = 3
+FEWER_WORDS = 2
+SHORT_LINE_WORDS = 10
+# The last bits of a word's code hold how much its length moves it to the front.
+LENGTH_BITS = 7
+LIMIT = 1 - SIMILARITY + 1e-9
+# Edits for each character of both lines at the limit.
+MOST_EDITS = LIMIT / (2 - LIMIT)
 BROADCAST_DOCUMENTS = 2_000_000
 BROADCAST_LINES = 2_000_000
 
@@ -52,36 +52,37 @@ def lines_of(df: DataFrame) -> DataFrame:
         "doc", "place", normalised(F.col("raw")).alias("line"))
 
 
+def word_codes(line: Column) -> Column:
+    """A number for each distinct word, with its length's binary digits, 4 at most, in the last bits."""
+    def code(word: Column) -> Column:
+        size = F.length(word)
+        digits = F.when(size < 2, 1).when(size < 4, 2).when(size < 8, 3).otherwise(4)
+        return F.xxhash64(word).bitwiseAND(F.lit(~LENGTH_BITS)).bitwiseOR(digits.cast("long"))
+
+    return F.array_distinct(F.transform(F.split(line, " "), code))
+
+
+def first_words(codes: Column, order: int, count: int) -> Column:
+    """A key of the first words in one of the orders; every doubling of a word's length halves its rank."""
+    rank = lambda code: F.call_function(
+        "shiftrightunsigned", F.xxhash64(F.lit(order), code), code.bitwiseAND(F.lit(LENGTH_BITS)).cast("int"))
+    return F.xxhash64(F.lit(order), F.lit(count), F.slice(F.sort_array(F.transform(codes, rank)), 1, count))
+
+
 def hashed_lines(df: DataFrame) -> DataFrame:
-    """Two hashes and the SimHash of every line that is long enough."""
-    words = lines_of(df).withColumn("words", F.split("line", " ")).filter(F.size("words") >= LEAST_WORDS).select(
-        "doc", "place", F.xxhash64("line").alias("key"), F.xxhash64(F.lit(1), "line").alias("key2"),
-        F.size("words").alias("n"), F.explode("words").alias("word"))
-    ones = F.lit(sum(1 << COUNTER_BITS * k for k in range(3)))
-    bits = F.when(F.col("n") < MOST_WORDS, F.xxhash64("word")).otherwise(0)
-    sums = words.withColumn("bits", bits).groupBy("doc", "place", "key", "key2", "n").agg(*(
-        F.sum(F.shiftrightunsigned("bits", i).bitwiseAND(ones)).alias(f"s{i}") for i in range(COUNTER_BITS)), F.min("bits").alias("lowest"))
-    simhash = F.lit(0).cast("long")
-    for i in range(COUNTER_BITS):
-        for k in range(3):
-            count = F.shiftright(f"s{i}", COUNTER_BITS * k).bitwiseAND(MOST_WORDS - 1)
-            bit = F.lit(1 << (i + COUNTER_BITS * k))
-            simhash = simhash.bitwiseOR(F.when(count * 2 > F.col("n"), bit).when(
-                count * 2 == F.col("n"), F.col("lowest").bitwiseAND(bit)).otherwise(F.lit(0)))
-    return sums.select("doc", "place", "key", "key2", simhash.alias("simhash"))
-
-
-def block_keys(simhash: Column) -> Column:
-    """One key for each choice of ``AGREE`` blocks."""
-    edge = [HASH_BITS * b // BLOCKS for b in range(BLOCKS + 1)]
-    mask = [(1 << edge[b + 1]) - (1 << edge[b]) for b in range(BLOCKS)]
-    return F.array(*(F.hash(F.lit(k), simhash.bitwiseAND(sum(mask[b] for b in chosen)))
-                     for k, chosen in enumerate(combinations(range(BLOCKS), AGREE))))
-
-
-def few_bits_apart(a: str, b: str) -> Column:
-    """Whether the SimHashes of two line ids differ in up to ``MOST_BITS`` places."""
-    return F.bit_count(F.col(f"{a}.simhash").bitwiseXOR(F.col(f"{b}.simhash"))) <= MOST_BITS
+    """Two hashes, the length and the join keys of every line that is long enough."""
+    lines = lines_of(df).select("doc", "place", F.xxhash64("line").alias("key"), F.xxhash64(F.lit(1), "line").alias("key2"),
+                                F.length("line").alias("length"), F.size(F.split("line", " ")).alias("n"),
+                                word_codes(F.col("line")).alias("codes"))
+    keys = lambda count: F.array(*(first_words(F.col("codes"), order, count) for order in range(ORDERS)))
+    buckets = F.when(F.col("n") < SHORT_LINE_WORDS, F.concat(keys(FIRST_WORDS), keys(FEWER_WORDS))).otherwise(keys(FIRST_WORDS))
+    return lines.select("doc", "place", "key", "key2", "length", F.when(F.col("n") >= LEAST_WORDS, buckets).alias("buckets"))
+
+
+def lengths_allow(a: str, b: str) -> Column:
+    """Whether two line ids have lengths so close that the lines can be similar enough."""
+    x, y = F.col(f"{a}.length"), F.col(f"{b}.length")
+    return F.abs(x - y) <= (x + y) * MOST_EDITS
 
 
 def word_letters(line: Column) -> Column:
@@ -93,7 +94,7 @@ def word_letters(line: Column) -> Column:
 def edit_distances(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     """Normalised edit distance 2e / (a + b + e) of the lines of every pair.
 
-    One of over twice the limit is given as just above that.
+    One of over the limit is given as just above that.
     """
     pairs = stored(pairs, "line-pairs")
     ends = stored(pairs.select(F.explode(F.array("id", "pivot")).alias("at")).distinct().select(
@@ -108,26 +109,25 @@ def edit_distances(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     long = F.length("x") + F.length("y") > 2 * LONG_LINE
     both = both.select("id", "pivot", *(F.when(long, word_letters(F.col(c))).otherwise(F.col(c)).alias(c) for c in "xy"))
     total = F.length("x") + F.length("y")
-    limit = 1 - SIMILARITY
-    edits = F.expr(f"levenshtein(x, y, cast((length(x) + length(y)) * {limit / (1 - limit):.6f} as int) + 1)")
-    return both.withColumn("edits", edits).select("id", "pivot", F.when(F.col("edits") < 0, 2 * limit + 1e-6).otherwise(
-        F.try_divide(2 * F.col("edits"), total + F.col("edits"))).alias("distance"))
+    edits = F.expr(f"levenshtein(x, y, cast((length(x) + length(y)) * {MOST_EDITS:.12f} as int))")
+    # Different lines are an edit apart even if their words' codes are equal.
+    return both.withColumn("edits", edits).select("id", "pivot", F.when(F.col("edits") < 0, LIMIT + 1e-6).otherwise(
+        F.try_divide(2 * F.greatest("edits", F.lit(1)), total + F.col("edits"))).alias("distance"))
 
 
 def repeated_lines(df: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc`` and ``places``, the lines to remove, of every document that has any."""
     documents = df.select(F.col(doc_id).alias("doc"), F.col(text).alias("text"))
-    lines = stored(hashed_lines(documents), "lines")
+    lines = stored(hashed_lines(documents), "lines").filter("buckets is not null")
     first = stored(lines.groupBy("key", "key2").agg(
-        F.min(F.struct("doc", "place")).alias("first"), F.first("simhash").alias("simhash"), F.count("*").alias("copies")).select(
-        "key", "key2", "copies", F.struct("simhash", "first.doc", "first.place").alias("id")), "distinct-lines")
-    members = first.select("id", F.explode(block_keys(F.col("id.simhash"))).alias("bucket"))
-    links = link_buckets(members, lambda pairs: edit_distances(pairs, documents), 1 - SIMILARITY, few_bits_apart)
-    groups = stored(connected_groups(links), "line-groups")
-    earliest = groups.groupBy("group").agg(F.min(F.struct("id.doc", "id.place")).alias("earliest"))
-    keep = first.join(groups.join(earliest, "group"), "id", "left").filter("copies > 1 or earliest is not null").select(
-        "key", "key2", F.coalesce("earliest", F.struct("id.doc", "id.place")).alias("keep"))
-    return lines.join(keep, ["key", "key2"]).filter(F.struct("doc", "place") != F.col("keep")).groupBy("doc").agg(
+        F.min(F.struct("doc", "place", "length")).alias("id"), F.first("buckets").alias("buckets"),
+        F.count("*").alias("copies")), "distinct-lines")
+    members = first.select("id", F.explode("buckets").alias("bucket"))
+    links = link_buckets(members, lambda pairs: edit_distances(pairs, documents), LIMIT, lengths_allow)
+    keep = first.select("key", "key2", "id", "copies").join(connected_groups(links), "id", "left").filter(
+        "copies > 1 or group is not null").select("key", "key2", F.coalesce("group", "id").alias("keep"))
+    return lines.join(keep, ["key", "key2"]).filter(
+        (F.col("doc") != F.col("keep.doc")) | (F.col("place") != F.col("keep.place"))).groupBy("doc").agg(
         F.collect_set("place").alias("places"))
 
 

@@ -39,7 +39,7 @@ def link_buckets(members: DataFrame, distance: Callable[[DataFrame], DataFrame],
     distance of over twice the limit may be given as any lower bound above that.
     ``likely`` makes a condition on two id columns that a pair must also meet; it
     replaces the rule on distances to the first pivot, so ``distance`` need not be
-    a metric then.
+    a metric then, only above zero, and exact only up to the limit.
     """
     crowded = stored(members.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1").select("bucket"), "crowded")
     hint = F.broadcast if crowded.count() <= BROADCAST_BUCKETS else (lambda df: df)
@@ -48,7 +48,7 @@ def link_buckets(members: DataFrame, distance: Callable[[DataFrame], DataFrame],
     near_first = members.filter((F.col("id") > F.col("pivot")) & (likely("id", "pivot") if likely else F.lit(True)))
     known = stored(distance(near_first.select("id", "pivot").distinct()), "distances")
     members = members.join(known, ["id", "pivot"], "left").select(
-        "bucket", "id", F.when(F.col("id") == F.col("pivot"), 0.0).otherwise(F.col("distance")).alias("far"))
+        "bucket", "id", F.when(F.col("id") == F.col("pivot"), 0.0).otherwise(F.coalesce("distance", F.lit(1.0))).alias("far"))
     links = known.filter(F.col("distance") <= limit).select("id", "pivot")
     while True:
         grouped = stored(members.join(connected_groups(links), "id", "left").select(
@@ -63,7 +63,9 @@ def link_buckets(members: DataFrame, distance: Callable[[DataFrame], DataFrame],
                         .filter(F.col("n") <= LATER_PIVOTS).select(
             "bucket", F.col("id").alias("pivot"), F.col("group").alias("pivot_group"), F.col("far").alias("pivot_far")),
             "pivots")
-        near = likely("id", "pivot") if likely else F.abs(F.col("far") - F.col("pivot_far")) <= limit
+        # Pairs with the first pivot, which alone is at distance zero, have been compared.
+        near = (likely("id", "pivot") & (F.least("far", "pivot_far") > 0) if likely
+                else F.abs(F.col("far") - F.col("pivot_far")) <= limit)
         possible = (F.col("group") != F.col("pivot_group")) & near
         pairs = grouped.join(pivots, "bucket").filter(possible).select(
             F.greatest("id", "pivot").alias("id"), F.least("id", "pivot").alias("pivot")).distinct()

@@ -32,6 +32,15 @@ def prose(n: int, seed: int) -> str:
 ODD = [None, "", "   \n ", "one", "two words", "ünïcode – tëxt　wide", "tab\tand  double  spaces \n next", prose(9000, 1)]
 
 
+def levenshtein(a: str, b: str) -> int:
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
 def table(spark, texts, **columns):
     rows = [(i, t, "en", f"s{i % 3}" if i % 7 else None, 0) for i, t in enumerate(texts)]
     df = spark.createDataFrame(rows, SCHEMA)
@@ -152,6 +161,25 @@ def test_long_lines_with_few_changes_are_repeated(spark):
     assert {r["doc_id"]: r["text"] for r in rows} == {0: texts[0], 1: "", 2: texts[2]}
 
 
+def test_lines_with_few_edits_are_repeated(spark):
+    # Made-up lines: one word in ten is replaced, left out or put in.
+    draw, originals, edited = random.Random(9), [], []
+    for i in range(600):
+        words = [draw.choice(WORDS) for _ in range(10 + i % 31)]
+        changed = list(words)
+        for at in draw.sample(range(len(words)), len(words) // 10):
+            changed[at] = ["", draw.choice(WORDS), f"{words[at]} {draw.choice(WORDS)}"][i % 3]
+        a, b = " ".join(words), " ".join(" ".join(changed).split())
+        edits = levenshtein(a, b)
+        if 1 - 2 * edits / (len(a) + len(b) + edits) >= 0.9:
+            originals.append(a)
+            edited.append(b)
+    rows = {r["doc_id"]: r["text"] for r in line_dedup.without_repeated_lines(table(spark, originals + edited)).collect()}
+    n = len(originals)
+    assert n > 300 and [rows[i] for i in range(n)] == originals
+    assert sum(rows[n + i] == "" for i in range(n)) >= 0.98 * n
+
+
 def test_source_mixing(spark):
     df = table(spark, [prose(5 + i % 40, i) for i in range(700)])
     rows = source_mixing.mix_shares(df, shard_words=2000).collect()
