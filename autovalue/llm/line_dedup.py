@@ -13,9 +13,10 @@ time that grows with the square of the length.  Of each connected
 group the first line, by document id and place, stays and all others go.
 
 Everything runs on built-in functions.  Lines of fewer than ``LEAST_WORDS``
-words repeat by chance and always stay.  Null texts stay null, empty ones
-empty, and a text may lose all its lines.  Document ids must be unique.  An
-empty table gives no rows, and other columns are kept whatever their names.
+words go only if they repeat exactly, and lines without letters or digits
+always stay.  Null texts stay null, empty ones empty, and a text may lose all
+its lines.  Document ids must be unique.  An empty table gives no rows, and
+other columns are kept whatever their names.
 """
 
 from __future__ import annotations
@@ -70,7 +71,7 @@ def first_words(codes: Column, order: int, count: int) -> Column:
 
 
 def hashed_lines(df: DataFrame) -> DataFrame:
-    """Two hashes, the length and the join keys of every line that is long enough."""
+    """Two hashes and the length of every line, and the join keys of those that are long enough."""
     lines = lines_of(df).select("doc", "place", F.xxhash64("line").alias("key"), F.xxhash64(F.lit(1), "line").alias("key2"),
                                 F.length("line").alias("length"), F.size(F.split("line", " ")).alias("n"),
                                 word_codes(F.col("line")).alias("codes"))
@@ -118,7 +119,7 @@ def edit_distances(pairs: DataFrame, documents: DataFrame) -> DataFrame:
 def repeated_lines(df: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc`` and ``places``, the lines to remove, of every document that has any."""
     documents = df.select(F.col(doc_id).alias("doc"), F.col(text).alias("text"))
-    lines = stored(hashed_lines(documents), "lines").filter("buckets is not null")
+    lines = stored(hashed_lines(documents), "lines").filter("length > 0")
     first = stored(lines.groupBy("key", "key2").agg(
         F.min(F.struct("doc", "place", "length")).alias("id"), F.first("buckets").alias("buckets"),
         F.count("*").alias("copies")), "distinct-lines")

@@ -149,8 +149,15 @@ def test_line_dedup(spark):
              f"{shared}\n{shared}", "short\nline"]
     rows = {r["doc_id"]: r for r in line_dedup.without_repeated_lines(
         table(spark, texts, places="x", doc="y"), removed="gone").collect()}
-    assert [rows[i]["text"] for i in range(7)] == [None, "", "short\nline", texts[3], "own words stay", "", "short\nline"]
-    assert [rows[i]["gone"] for i in range(7)] == [0, 0, 0, 0, 1, 2, 0] and rows[0]["places"] == "x"
+    assert [rows[i]["text"] for i in range(7)] == [None, "", "short\nline", texts[3], "own words stay", "", ""]
+    assert [rows[i]["gone"] for i in range(7)] == [0, 0, 0, 0, 1, 2, 2] and rows[0]["places"] == "x"
+
+
+def test_short_and_unspaced_lines_repeat_exactly(spark):
+    # Made-up lines; the second is a whole sentence in a script without spaces.
+    texts = ["Read more\n今天天气很好我们去公园散步\n---\n\nnew", "read more!\n今天天气很好我们去公园散步。\n---\n\nnews"]
+    rows = line_dedup.without_repeated_lines(table(spark, texts)).collect()
+    assert {r["doc_id"]: r["text"] for r in rows} == {0: texts[0], 1: "---\n\nnews"}
 
 
 def test_long_lines_with_few_changes_are_repeated(spark):
