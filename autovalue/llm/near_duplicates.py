@@ -139,23 +139,17 @@ def bag_distances(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 def near_duplicate_groups(df: DataFrame, doc_id: str = "doc_id", text: str = "text",
                           similarity: float = SIMILARITY) -> DataFrame:
-    """``doc_id``, ``group`` (its lowest id) and ``links`` (its direct ones found) of every document."""
+    """``doc_id`` and ``group``, its lowest id, of every document."""
     texts = df.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
     found = stored(signed(texts), "signatures")
-    classes = stored(found.groupBy("digest").agg(F.min_by("bands", "id").alias("bands"), F.min("id").alias("id"),
-                                                 F.count("*").alias("copies")), "classes")
+    classes = stored(found.groupBy("digest").agg(F.min_by("bands", "id").alias("bands"), F.min("id").alias("id")), "classes")
     members = classes.select("id", F.explode("bands").alias("bucket"))
-    links = stored(link_buckets(members, lambda pairs: bag_distances(pairs, found), 1 - similarity + 1e-9).distinct(),
-                   "links")
+    links = link_buckets(members, lambda pairs: bag_distances(pairs, found), 1 - similarity + 1e-9)
     groups = connected_groups(links).withColumnRenamed("id", "first")
-    ends = links.select(F.explode(F.array("id", "pivot")).alias("first")).groupBy("first").agg(F.count("*").alias("ends"))
-    known = classes.select("digest", F.col("id").alias("first"), "copies").join(groups, "first", "left").join(
-        ends, "first", "left")
-    held = found.select("id", "digest").join(known, "digest").select(
-        "id", F.coalesce("group", "first").alias("group"),
-        (F.coalesce("ends", F.lit(0)) + F.col("copies") - 1).alias("links"))
+    known = classes.select("digest", F.col("id").alias("first")).join(groups, "first", "left")
+    held = found.select("id", "digest").join(known, "digest").select("id", F.coalesce("group", "first").alias("group"))
     return texts.select("id").join(held, "id", "left").select(
-        F.col("id").alias("doc_id"), F.coalesce("group", "id").alias("group"), F.coalesce("links", F.lit(0)).alias("links"))
+        F.col("id").alias("doc_id"), F.coalesce("group", "id").alias("group"))
 
 
 def first_of_groups(df: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:

@@ -125,7 +125,9 @@ def test_near_duplicates(spark):
         words[i * 9] = f"x{i}"
         texts.append(" ".join(words))
     bags = [Counter(zip(*((t or "").split()[k:] for k in range(5)))) for t in texts]
-    got = {r["doc_id"]: r["group"] for r in near_duplicates.near_duplicate_groups(table(spark, texts)).collect()}
+    groups = near_duplicates.near_duplicate_groups(table(spark, texts))
+    assert groups.columns == ["doc_id", "group"]
+    got = {r["doc_id"]: r["group"] for r in groups.collect()}
     for a, x in enumerate(bags):
         for b, y in enumerate(bags[:a]):
             both = sum((x & y).values())
