@@ -27,7 +27,8 @@ from pyspark.sql.window import Window
 
 VECTOR_BLOCK = 16_384
 QUERY_BLOCK = 1_024
-DEPTHS = (0.5, 1.0)
+# With dozens of dimensions, bounds leave few vectors open only when most of each list is read.
+DEPTHS = (0.9, 1.0)
 OPEN_PER_ANSWER = 8
 
 
@@ -40,15 +41,13 @@ def quantised(vectors: DataFrame, vec_id: str, embedding: str, scale: int) -> Da
         F.size(embedding).alias("dims"))
 
 
-def read_lists(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_ids: np.ndarray,
-               k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The k best vectors of one block for every query: query position, vector position, score."""
+def still_open(vectors: np.ndarray, queries: np.ndarray, own: np.ndarray, k: int) -> tuple[np.ndarray, int]:
+    """Which vectors can be among the k best of each query, and how much of each list was read to tell."""
     n = len(vectors)
     reach = float(np.abs(vectors).max(initial=0)) * float(np.abs(queries).max(initial=0)) * max(1, vectors.shape[1])
     kind = np.float32 if reach < 2**24 else np.float64
     x, up, down = vectors.astype(kind), np.maximum(queries, 0).T.astype(kind), np.minimum(queries, 0).T.astype(kind)
     lists = np.sort(x, axis=0)
-    own = ids[:, None] == query_ids[None, :]
     for depth in DEPTHS:
         read = min(n, max(k + 1, math.ceil(n * depth)))
         if read < n:
@@ -66,6 +65,13 @@ def read_lists(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_
         open_ = (most >= enough) & ~own
         if read == n or open_.sum() <= OPEN_PER_ANSWER * k * len(queries):
             break
+    return open_, read
+
+
+def read_lists(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_ids: np.ndarray,
+               k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The k best vectors of one block for every query: query position, vector position, score."""
+    open_, _ = still_open(vectors, queries, ids[:, None] == query_ids[None, :], k)
     at, query = np.nonzero(open_)
     score = np.einsum("ij,ij->i", vectors[at], queries[query])
     order = np.lexsort((ids[at], -score, query))

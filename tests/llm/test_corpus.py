@@ -117,6 +117,14 @@ def test_nearest_vectors(spark):
     assert got == want
 
 
+def test_vector_lists_are_not_read_to_the_end():
+    vectors = np.floor(64 * np.random.default_rng(2).normal(size=(2000, 64)) / 8).astype(int)
+    own = np.arange(2000)[:, None] == np.arange(100)[None, :]
+    open_, read = vector_search.still_open(vectors, vectors[:100], own, 20)
+    score = np.where(own, -10**9, vectors @ vectors[:100].T)
+    assert read < 2000 and open_[score >= np.sort(score, axis=0)[-20]].all()
+
+
 def test_near_duplicates(spark):
     base = [prose(200, i) for i in range(6)]
     texts = [*ODD, *base, base[0], base[1].replace("\n", " ")]
