@@ -44,11 +44,12 @@ def catalog_from_listings(clean: DataFrame) -> DataFrame:
 def catalog_gaps(catalog_rows: DataFrame, clean: DataFrame) -> DataFrame:
     """Distinct (company, model) pairs found on exactly one side, with that side's name."""
     shipped = catalog_rows.select("company", "model", F.lit(1).alias("_cat"), F.lit(0).alias("_lst"))
-    listed = (clean.filter(F.col("company").isNotNull() & F.col("model").isNotNull())
-              .select("company", "model", F.lit(0).alias("_cat"), F.lit(1).alias("_lst")))
+    listed = clean.filter(F.col("company").isNotNull()).select("company", "model", F.lit(0).alias("_cat"), F.lit(1).alias("_lst"))
     sides = shipped.unionByName(listed).groupBy("company", "model").agg(
-        F.max("_cat").alias("_c"), F.max("_lst").alias("_l"))
-    return sides.filter(F.col("_c") != F.col("_l")).select(
+        F.max("_cat").alias("_c"), F.max("_lst").alias("_l"), F.count("model").alias("_named"))
+    # Null models go by a count: a filter on the key itself would be pushed below the grouping
+    # and derive each ad's model a second time.
+    return sides.filter((F.col("_c") != F.col("_l")) & (F.col("_named") > 0)).select(
         "company", "model", F.when(F.col("_c") == 1, "catalog_only").otherwise("listings_only").alias("side"))
 
 

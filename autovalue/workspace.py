@@ -53,16 +53,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 
 def code_fingerprint() -> str:
-    """Short hash of the library's own source files.
+    """Short hash of the source files behind the price jobs.
 
     Workspaces are keyed by it, so outputs (model bundles, stream
     checkpoints) written by one version of the code are never picked up by
-    another.
+    another.  The text-corpus operators keep nothing there and don't count.
     """
     package = os.path.dirname(os.path.abspath(__file__))
     digest = hashlib.sha1()
     for folder, dirs, files in sorted(os.walk(package)):
-        dirs.sort()
+        dirs[:] = sorted(d for d in dirs if d != "llm")
         for name in sorted(files):
             if name.endswith(".py"):
                 with open(os.path.join(folder, name), "rb") as f:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from autovalue.operators import cleaning, scoring
 from autovalue.operators.model import fit_price_model
+from autovalue.plans.catalog import catalog_gaps
 from autovalue.plans.listings import prepared_rows
 from autovalue.sources.tables import read_listings, read_requests
 
@@ -31,3 +32,8 @@ def test_scoring_broadcasts_lookups_and_keeps_requests_in_place(spark, tables_di
     plan = plan_of(scoring.score_requests(read_requests(spark, tables_dir), model))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
     assert "Python" not in plan
+
+
+def test_catalog_gaps_derives_each_model_once(spark, tables_dir):
+    plan = catalog_gaps(spark, tables_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all") == 1

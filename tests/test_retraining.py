@@ -38,7 +38,7 @@ def test_prices_beyond_a_64_bit_sum(spark):
 
 def copy_tables(source, target, *names):
     for name in names:
-        shutil.copy(os.path.join(source, name + ".parquet"), os.path.join(target, name + ".parquet"))
+        shutil.copyfile(os.path.join(source, name + ".parquet"), os.path.join(target, name + ".parquet"))
 
 
 def test_replaced_tables_and_no_vendor_copy(spark, tables_dir, scratch_dir):
@@ -50,7 +50,7 @@ def test_replaced_tables_and_no_vendor_copy(spark, tables_dir, scratch_dir):
         half = os.path.join(scratch_dir, "half-" + name)
         spark.read.parquet(f"{tables_dir}/{name}.parquet").limit(500).coalesce(1).write.parquet(half)
         part, = [f for f in os.listdir(half) if f.endswith(".parquet")]
-        shutil.copy(os.path.join(half, part), f"{scratch_dir}/{name}.parquet")
+        shutil.copyfile(os.path.join(half, part), f"{scratch_dir}/{name}.parquet")
     spark.catalog.clearCache()
     assert evaluation.evaluate_holdout(spark, scratch_dir).first()["test_rows"] < before
     assert streams.score_requests_stream(spark, scratch_dir).count() == 500
