@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from autovalue.llm import language_kernel, line_dedup, line_quality, near_duplicates, packing, quality_model, source_mixing, token_files, toxicity, vector_search
+from autovalue.llm import language_kernel, line_dedup, line_quality, merkle, near_duplicates, packing, quality_model, source_mixing, token_files, toxicity, vector_search
 from autovalue.llm.samples import fold
 from autovalue.llm.storage import new_folder
 
@@ -86,3 +86,19 @@ def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the lines that repeat earlier ones, and how many it lost."""
     documents = table(spark, tables_dir, "documents").select("doc_id", "text")
     return line_dedup.without_repeated_lines(documents, removed="removed_lines")
+
+
+def dataset_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Prove every document against the dataset's root, half of them after their line breaks were lost."""
+    fields = ["doc_id", "source", "lang", "n_chars", "text"]
+    joined = F.replace("text", F.lit("\n"), F.lit(""))
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
+    presented = F.when(altered, merkle.row_digest([*fields[:-1], joined]))
+    manifest = merkle.build_manifest(table(spark, tables_dir, "documents"), merkle.row_digest(fields), "source", "doc_id",
+                                     ["doc_id", presented.alias("presented")])
+    found = merkle.proofs(manifest, manifest.leaves.select("tree", "rank", "row"))
+    root = F.lit(manifest.root())
+    return found.select("row.doc_id", F.col("digest").alias("leaf"), "subroot", root.alias("root"),
+                        merkle.siblings_digest(F.col("proof")).alias("proof_sha256"),
+                        merkle.folded(F.coalesce("row.presented", "digest"), F.col("proof")).alias("folded_root")
+                        ).withColumn("verified", F.col("folded_root") == F.col("root"))

@@ -1,0 +1,43 @@
+"""Exact positions in a sort order, without sorting in one task.
+
+Rows are dealt to partitions by ranges of the sort columns, so a large group
+spreads over many tasks, and sorted there.  The counts of each partition give
+the number of rows before it.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.window import Window
+
+from autovalue.llm.storage import stored
+
+BROADCAST_ROWS = 1_000_000
+
+
+def small_or_plain(df: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
+    """The table with a broadcast hint if it has at most ``most`` rows."""
+    return F.broadcast(df) if df.count() <= most else df
+
+
+def ranked(rows: DataFrame, order: Sequence[Column], group: str | None = None) -> DataFrame:
+    """Add ``rank``, a row's place in its group from 0, and ``size``, the group's number of rows.
+
+    ``group`` names a column without nulls; groups follow in ascending order.
+    Rows that tie in all of ``order`` get places in any order.
+    """
+    keys = [*([F.col(group).asc()] if group else []), *order]
+    placed = stored(rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+                    .withColumn("_place", F.monotonically_increasing_id()), "sorted")
+    # The upper bits of a place are its partition.
+    placed = placed.withColumn("_part", F.shiftright("_place", 33)).withColumn("_group", F.col(group) if group else F.lit(0))
+    parts = placed.groupBy("_part", "_group").agg(F.min("_place").alias("_first"), F.count("*").alias("_rows"))
+    whole = Window.partitionBy("_group")
+    before = F.sum("_rows").over(whole.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+    parts = stored(parts.select("_part", "_group", (F.coalesce(before, F.lit(0)) - F.col("_first")).alias("_shift"),
+                                F.sum("_rows").over(whole).alias("size")), "parts")
+    return placed.join(small_or_plain(parts), ["_part", "_group"]).select(
+        *rows.columns, (F.col("_place") + F.col("_shift")).alias("rank"), "size")
