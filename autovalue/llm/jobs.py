@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from autovalue.llm import language_kernel, line_dedup, line_quality, merkle, near_duplicates, packing, quality_model, source_mixing, token_files, toxicity, vector_search
+from autovalue.llm import byte_pairs, language_kernel, line_dedup, line_quality, merkle, near_duplicates, packing, quality_model, source_mixing, token_files, toxicity, vector_search
 from autovalue.llm.samples import fold
 from autovalue.llm.storage import new_folder
 
@@ -102,3 +102,11 @@ def dataset_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
                         merkle.siblings_digest(F.col("proof")).alias("proof_sha256"),
                         merkle.folded(F.coalesce("row.presented", "digest"), F.col("proof")).alias("folded_root")
                         ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def encoded_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode every document by byte pairs, decode it again and give checksums of both."""
+    found = byte_pairs.decode_ids(byte_pairs.encode_texts(table(spark, tables_dir, "documents")))
+    ids = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
