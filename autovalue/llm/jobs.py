@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from autovalue.llm import byte_pairs, language_kernel, line_dedup, line_quality, merkle, near_duplicates, packing, quality_model, source_mixing, token_files, toxicity, vector_search
+from autovalue.llm import byte_pairs, importance, language_kernel, line_dedup, line_quality, merkle, near_duplicates, packing, quality_model, source_mixing, token_files, toxicity, vector_search
 from autovalue.llm.samples import fold
 from autovalue.llm.storage import new_folder
 
@@ -110,3 +110,8 @@ def encoded_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     ids = F.array_join(F.col("ids").cast("array<string>"), " ")
     return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
                         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def benchmark_like(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score all documents by their likeness to the benchmark texts and draw a tenth of them."""
+    return importance.resample(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
