@@ -524,6 +524,16 @@ FROM required r"""
 
 
 # Query name -> SQL stating its result.
+LISTINGS_STREAM_SQL = f"""{LENIENT},
+{CLEAN_CTE},
+{PREPARED_CTE}
+SELECT DISTINCT ON (listing_id) listing_id, name, company, year, Price, kms_driven, fuel_type, posted_at, model
+FROM prepared"""
+
+REJECTED_LISTINGS_STREAM_SQL = f"""{LENIENT}
+SELECT DISTINCT ON (listing_id) listing_id, name, company, year, Price, kms_driven, fuel_type, posted_at, reject_reason
+FROM tagged WHERE reject_reason IS NOT NULL"""
+
 BY_QUERY = {
     "null_na_tokens": NULL_NA_TOKENS_SQL,
     "clean_year": CLEAN_YEAR_SQL,
@@ -583,6 +593,8 @@ BY_QUERY = {
     "score_requests_stream": SCORE_REQUESTS_STREAM_SQL,
     "model_roundtrip": MODEL_ROUNDTRIP_SQL,
     "train_price_model": TRAIN_PRICE_MODEL_SQL,
+    "listings_stream": LISTINGS_STREAM_SQL,
+    "rejected_listings_stream": REJECTED_LISTINGS_STREAM_SQL,
     "duplicate_listings": DUPLICATE_LISTINGS_SQL,
     "price_by_age": PRICE_BY_AGE_SQL,
 }

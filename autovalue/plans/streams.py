@@ -1,4 +1,4 @@
-"""Streaming jobs over the request table, with checkpoints in the shared workspace."""
+"""Streaming jobs over the ad and request tables, with checkpoints in the shared workspace."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from autovalue.plans.training import ensure_bundle
 from autovalue.sources.tables import stream_source_path
+from autovalue.streaming import listings as ads
 from autovalue.streaming import requests as streams
 from autovalue.workspace import Workspace
 
@@ -27,3 +28,21 @@ def request_errors_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     streams.start_error_counts(spark, stream_source_path(tables_dir, "price_requests"), model.vocabulary,
                                table, ckpt).awaitTermination()
     return streams.error_counts_table(spark, table)
+
+
+def _cleaned_ads(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
+    ws = Workspace(spark, tables_dir)
+    folder = ws.path("streams", "listings")
+    ads.start_cleaning(spark, stream_source_path(tables_dir, "car_listings"), folder,
+                       ws.path("streams", "listings_checkpoint")).awaitTermination()
+    return ads.read_ads(spark, folder, table)
+
+
+def listings_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean the ads as a stream until all input is processed; return the clean ones, each once."""
+    return _cleaned_ads(spark, tables_dir, "clean")
+
+
+def rejected_listings_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The other table of the same stream: ads that cleaning rejects, each once, with their reason."""
+    return _cleaned_ads(spark, tables_dir, "rejected")
