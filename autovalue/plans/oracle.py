@@ -1,9 +1,9 @@
-"""Access to the DuckDB statements of ``autovalue.plans.expected_sql``."""
+"""The DuckDB statements of all jobs, by the jobs' names."""
 
 from __future__ import annotations
 
-from autovalue.plans.expected_sql import BY_QUERY
+from autovalue.plans import expected_sql, market_sql
 
 
 def oracle_queries() -> dict[str, str]:
-    return dict(BY_QUERY)
+    return expected_sql.BY_QUERY | market_sql.BY_QUERY

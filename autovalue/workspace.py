@@ -14,6 +14,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -52,6 +53,22 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         sc.setCheckpointDir(shared_root(spark) + "/rdd-checkpoints")
 
 
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A path below ``spark.checkpoint.dir`` that no other run uses."""
+    return f"{shared_root(spark)}/intermediate/{name}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a table as Parquet to the shared folder and read it back.
+
+    Later steps then start from files that outlive lost executors, and read
+    only the columns they need.
+    """
+    path = new_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def code_fingerprint() -> str:
     """Short hash of the source files behind the price jobs.
 

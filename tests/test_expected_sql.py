@@ -7,12 +7,13 @@ import os
 import duckdb
 import pytest
 
-from autovalue.plans import catalog, evaluation, listings, scoring, streams, training
-from autovalue.plans.expected_sql import BY_QUERY
+from autovalue.plans import catalog, evaluation, listings, market, scoring, streams, training
+from autovalue.plans.oracle import oracle_queries
 from tests.conftest import assert_same_rows
 
+BY_QUERY = oracle_queries()
 JOBS = {}
-for module in (listings, training, evaluation, scoring, streams, catalog):
+for module in (listings, training, evaluation, scoring, streams, catalog, market):
     for name in BY_QUERY:
         if hasattr(module, name) and name not in JOBS:
             JOBS[name] = getattr(module, name)
