@@ -65,7 +65,7 @@ def unfitted(column: str, smoothing: float = params.SMOOTHING) -> TargetEncoding
     return TargetEncoding(column, smoothing, None, None)
 
 
-def smoothed(n: Column, mean: Column, global_mean: float, smoothing: float) -> Column:
+def smoothed(n: Column, mean: Column, global_mean: Column | float, smoothing: Column | float) -> Column:
     return (n * mean + F.lit(smoothing) * F.lit(global_mean)) / (n + F.lit(smoothing))
 
 

@@ -36,18 +36,28 @@ def price_ranges(scored: DataFrame, errors: DataFrame, least_basis: int = LEAST_
                          F.when(priced, F.coalesce("size", F.lit(rows))).cast("long").alias("basis_rows"))
 
 
-def suspect_prices(ads: DataFrame, groups: Sequence[str] = ("company", "model", "year"), least_ads: int = LEAST_ADS,
-                   factor: int = FACTOR) -> DataFrame:
-    """Ads priced at least ``factor`` times above or below the median of like cars.
+def against_like_cars(ads: DataFrame, everyone: DataFrame, groups: Sequence[str] = ("company", "model", "year"),
+                      least_ads: int = LEAST_ADS) -> DataFrame:
+    """Add ``ads`` and ``median_price`` of like cars among ``everyone`` to ads that have at least ``least_ads`` of them.
 
-    Reads ``ads`` twice, so pass a stored table.  Null groups are left out.
+    Null groups are left out.
     """
-    like = ads.dropna(subset=[*groups])
-    medians = percentiles(like, "Price", {"median_price": 0.5}, groups).filter(F.col("size") >= least_ads)
+    medians = percentiles(everyone.dropna(subset=[*groups]), "Price", {"median_price": 0.5}, groups)
+    medians = medians.withColumnRenamed("size", "ads").filter(F.col("ads") >= least_ads)
+    return ads.join(small_or_plain(medians), [*groups])
+
+
+def far_from_median(factor: int = FACTOR) -> Column:
+    """Whether a price is at least ``factor`` times above or below the median, and not equal to it."""
     price, median = F.col("Price"), F.col("median_price")
-    far = (price != median) & ((price >= factor * median) | (factor * price <= median))
-    return like.join(small_or_plain(medians), [*groups]).filter(far).select(
-        "listing_id", *groups, "Price", F.col("size").alias("ads"), "median_price")
+    return (price != median) & ((price >= factor * median) | (factor * price <= median))
+
+
+def suspect_prices(ads: DataFrame, groups: Sequence[str] = ("company", "model", "year"), least_ads: int = LEAST_ADS,
+                   factor: int = FACTOR) -> DataFrame:
+    """Ads priced far from like cars; reads ``ads`` twice, so pass a stored table."""
+    return against_like_cars(ads, ads, groups, least_ads).filter(far_from_median(factor)).select(
+        "listing_id", *groups, "Price", "ads", "median_price")
 
 
 def typical_cars(ads: DataFrame, groups: Sequence[str] = ("company", "model", "year", "fuel_type")) -> DataFrame:

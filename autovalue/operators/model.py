@@ -7,6 +7,7 @@ order and ``predict`` adds ``exp(linear) - 1``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -98,14 +99,18 @@ def fit_price_model(train: DataFrame, smoothing: float = params.SMOOTHING,
     else:
         shifts = [0.0] * 5
     groups = regression.level_sums(design, dense, shifts, "_fuel")
-    fit = regression.fit_within_levels(groups, len(dense), shifts, vocabulary)
+    pm.fit = fit_from_level_sums(groups, shifts, vocabulary)
+    return pm
+
+
+def fit_from_level_sums(groups: list, shifts: Sequence[float], vocabulary: Sequence[str]) -> regression.LinearFit:
+    """Least squares from the sums of the four dense features and the label for each fuel type."""
+    fit = regression.fit_within_levels(groups, len(shifts), shifts, vocabulary)
     if fit is not None:
-        pm.fit = fit
-        return pm
-    n, mean, cov = regression.moments_with_levels(groups, len(dense), shifts, vocabulary)
+        return fit
+    n, mean, cov = regression.moments_with_levels(groups, len(shifts), shifts, vocabulary)
     # Reorder [dense features, label, indicators] to [features..., label].
     k, v = 4, len(vocabulary)
     order = list(range(k)) + list(range(k + 1, k + 1 + v)) + [k]
     mean, cov = mean[order], cov[np.ix_(order, order)]
-    pm.fit = regression.fit_from_moments(n, mean, cov, list(range(k, k + v)))
-    return pm
+    return regression.fit_from_moments(n, mean, cov, list(range(k, k + v)))
