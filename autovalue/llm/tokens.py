@@ -1,24 +1,26 @@
-"""Token ids of whole texts by a byte-level BPE vocabulary file.
+"""Token ids of whole texts by a byte-level BPE vocabulary file of the ``tokenizers`` library.
 
-In byte-level BPE a token never spans a space that follows a character other
-than white space.  Texts are therefore cut at such spaces, distinct words
-are encoded once and kept in a bounded cache, and a text's ids are the joined
-ids of its words.  A text with other white space beside a space is encoded
-as a whole, so ids always equal those of the tokenizer on the full text.
+The file's tokens become ranks for ``tiktoken``, which merges the same pairs in
+the same order several times faster.  Texts that hold one of the file's special
+tokens go through ``tokenizers`` itself, so ids always equal those it gives.
 """
 
 from __future__ import annotations
 
+import json
 import os
+import sys
+from array import array
 from collections.abc import Iterator
+from types import ModuleType
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from autovalue.llm.byte_pairs import PATTERN
+
 VOCABULARY = "byte_bpe_50k.json"
 END_ID = 2
-CACHE_WORDS = 400_000
 
 
 def vocabulary_path(path: str | None = None) -> str:
@@ -26,50 +28,53 @@ def vocabulary_path(path: str | None = None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
-class WordEncoder:
+def byte_alphabet() -> dict[str, int]:
+    """The characters that stand for bytes in byte-level vocabularies: visible ones for themselves, then others in order."""
+    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in visible]
+    return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
+
+
+def token_ranks(vocabulary: dict) -> dict[bytes, int]:
+    """Bytes and ids of all tokens; ids must ascend in the order of the merges, as ranks do."""
+    ids, merges = vocabulary["model"]["vocab"], vocabulary["model"]["merges"]
+    merged = [ids["".join(m.split(" ") if isinstance(m, str) else m)] for m in merges]
+    if merged != sorted(merged):
+        raise ValueError("the vocabulary's ids do not follow the order of its merges")
+    special, code = {t["content"] for t in vocabulary["added_tokens"]}, byte_alphabet()
+    return {bytes(map(code.__getitem__, token)): i for token, i in ids.items() if token not in special}
+
+
+class TextEncoder:
     """Encode texts as little-endian unsigned 32-bit token ids."""
 
     def __init__(self, vocabulary: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        import tiktoken
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        size = self.tokenizer.get_vocab_size()
-        self.opens = np.array([(self.tokenizer.id_to_token(i) or "").startswith("Ġ") for i in range(size)])
-        self.cache: dict[str, bytes | None] = {}
-
-    def whole(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
-
-    def learn(self, words: set[str]) -> None:
-        """Put the ids of `` word`` into the cache for every word; None marks a word that a cut may not follow."""
-        if len(self.cache) > CACHE_WORDS:
-            self.cache.clear()
-            self.cache[""] = None
-        new = [w for w in words - self.cache.keys()]
-        whole = [w for w in new if w and not w[-1].isspace()]
-        self.cache.update(dict.fromkeys(new))
-        if whole:
-            ids = self.whole(" " + " ".join(whole))
-            start = np.flatnonzero(self.opens[ids])
-            raw, cut = ids.tobytes(), [*(4 * start).tolist(), 4 * len(ids)]
-            self.cache.update(zip(whole, map(raw.__getitem__, map(slice, cut, cut[1:])), strict=True))
+        parsed = json.loads(vocabulary)
+        self.special = [t["content"] for t in parsed["added_tokens"]]
+        self.ids = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=token_ranks(parsed), special_tokens={}).encode_ordinary
+
+    def whole(self, text: str) -> list[int]:
+        """The ids that ``tokenizers`` gives."""
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """Ids of each text; a null text has none."""
-        split = [(t or "").split(" ") for t in texts]
-        self.learn(set().union(*(words[1:] for words in split)))
-        for text, words in zip(texts, split):
-            if not text:
-                yield b""
-                continue
-            try:
-                rest = b"".join(map(self.cache.__getitem__, words[1:]))
-                if len(words) > 1 and (not words[0] or words[0][-1].isspace()):
-                    raise TypeError
-                yield (self.whole(words[0]).tobytes() if words[0] else b"") + rest
-            except TypeError:  # a cut follows white space
-                yield self.whole(text).tobytes()
+        for text in texts:
+            text = text or ""
+            yield array("I", self.whole(text) if any(s in text for s in self.special) else self.ids(text)).tobytes()
+
+
+def worker_encoder(vocabulary: str) -> TextEncoder:
+    """The encoder that this Python worker keeps between tasks, made anew for another vocabulary."""
+    kept = sys.modules.setdefault("text_encoder_of_worker", ModuleType("text_encoder_of_worker"))
+    if getattr(kept, "vocabulary", None) != vocabulary:
+        kept.vocabulary, kept.encoder = vocabulary, TextEncoder(vocabulary)
+    return kept.encoder
 
 
 def map_token_ids(df: DataFrame, text: str, vocabulary: str, make, schema: str) -> DataFrame:
@@ -86,7 +91,7 @@ def map_token_ids(df: DataFrame, text: str, vocabulary: str, make, schema: str)
         shared = df.sparkSession.sparkContext.broadcast(f.read())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, state = WordEncoder(shared.value), {}
+        encoder, state = worker_encoder(shared.value), {}
         for batch in chunks(batches, text):
             yield make(batch, list(encoder.encode(batch.column(text).to_pylist())), state)
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from autovalue.llm import (language_kernel, line_dedup, line_quality, near_duplicates, packing, quality_model,
                            source_mixing, token_files, toxicity, vector_search)
 from autovalue.llm.text_arrays import Texts, windows
-from autovalue.llm.tokens import WordEncoder, vocabulary_path
+from autovalue.llm.tokens import TextEncoder, vocabulary_path
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 rng = random.Random(5)
@@ -59,12 +59,13 @@ def test_words_and_windows():
     assert len(set(code[words.row[first] == len(texts) - 1])) == 2
 
 
-def test_word_encoding_equals_the_tokenizer():
+def test_encoding_equals_the_tokenizer():
     with open(vocabulary_path(), encoding="utf-8") as f:
-        encoder = WordEncoder(f.read())
-    texts = [*ODD, " lead", "trail ", "a <|endoftext|> b", "it's  'tis\n\n x", "\xa0 y \x85 z", "a \n b", "1 2 3"]
+        encoder = TextEncoder(f.read())
+    texts = [*ODD, " lead", "trail ", "a <|endoftext|> b", "it's  'tis\n\n x", "\xa0 y \x85 z", "a \n b", "1 2 3",
+             "a   b\n\n\n c", "\x1c x\x85 \u2028y", "今天 天气,很好", "🎉🎉 ok", "x" * 5000]
     for text, ids in zip(texts, encoder.encode(texts)):
-        assert ids == encoder.whole(text or "").tobytes(), text
+        assert np.frombuffer(ids, "<u4").tolist() == encoder.whole(text or ""), text
 
 
 def test_token_files_round_trip(spark, scratch_dir):
@@ -73,9 +74,9 @@ def test_token_files_round_trip(spark, scratch_dir):
     files = token_files.read_token_files(spark, scratch_dir + "/t")
     rows, at = {r["doc_id"]: r for r in files.collect()}, 0
     with open(vocabulary_path(), encoding="utf-8") as f:
-        encoder = WordEncoder(f.read())
+        encoder = TextEncoder(f.read())
     for i, t in enumerate(texts):
-        ids = [*encoder.whole(t or "").tolist(), 2]
+        ids = [*encoder.whole(t or ""), 2]
         assert rows[i]["ids"] == ids and rows[i]["start"] == at and rows[i]["n_tokens"] == len(ids)
         at += len(ids)
     sums = {r["doc_id"]: r["ids_crc32"] for r in token_files.token_checksums(files).collect()}
