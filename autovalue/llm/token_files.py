@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from autovalue.llm.ranking import small_or_plain
 from autovalue.llm.tokens import END_ID, map_token_ids
 
 SCHEMA = "doc_id long, shard int, shard_start long, n_tokens long, ids array<int>"
@@ -74,7 +75,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     shards = (files.groupBy("shard").agg(F.sum("n_tokens").alias("total"))
               .select(F.col("shard"), F.coalesce(F.sum("total").over(before), F.lit(0)).alias("first")))
-    return files.join(shards, "shard").select(
+    return files.join(small_or_plain(shards), "shard").select(
         "doc_id", (F.col("first") + F.col("shard_start")).alias("start"), "n_tokens", "ids")
 
 
