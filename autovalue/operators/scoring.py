@@ -62,8 +62,8 @@ def encoding_fallbacks(requests: DataFrame, model: PriceModel) -> DataFrame:
     """Valid requests, and how many of them encode company or model as the global mean."""
     valid = validate_requests(requests, model.vocabulary).filter(F.col("error").isNull())
     marked = valid.select("company", "model")
-    marked = _mark_seen(marked, model.company, "company", "_c_seen")
-    marked = _mark_seen(marked, model.model, "model", "_m_seen")
+    marked = mark_seen(marked, model.company, "company", "_c_seen")
+    marked = mark_seen(marked, model.model, "model", "_m_seen")
     counts = marked.agg(F.count(F.lit(1)).alias("valid_requests"),
                         F.count_if(F.col("_c_seen").isNull()).alias("_cf"),
                         F.count_if(F.col("_m_seen").isNull()).alias("_mf"))
@@ -73,7 +73,8 @@ def encoding_fallbacks(requests: DataFrame, model: PriceModel) -> DataFrame:
         "field", F.col("valid_requests").cast("bigint"), F.col("fallback").cast("bigint"))
 
 
-def _mark_seen(df: DataFrame, enc, column: str, out: str) -> DataFrame:
+def mark_seen(df: DataFrame, enc, column: str, out: str) -> DataFrame:
+    """Add ``out``: true where the encoder has exactly this category, else null."""
     key = f"_{out}_key"
     lk = enc.lookup.select(F.col("category").alias(key), F.lit(True).alias(out))
     if enc.size <= params.BROADCAST_MAX_ROWS:

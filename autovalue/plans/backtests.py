@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from autovalue import params
+from autovalue.functions.dates import first_day, utc_quarter
 from autovalue.operators import evaluation, market
 from autovalue.operators.refits import Plan, refit
 from autovalue.plans.listings import prepared_rows
@@ -22,12 +23,6 @@ SMOOTHINGS = (0.0, 1.0, 10.0, 100.0, 1000.0)
 DEALS = 10
 
 
-def utc_quarter(time: Column) -> Column:
-    """Number of the calendar quarter in UTC, four for each year, whatever the session's time zone."""
-    day = F.date_from_unix_date(F.floor(F.unix_seconds(time) / 86400).cast("int"))
-    return F.year(day) * 4 + F.quarter(day) - 1
-
-
 def backtest(ads: DataFrame, smoothing: float = params.SMOOTHING, least_rows: int = LEAST_TRAINING_ROWS) -> DataFrame:
     """Price each quarter's ads by a model of all ads posted before it.
 
@@ -45,7 +40,7 @@ def backtest(ads: DataFrame, smoothing: float = params.SMOOTHING, least_rows: in
     scored = models.predict(rows)
     metrics = evaluation.metrics_by(scored.withColumn("key", F.struct("fit", "training_rows")), "key", "Price")
     fit = F.col("key.fit")
-    return metrics.select(F.make_date(F.floor(fit / 4), fit % 4 * 3 + 1, F.lit(1)).alias("quarter_start"),
+    return metrics.select(first_day(fit, 4).alias("quarter_start"),
                           F.col("key.training_rows").alias("train_rows"), F.col("n").alias("test_rows"), "mae", "rmse", "r2")
 
 

@@ -8,12 +8,14 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from autovalue.operators import comparables, market, scoring
+from autovalue.functions.dates import first_day, utc_month
+from autovalue.operators import comparables, explain, market, scoring
 from autovalue.operators.ml import PriceEstimator
+from autovalue.operators.price_index import price_index as index_of
 from autovalue.plans.listings import prepared_rows
 from autovalue.plans.training import ensure_bundle, model_rows, predictions, split_of_tables
 from autovalue.sources.tables import read_listings, read_requests
-from autovalue.workspace import Workspace, stored
+from autovalue.workspace import Workspace, ensure_checkpoint_dir, stored
 
 
 def distinct_ads(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,3 +67,18 @@ def request_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     valid = scoring.validate_requests(read_requests(spark, tables_dir), model.vocabulary).filter("error is null")
     return market.share_drift(valid, model_rows(spark, tables_dir, model).train, ["company", "fuel_type"],
                               ("requests", "train_rows", "request_share", "train_share"))
+
+
+def price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How asking prices of like cars moved month by month, whatever the mix of cars on offer."""
+    ensure_checkpoint_dir(spark)
+    ads = distinct_ads(spark, tables_dir).dropna(subset=["company", "model", "posted_at"])
+    found = index_of(ads.withColumn("period", utc_month(F.col("posted_at"))), "period", ["company", "model", "year", "fuel_type"])
+    return found.select(first_day(F.col("period"), 12).alias("month"), "ads", "price_index")
+
+
+def estimate_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far year, distance, company, model and fuel type move each valid request from the average car's price."""
+    model = ensure_bundle(spark, tables_dir)
+    average = explain.average_car(model, model_rows(spark, tables_dir, model).train)
+    return explain.breakdown(scoring.score_requests(read_requests(spark, tables_dir), model), model, average)

@@ -51,7 +51,29 @@ SELECT company, fuel_type, CAST(sum(r) AS BIGINT) AS requests, CAST(sum(t) AS BI
        sum(r) / (SELECT sum(r) FROM sides) - sum(t) / (SELECT sum(t) FROM sides) AS drift
 FROM sides GROUP BY company, fuel_type"""
 
+ESTIMATE_BREAKDOWN_SQL = f"""{FIT},
+means AS (SELECT avg(x1) AS m1, avg(x2) AS m2, avg(x3) AS m3, avg(x4) AS m4 FROM fit_rows),
+fuel AS (SELECT avg(fc.c) AS mf FROM fit_rows r JOIN fuel_coef fc ON r.fuel_type = fc.fuel_type),
+requests AS ({SCORE_REQUESTS_SQL})
+SELECT r.request_id, r.price, exp(i.b0 + s.s1 * m1 + s.s2 * m2 + s.s3 * m3 + s.s4 * m4 + mf) - 1 AS average_price,
+       exp(s.s1 * (r.year - m1)) AS year_factor, exp(s.s2 * (r.kms_driven - m2)) AS kms_factor,
+       exp(s.s3 * (coalesce(ce.encoded, gm.g) - m3)) AS company_factor,
+       exp(s.s4 * (coalesce(me.encoded, gm.g) - m4)) AS model_factor, exp(fc.c - mf) AS fuel_factor
+FROM requests r CROSS JOIN means CROSS JOIN fuel CROSS JOIN gm CROSS JOIN slopes s CROSS JOIN intercept i
+LEFT JOIN ce ON r.company = ce.category LEFT JOIN me ON r.model = me.category
+LEFT JOIN fuel_coef fc ON r.fuel_type = fc.fuel_type
+WHERE r.price IS NOT NULL"""
+
+DAILY_ESTIMATES_STREAM_SQL = f"""{FIT},
+requests AS (SELECT DISTINCT ON (request_id) * FROM ({SCORE_REQUESTS_SQL}))
+SELECT CAST(requested_at AS DATE) AS day, count(*) AS requests, count(error) AS refused,
+       count(*) FILTER (error IS NULL AND (ce.category IS NULL OR me.category IS NULL)) AS fallback, avg(price) AS mean_price
+FROM requests r LEFT JOIN ce ON r.company = ce.category LEFT JOIN me ON r.model = me.category
+GROUP BY 1"""
+
 BY_QUERY = {
+    "estimate_breakdown": ESTIMATE_BREAKDOWN_SQL,
+    "daily_estimates_stream": DAILY_ESTIMATES_STREAM_SQL,
     "comparable_ads": COMPARABLE_ADS_SQL,
     "request_price_ranges": REQUEST_PRICE_RANGES_SQL,
     "suspect_prices": SUSPECT_PRICES_SQL,

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from autovalue.plans.training import ensure_bundle
 from autovalue.sources.tables import stream_source_path
+from autovalue.streaming import daily
 from autovalue.streaming import listings as ads
 from autovalue.streaming import requests as streams
 from autovalue.workspace import Workspace
@@ -46,3 +47,13 @@ def listings_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rejected_listings_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The other table of the same stream: ads that cleaning rejects, each once, with their reason."""
     return _cleaned_ads(spark, tables_dir, "rejected")
+
+
+def daily_estimates_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily volume, refusals, fallbacks and mean estimate of the served model, after all requests are processed."""
+    ws = Workspace(spark, tables_dir)
+    model = ensure_bundle(spark, tables_dir)
+    folder = ws.path("streams", "daily_estimates")
+    daily.start_daily_figures(spark, stream_source_path(tables_dir, "price_requests"), model, folder,
+                              ws.path("streams", "daily_estimates_checkpoint")).awaitTermination()
+    return daily.read_days(spark, folder)

@@ -4,35 +4,20 @@ Each ad is kept once, however often and however far apart it is scraped: the
 ids seen so far are streaming state.  There is no watermark, so nothing is
 dropped for lateness and the state grows with the number of ads; it lives in
 RocksDB on the executors' disks, with its changes in the checkpoint folder.
-
-A batch writes its clean and its rejected ads to folders of their own and then
-adds one row to the table ``batches``, which names them.  Readers take only
-what that table names, so a batch that was stopped between its writes does not
-count, one that is repeated after a restart counts once, and no file is ever
-replaced.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 from functools import partial
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from autovalue.operators import cleaning, features
 from autovalue.sources.tables import LISTINGS_SCHEMA
-
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-BATCHES_SCHEMA = "batch bigint, attempt string"
-PLACE = (T.StructField("batch", T.LongType()), T.StructField("attempt", T.StringType()))
+from autovalue.streaming.batches import read_batches, state_on_disk, write_batch
 
 
 def clean_rows(raw: DataFrame) -> DataFrame:
@@ -44,16 +29,12 @@ TABLES: dict[str, Callable[[DataFrame], DataFrame]] = {"clean": clean_rows, "rej
 
 
 def publish_batch(batch: DataFrame, number: int, folder: str) -> None:
-    """Write one batch of new ads to all tables, then make it visible."""
-    attempt = "run-" + uuid.uuid4().hex
+    """Write one batch of new ads to both tables."""
     batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        for name, rows in TABLES.items():
-            rows(batch).write.parquet(f"{folder}/{name}/batch={number}/attempt={attempt}")
+        write_batch(batch, TABLES, number, folder)
     finally:
         batch.unpersist()
-    spark = batch.sparkSession
-    spark.createDataFrame([(number, attempt)], BATCHES_SCHEMA).coalesce(1).write.mode("append").parquet(folder + "/batches")
 
 
 def start_cleaning(spark: SparkSession, source: str, folder: str, checkpoint: str, *,
@@ -65,28 +46,10 @@ def start_cleaning(spark: SparkSession, source: str, folder: str, checkpoint: st
     writer = (reader.parquet(source).dropDuplicates(["listing_id"]).writeStream
               .foreachBatch(partial(publish_batch, folder=folder)).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    # A query takes the session's settings as it starts.
-    before = spark.conf.get(STATE_STORE, None)
-    spark.conf.set(STATE_STORE, ROCKS_DB)
-    try:
+    with state_on_disk(spark):
         return writer.start()
-    finally:
-        if before is None:
-            spark.conf.unset(STATE_STORE)
-        else:
-            spark.conf.set(STATE_STORE, before)
 
 
 def read_ads(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The ads of all complete batches in the table ``clean`` or ``rejected``, each once."""
-    schema = TABLES[name](spark.createDataFrame([], LISTINGS_SCHEMA)).schema
-    try:
-        batches = spark.read.schema(BATCHES_SCHEMA).parquet(folder + "/batches")
-        ads = spark.read.schema(T.StructType([*schema.fields, *PLACE])).parquet(f"{folder}/{name}")
-    except AnalysisException as e:
-        if e.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
-    # One row for each batch; the join prunes the folders of incomplete ones.
-    complete = batches.groupBy("batch").agg(F.min("attempt").alias("attempt"))
-    return ads.join(F.broadcast(complete), ["batch", "attempt"]).select(*schema.names)
+    return read_batches(spark, folder, name, TABLES[name](spark.createDataFrame([], LISTINGS_SCHEMA)).schema)
