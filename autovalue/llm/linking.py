@@ -9,8 +9,10 @@ so two members whose distances to the bucket's first pivot differ by more than
 the limit need no comparison, and members of one group never do.  No link
 between two groups is lost.
 
-``connected_groups`` contracts a graph step by step: every node moves to its
-lowest neighbour and edges between moved nodes remain, until none is left.
+``connected_groups`` contracts a graph step by step: every node moves to the
+neighbour that is lowest in a random order, and edges between moved nodes
+remain, until none is left.  The number of steps grows with the logarithm of
+the longest chain.
 
 Both read ids and buckets only, keep each step as a table in the shared
 folder, and leave hot buckets to joins whose partitions Spark can split.
@@ -24,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from autovalue.llm.ranking import small_or_plain
 from autovalue.llm.storage import stored
 
 LATER_PIVOTS = 256
@@ -78,19 +81,24 @@ def link_buckets(members: DataFrame, distance: Callable[[DataFrame], DataFrame],
 def connected_groups(links: DataFrame, a: str = "id", b: str = "pivot") -> DataFrame:
     """``id`` and ``group``, the lowest id of its connected group, for every id with a link."""
     edges = links.select(F.col(a).alias("a"), F.col(b).alias("b"))
-    moves = []
+    groups, turn = None, 0
     while True:
+        # A new order each time: about a third of a chain's nodes are lowest among their neighbours, whatever their ids.
+        rank = lambda c: F.struct(F.xxhash64(F.lit(turn), c).alias("rank"), F.col(c).alias("id"))
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        move = stored(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("to")), "moves")
-        moves.append(move)
+        move = stored(both.groupBy("a").agg(F.min(rank("b")).alias("to")).select(
+            "a", F.least("to", rank("a"))["id"].alias("to")), "moves")
+        if groups is None:
+            groups = move.select(F.col("a").alias("id"), F.col("to").alias("group"))
+        else:
+            groups = stored(groups.join(move.withColumnRenamed("a", "group"), "group", "left").select(
+                "id", F.coalesce("to", "group").alias("group")), "groups")
         edges = stored(
             edges.join(move.withColumnRenamed("to", "x"), "a")
             .join(move.select(F.col("a").alias("b"), F.col("to").alias("y")), "b")
             .filter("x != y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct(), "edges")
+        turn += 1
         if edges.isEmpty():
             break
-    groups = moves.pop().select(F.col("a").alias("id"), F.col("to").alias("group"))
-    for move in reversed(moves):
-        groups = move.join(groups.withColumnRenamed("id", "to"), "to", "left").select(
-            F.col("a").alias("id"), F.coalesce("group", "to").alias("group"))
-    return groups
+    lowest = small_or_plain(stored(groups.groupBy("group").agg(F.min("id").alias("lowest")), "lowest"))
+    return groups.join(lowest, "group").select("id", F.col("lowest").alias("group"))

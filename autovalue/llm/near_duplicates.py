@@ -13,8 +13,8 @@ candidates, and the overlap of their full bags decides.  At a similarity of
 
 Texts with equal bags are joined first, so copies cost one comparison.  A
 text of one to four words is one run.  Null and blank texts have no words and
-are never duplicates.  Ids should be unique; rows with equal ids count as one
-document per text.  An empty table gives no rows.
+are never duplicates.  Rows with equal ids get one group, the lowest of their
+texts' groups.  An empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -147,7 +147,8 @@ def near_duplicate_groups(df: DataFrame, doc_id: str = "doc_id", text: str = "te
     links = link_buckets(members, lambda pairs: bag_distances(pairs, found), 1 - similarity + 1e-9)
     groups = connected_groups(links).withColumnRenamed("id", "first")
     known = classes.select("digest", F.col("id").alias("first")).join(groups, "first", "left")
-    held = found.select("id", "digest").join(known, "digest").select("id", F.coalesce("group", "first").alias("group"))
+    held = found.select("id", "digest").join(known, "digest").groupBy("id").agg(
+        F.min(F.coalesce("group", "first")).alias("group"))
     return texts.select("id").join(held, "id", "left").select(
         F.col("id").alias("doc_id"), F.coalesce("group", "id").alias("group"))
 
