@@ -11,6 +11,11 @@ Signatures are cut into bands; texts that agree in a whole band are
 candidates, and the overlap of their full bags decides.  At a similarity of
 0.8 a pair shares a band with a probability above 0.9999.
 
+Large groups of near copies are described by their differences from a common
+centre.  Most texts link to the centre itself; two others are only compared if
+their differences overlap enough, which rules out nearly all pairs and loses
+none that is similar.
+
 Texts with equal bags are joined first, so copies cost one comparison.  A
 text of one to four words is one run.  Null and blank texts have no words and
 are never duplicates.  Rows with equal ids get one group, the lowest of their
@@ -24,10 +29,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from autovalue.llm.linking import connected_groups, link_buckets
+from autovalue.llm.ranking import small_or_plain
 from autovalue.llm.storage import stored
 from autovalue.llm.text_arrays import HASH_BASE, Texts, chunks, mix, windows
 
@@ -115,26 +121,100 @@ def signed(df: DataFrame, bands: int = BANDS, registers: int = BAND_REGISTERS) -
     return df.mapInArrow(build, "id long, digest binary, bands array<long>, bag binary")
 
 
-def bag_distances(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Weighted Jaccard distance of the full bags of every pair."""
+def joined_bags(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """``id``, ``pivot`` and both bags of every pair."""
     pairs, held = stored(pairs, "pairs"), texts.select("id", "bag")
     small = pairs.count() <= BROADCAST_PAIRS
     hint = F.broadcast if small else (lambda df: df)
     left = held.join(hint(pairs), "id").select("id", "pivot", "bag")
     right = held.join(hint(pairs.select(F.col("pivot").alias("id")).distinct()), "id").select(
         F.col("id").alias("pivot"), F.col("bag").alias("other"))
+    return left.join(right, "pivot")
+
+
+def shared(bag: pa.Scalar, other: pa.Scalar) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Two sorted bags, and which codes of the first are in the second."""
+    a, b = (np.frombuffer(x.as_buffer(), np.uint32) for x in (bag, other))
+    return a, b, b[np.minimum(np.searchsorted(b, a), len(b) - 1)] == a
+
+
+def bag_distances(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Weighted Jaccard distance of the full bags of every pair."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
             for x, y in zip(batch.column("bag"), batch.column("other")):
-                a, b = np.frombuffer(x.as_buffer(), np.uint32), np.frombuffer(y.as_buffer(), np.uint32)
-                both = np.count_nonzero(b[np.minimum(np.searchsorted(b, a), len(b) - 1)] == a)
-                out.append(1 - both / (len(a) + len(b) - both))
+                a, b, both = shared(x, y)
+                out.append(1 - both.sum() / (len(a) + len(b) - both.sum()))
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("pivot"), pa.array(out, pa.float64())],
                                              ["id", "pivot", "distance"])
 
-    return left.join(right, "pivot").mapInArrow(build, "id long, pivot long, distance double")
+    return joined_bags(pairs, texts).mapInArrow(build, "id long, pivot long, distance double")
+
+
+def against_centres(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Describe each text of a shared bucket by its difference from a typical text near it.
+
+    The centre of a bucket is its text with the most neighbours over all
+    buckets; a text takes the most connected of its buckets' centres.  ``node``
+    holds the text's rank by neighbours, its id, its centre, its number of runs,
+    how many of them the centre has, and the codes of the others.  A text with
+    less than half in common has no centre.
+    """
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
+    crowded = stored(members.join(small_or_plain(stored(sizes, "sizes")), "bucket"), "crowded")
+    known = stored(crowded.groupBy("id").agg(F.sum("n").alias("near")), "neighbours")
+    joined = crowded.join(known, "id").select("bucket", F.struct("near", "id").alias("text"))
+    best = joined.groupBy("bucket").agg(F.max("text").alias("best"))
+    pairs = joined.join(best, "bucket").groupBy("text").agg(F.max("best").alias("best")).select(
+        F.col("text.id").alias("id"), F.col("best.id").alias("pivot"))
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            size, common, own = [], [], []
+            for x, y in zip(batch.column("bag"), batch.column("other")):
+                a, _, both = shared(x, y)
+                size.append(len(a))
+                common.append(int(both.sum()))
+                own.append(a[~both].view(np.int32) if 2 * common[-1] >= len(a) else None)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id"), batch.column("pivot"), pa.array(size, pa.int64()), pa.array(common, pa.int64()),
+                 pa.array(own, pa.list_(pa.int32()))], ["id", "pivot", "size", "common", "own"])
+
+    found = joined_bags(pairs, texts).mapInArrow(build, "id long, pivot long, size long, common long, own array<int>")
+    nodes = found.join(known, "id").select("id", F.struct(
+        (-F.col("near")).alias("rank"), "id", F.when(F.col("own").isNotNull(), F.col("pivot")).alias("centre"),
+        "size", "common", "own").alias("node"))
+    return crowded.select("bucket", "id").distinct().join(stored(nodes.distinct(), "nodes"), "id").select("bucket", F.col("node").alias("id"))
+
+
+def can_be_similar(similarity: float):
+    """Whether two nodes can share enough runs: those of a common centre that both have, and others in both."""
+
+    def condition(a: str, b: str) -> Column:
+        x, y = F.col(a), F.col(b)
+        needed = (x["size"] + y["size"]) * (similarity / (1 + similarity)) - 1e-6
+        central = F.least(x["common"], y["common"])
+        others = F.least(x["size"] - x["common"], y["size"] - y["common"])
+        return F.when(x["centre"] == y["centre"], (central >= needed) | (
+            (central + others >= needed) & (central + F.size(F.array_intersect(x["own"], y["own"])) >= needed))).otherwise(True)
+
+    return condition
+
+
+def near_links(members: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Links between similar texts that share a bucket, as many as it takes to connect their groups."""
+
+    def distance(pairs: DataFrame) -> DataFrame:
+        pairs = stored(pairs, "node-pairs")
+        # Repeated ids give a pair more than one distance.
+        found = bag_distances(pairs.select("id.id", F.col("pivot.id").alias("pivot")).distinct(), texts).groupBy(
+            F.col("id").alias("a"), F.col("pivot").alias("b")).agg(F.min("distance").alias("distance"))
+        return pairs.join(found, (F.col("id.id") == F.col("a")) & (F.col("pivot.id") == F.col("b"))).select("id", "pivot", "distance")
+
+    links = link_buckets(against_centres(members, texts), distance, 1 - similarity + 1e-9, can_be_similar(similarity))
+    return links.select("id.id", F.col("pivot.id").alias("pivot"))
 
 
 def near_duplicate_groups(df: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -144,8 +224,7 @@ def near_duplicate_groups(df: DataFrame, doc_id: str = "doc_id", text: str = "te
     found = stored(signed(texts), "signatures")
     classes = stored(found.groupBy("digest").agg(F.min_by("bands", "id").alias("bands"), F.min("id").alias("id")), "classes")
     members = classes.select("id", F.explode("bands").alias("bucket"))
-    links = link_buckets(members, lambda pairs: bag_distances(pairs, found), 1 - similarity + 1e-9)
-    groups = connected_groups(links).withColumnRenamed("id", "first")
+    groups = connected_groups(near_links(members, found, similarity)).withColumnRenamed("id", "first")
     known = classes.select("digest", F.col("id").alias("first")).join(groups, "first", "left")
     held = found.select("id", "digest").join(known, "digest").groupBy("id").agg(
         F.min(F.coalesce("group", "first")).alias("group"))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from autovalue.llm.ranking import small_or_plain
+
 STEPS = 1 << 30
 
 
@@ -23,4 +25,4 @@ def bounded_sample(rows: DataFrame, key: str, most: int, label: str | None = Non
         n = rows.count()
         return rows if n <= most else rows.filter(drawn < int(STEPS * most / n))
     share = rows.groupBy(F.col(label).alias("_label")).agg((F.lit(float(STEPS * most)) / F.count("*")).alias("_most"))
-    return rows.join(share, F.col(label) == F.col("_label")).filter(drawn < F.col("_most")).drop("_label", "_most")
+    return rows.join(small_or_plain(share), F.col(label) == F.col("_label")).filter(drawn < F.col("_most")).drop("_label", "_most")
