@@ -10,8 +10,8 @@ the limit need no comparison, and members of one group never do.  No link
 between two groups is lost.
 
 ``connected_groups`` contracts a graph step by step: every node moves to the
-neighbour that is lowest in a random order, and edges between moved nodes
-remain, until none is left.  The number of steps grows with the logarithm of
+neighbour that is lowest by id or in a random order, and edges between moved
+nodes remain, until none is left.  The number of steps grows with the logarithm of
 the longest chain.
 
 Both read ids and buckets only, keep each step as a table in the shared
@@ -34,7 +34,7 @@ BROADCAST_BUCKETS = 2_000_000
 
 
 def link_buckets(members: DataFrame, distance: Callable[[DataFrame], DataFrame], limit: float,
-                 likely: Callable[[str, str], Column] | None = None) -> DataFrame:
+                 likely: Callable[[str, str], Column] | None = None, pivots: int = LATER_PIVOTS) -> DataFrame:
     """Pairs ``id``, ``pivot`` within ``limit``; their groups are those of all such pairs that share a bucket.
 
     ``members`` has ``bucket`` and ``id``.  ``distance`` adds ``distance`` to
@@ -42,7 +42,8 @@ def link_buckets(members: DataFrame, distance: Callable[[DataFrame], DataFrame],
     distance of over twice the limit may be given as any lower bound above that.
     ``likely`` makes a condition on two id columns that a pair must also meet; it
     replaces the rule on distances to the first pivot, so ``distance`` need not be
-    a metric then, only above zero, and exact only up to the limit.
+    a metric then, only above zero, and exact only up to the limit.  ``pivots``
+    bounds how many members of a bucket meet the others at a time.
     """
     crowded = stored(members.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1").select("bucket"), "crowded")
     hint = F.broadcast if crowded.count() <= BROADCAST_BUCKETS else (lambda df: df)
@@ -62,19 +63,19 @@ def link_buckets(members: DataFrame, distance: Callable[[DataFrame], DataFrame],
         if grouped.isEmpty():
             return links
         order = Window.partitionBy("bucket").orderBy("id")
-        pivots = stored(grouped.filter(F.col("group") != F.col("largest")).withColumn("n", F.row_number().over(order))
-                        .filter(F.col("n") <= LATER_PIVOTS).select(
+        chosen = stored(grouped.filter(F.col("group") != F.col("largest")).withColumn("n", F.row_number().over(order))
+                        .filter(F.col("n") <= pivots).select(
             "bucket", F.col("id").alias("pivot"), F.col("group").alias("pivot_group"), F.col("far").alias("pivot_far")),
             "pivots")
         # Pairs with the first pivot, which alone is at distance zero, have been compared.
         near = (likely("id", "pivot") & (F.least("far", "pivot_far") > 0) if likely
                 else F.abs(F.col("far") - F.col("pivot_far")) <= limit)
         possible = (F.col("group") != F.col("pivot_group")) & near
-        pairs = grouped.join(pivots, "bucket").filter(possible).select(
+        pairs = grouped.join(chosen, "bucket").filter(possible).select(
             F.greatest("id", "pivot").alias("id"), F.least("id", "pivot").alias("pivot")).distinct()
         found = stored(distance(pairs).filter(F.col("distance") <= limit).select("id", "pivot"), "links")
         links = links.unionByName(found)
-        members = grouped.join(pivots.select("bucket", F.col("pivot").alias("id")), ["bucket", "id"], "left_anti").select(
+        members = grouped.join(chosen.select("bucket", F.col("pivot").alias("id")), ["bucket", "id"], "left_anti").select(
             "bucket", "id", "far")
 
 
@@ -83,8 +84,10 @@ def connected_groups(links: DataFrame, a: str = "id", b: str = "pivot") -> DataF
     edges = links.select(F.col(a).alias("a"), F.col(b).alias("b"))
     groups, turn = None, 0
     while True:
-        # A new order each time: about a third of a chain's nodes are lowest among their neighbours, whatever their ids.
-        rank = lambda c: F.struct(F.xxhash64(F.lit(turn), c).alias("rank"), F.col(c).alias("id"))
+        # By id, the neighbours of one node join within two steps.  In a random order, about a third of a chain's
+        # nodes are lowest among their neighbours, whatever their ids.
+        drawn = turn > 1 and turn % 2 == 0
+        rank = lambda c: F.struct((F.xxhash64(F.lit(turn), c) if drawn else F.lit(0)).alias("rank"), F.col(c).alias("id"))
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         move = stored(both.groupBy("a").agg(F.min(rank("b")).alias("to")).select(
             "a", F.least("to", rank("a"))["id"].alias("to")), "moves")

@@ -42,6 +42,8 @@ SIMILARITY = 0.8
 BANDS = 24
 BAND_REGISTERS = 5
 BROADCAST_PAIRS = 2_000_000
+# Few pairs of near copies pass the comparison of their differences, so many texts can meet the others at a time.
+PIVOTS = 10_000
 
 
 def bags(column: pa.Array, width: int = RUN_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -213,7 +215,7 @@ def near_links(members: DataFrame, texts: DataFrame, similarity: float) -> DataF
             F.col("id").alias("a"), F.col("pivot").alias("b")).agg(F.min("distance").alias("distance"))
         return pairs.join(found, (F.col("id.id") == F.col("a")) & (F.col("pivot.id") == F.col("b"))).select("id", "pivot", "distance")
 
-    links = link_buckets(against_centres(members, texts), distance, 1 - similarity + 1e-9, can_be_similar(similarity))
+    links = link_buckets(against_centres(members, texts), distance, 1 - similarity + 1e-9, can_be_similar(similarity), PIVOTS)
     return links.select("id.id", F.col("pivot.id").alias("pivot"))
 
 
