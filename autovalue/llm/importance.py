@@ -28,9 +28,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from autovalue.llm.ranking import ranked
 from autovalue.llm.storage import stored
 from autovalue.llm.text_arrays import chunks
+from autovalue.operators.ranking import ranked
 
 BUCKETS = 10_000
 RUN_WORDS = 1

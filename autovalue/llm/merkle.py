@@ -30,8 +30,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from autovalue.llm.ranking import ranked
 from autovalue.llm.storage import stored
+from autovalue.operators.ranking import ranked
 
 CHILDREN = 3
 PAGE_LEVELS = 6
@@ -156,7 +156,7 @@ def build_manifest(rows: DataFrame, digest: Column, group: str, order: str, keep
     """
     hashed = stored(rows.select(F.struct(*(keep or [order])).alias("row"), group_key(group).alias("tree"),
                                 F.col(order).alias("id"), digest.alias("digest")), "hashed")
-    leaves = stored(ranked(hashed, [F.col("id").asc(), F.col("digest").asc()], "tree").drop("id"), "leaves")
+    leaves = stored(ranked(hashed, [F.col("id").asc(), F.col("digest").asc()], ["tree"]).drop("id"), "leaves")
     groups = grow(leaves)
     roots = stored(ranked(groups.roots.withColumnRenamed("size", "leaves"), [F.col("tree").asc()]), "subroots")
     return Manifest(leaves, groups, grow(roots.select(F.lit("").alias("tree"), "rank", "size", "digest")), roots)

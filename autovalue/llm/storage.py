@@ -1,25 +1,5 @@
 """Intermediate tables in the cluster's shared folder."""
 
-from __future__ import annotations
+from autovalue.workspace import new_folder, stored
 
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession
-
-from autovalue.workspace import shared_root
-
-
-def new_folder(spark: SparkSession, name: str) -> str:
-    """A path below ``spark.checkpoint.dir`` that no other run uses."""
-    return f"{shared_root(spark)}/corpus/{name}-{uuid.uuid4().hex}"
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write a table as Parquet to the shared folder and read it back.
-
-    Later steps then start from files that outlive lost executors, and read
-    only the columns they need.
-    """
-    path = new_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["new_folder", "stored"]

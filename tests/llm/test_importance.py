@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from autovalue.llm import importance
-from autovalue.llm.ranking import ranked
+from autovalue.operators.ranking import ranked
 
 SCHEMA = "doc_id long, text string, score string, rank long"
 
@@ -70,7 +70,7 @@ def test_repeats_and_empty_tables(spark):
 
 def test_ranks_within_groups(spark):
     rows = spark.range(3000).select("id", F.when(F.col("id") % 3 == 0, "hot").otherwise((F.col("id") % 7).cast("string")).alias("g"))
-    found = ranked(rows, [F.col("id").desc()], "g").collect()
+    found = ranked(rows, [F.col("id").desc()], ["g"]).collect()
     for g in {r["g"] for r in found}:
         own = sorted((r for r in found if r["g"] == g), key=lambda r: r["rank"])
         assert [r["rank"] for r in own] == list(range(own[0]["size"])) and [-r["id"] for r in own] == sorted(-r["id"] for r in own)
