@@ -1,46 +1,53 @@
 """Remove lines that repeat, exactly or nearly, across all documents.
 
 Lines are lower-cased and reduced to letters and digits.  Equal lines are
-joined by a hash.  To find edited copies, each of ``ORDERS`` hash functions puts
-a line's words in an order of its own, long words tending to the front, and the
-first ``FIRST_WORDS`` make a join key; short lines also have keys of
-``FEWER_WORDS``.  Lines that differ in a tenth of their letters share most
-words, so nearly always one of the keys.  Every pair that shares a key and
-whose lengths allow a normalised edit similarity of ``SIMILARITY`` is compared,
-and linked if it has it.  Edits are counted in characters, or in words for
-pairs of over ``LONG_LINE`` characters a line, where counting characters takes
-time that grows with the square of the length.  Of each connected
-group the first line, by document id and place, stays and all others go.
-
-Everything runs on built-in functions.  Lines of fewer than ``LEAST_WORDS``
-words go only if they repeat exactly, and lines without letters or digits
-always stay.  Null texts stay null, empty ones empty, and a text may lose all
-its lines.  Document ids must be unique.  An empty table gives no rows, and
-other columns are kept whatever their names.
+found by a hash.  To find edited copies, every line gets a SimHash of its words,
+cut into ``BLOCKS`` blocks: by the pigeonhole principle, two SimHashes that
+differ in fewer bits share a block.  So short a block alone would join most
+lines by chance, so each one's join key also holds two of the line's words,
+the first in an order of the block's own that tends to put long words in front.
+Every pair that shares a key, and whose lengths allow a normalised edit
+similarity of ``SIMILARITY``, is compared letter by letter, and linked if it has
+it.  Of each connected group the first line, by document id and place, stays and
+all others go.
+
+Characters from U+0800 on count as words of their own, since many of their
+scripts don't put spaces between words.  Edited lines that share fewer than two
+words are not found.  Lines without letters or digits always stay.  Null texts
+stay null, empty ones empty, and a text may lose all its lines.  Rows with equal
+ids count as one document: a line cut from one is cut from all.  An empty
+table gives no rows, and other columns are kept whatever their names.
+
+Time to compare two similar lines grows with the square of their length.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructType
 
 from autovalue.llm.linking import connected_groups, link_buckets
 from autovalue.llm.storage import stored
+from autovalue.llm.text_arrays import HASH_BASE, Texts, chunks, mix
+from autovalue.operators.ranking import small_or_plain
 
-LEAST_WORDS = 3
 SIMILARITY = 0.9
-LONG_LINE = 1_000
-ORDERS = 12
-FIRST_WORDS = 3
-FEWER_WORDS = 2
-SHORT_LINE_WORDS = 10
-# The last bits of a word's code hold how much its length moves it to the front.
-LENGTH_BITS = 7
+BLOCKS = 16
+BLOCK_BITS = 3
 LIMIT = 1 - SIMILARITY + 1e-9
 # Edits for each character of both lines at the limit.
 MOST_EDITS = LIMIT / (2 - LIMIT)
-BROADCAST_DOCUMENTS = 2_000_000
-BROADCAST_LINES = 2_000_000
+OWN_WORD = r"([\x{800}-\x{10FFFF}])"
+NO_WORD = np.uint64(2**64 - 1)
+# So many bits can be counted in one byte.
+RUN = 255
+RUNS_AT_ONCE = 2048
 
 
 def normalised(line: Column) -> Column:
@@ -53,31 +60,59 @@ def lines_of(df: DataFrame) -> DataFrame:
         "doc", "place", normalised(F.col("raw")).alias("line"))
 
 
-def word_codes(line: Column) -> Column:
-    """A number for each distinct word, with its length's binary digits, 4 at most, in the last bits."""
-    def code(word: Column) -> Column:
-        size = F.length(word)
-        digits = F.when(size < 2, 1).when(size < 4, 2).when(size < 8, 3).otherwise(4)
-        return F.xxhash64(word).bitwiseAND(F.lit(~LENGTH_BITS)).bitwiseOR(digits.cast("long"))
-
-    return F.array_distinct(F.transform(F.split(line, " "), code))
-
-
-def first_words(codes: Column, order: int, count: int) -> Column:
-    """A key of the first words in one of the orders; every doubling of a word's length halves its rank."""
-    rank = lambda code: F.call_function(
-        "shiftrightunsigned", F.xxhash64(F.lit(order), code), code.bitwiseAND(F.lit(LENGTH_BITS)).cast("int"))
-    return F.xxhash64(F.lit(order), F.lit(count), F.slice(F.sort_array(F.transform(codes, rank)), 1, count))
-
+def simhashes(codes: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """One row of 64 bits for each line: those set in over half of its words' codes.
 
-def hashed_lines(df: DataFrame) -> DataFrame:
-    """Two hashes and the length of every line, and the join keys of those that are long enough."""
-    lines = lines_of(df).select("doc", "place", F.xxhash64("line").alias("key"), F.xxhash64(F.lit(1), "line").alias("key2"),
-                                F.length("line").alias("length"), F.size(F.split("line", " ")).alias("n"),
-                                word_codes(F.col("line")).alias("codes"))
-    keys = lambda count: F.array(*(first_words(F.col("codes"), order, count) for order in range(ORDERS)))
-    buckets = F.when(F.col("n") < SHORT_LINE_WORDS, F.concat(keys(FIRST_WORDS), keys(FEWER_WORDS))).otherwise(keys(FIRST_WORDS))
-    return lines.select("doc", "place", "key", "key2", "length", F.when(F.col("n") >= LEAST_WORDS, buckets).alias("buckets"))
+    ``first`` holds the index of each line's first word.
+    """
+    runs = np.union1d(first, np.arange(0, len(codes), RUN))
+    counts = []
+    for a in range(0, len(codes), RUN * RUNS_AT_ONCE):
+        part = codes[a:a + RUN * RUNS_AT_ONCE]
+        inside = runs[np.searchsorted(runs, a):np.searchsorted(runs, a + len(part))] - a
+        bits = np.unpackbits(part.view(np.uint8)).reshape(-1, 64)
+        counts.append(np.add.reduceat(bits, inside, axis=0, dtype=np.uint8))
+    total = np.add.reduceat(np.concatenate(counts), np.searchsorted(runs, first), axis=0, dtype=np.int32)
+    return 2 * total > np.diff(first, append=len(codes))[:, None]
+
+
+def block_keys(lines: pa.Array) -> np.ndarray:
+    """A join key for each block of every line's SimHash; no line may be empty."""
+    texts = Texts(lines)
+    if (texts.data >= 0xE0).any():
+        texts = Texts(pc.replace_substring_regex(lines, OWN_WORD, r" \1 "))
+    words = texts.words()
+    first = np.searchsorted(words.row, np.arange(texts.rows))
+    count = np.diff(first, append=len(words))
+    bits = simhashes(words.hash, first)[:, :BLOCKS * BLOCK_BITS].reshape(texts.rows, BLOCKS, BLOCK_BITS)
+    block = np.packbits(bits, axis=2)[:, :, 0]
+    # Every doubling of a word's length halves its rank.
+    forward = np.searchsorted([2, 4, 8], words.end - words.start, side="right").astype(np.uint64)
+    keys = np.empty((texts.rows, BLOCKS), np.uint64)
+    for k in range(BLOCKS):
+        rank = (words.hash * mix(np.array([2 * k + 1]))[0] | np.uint64(1)) >> forward
+        lowest = np.minimum.reduceat(rank, first)
+        rank[rank == np.repeat(lowest, count)] = NO_WORD
+        second = np.minimum.reduceat(rank, first)
+        keys[:, k] = mix(mix(lowest * HASH_BASE + second) + block[:, k] + np.uint64(k << 8))
+    return keys.view(np.int64)
+
+
+def signed_lines(documents: DataFrame) -> DataFrame:
+    """Two hashes, the length and the join keys of every line with a letter or digit."""
+    lines = lines_of(documents).filter("line != ''").select(
+        "doc", "place", F.xxhash64("line").alias("key"), F.xxhash64(F.lit(1), "line").alias("key2"),
+        F.length("line").alias("length"), "line")
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches, "line"):
+            keys = block_keys(batch.column("line"))
+            places = pa.array(np.arange(batch.num_rows + 1, dtype=np.int32) * BLOCKS)
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:-1], pa.ListArray.from_arrays(places, pa.array(keys.ravel()))],
+                [*batch.schema.names[:-1], "buckets"])
+
+    return lines.mapInArrow(build, StructType(lines.schema.fields[:-1]).add("buckets", ArrayType(LongType())))
 
 
 def lengths_allow(a: str, b: str) -> Column:
@@ -86,58 +121,47 @@ def lengths_allow(a: str, b: str) -> Column:
     return F.abs(x - y) <= (x + y) * MOST_EDITS
 
 
-def word_letters(line: Column) -> Column:
-    """The line with one character, U+0000 to U+7FFF by hash, in place of each word."""
-    code = lambda word: F.lpad(F.hex(F.hash(word).bitwiseAND(0x7FFF)), 4, "0")
-    return F.decode(F.unhex(F.array_join(F.transform(F.split(line, " "), code), "")), "UTF-16BE")
-
-
-def edit_distances(pairs: DataFrame, documents: DataFrame) -> DataFrame:
-    """Normalised edit distance 2e / (a + b + e) of the lines of every pair.
+def edit_distances(texts: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """Normalised edit distance 2e / (a + b + e) of the lines of every pair; ``texts`` has their ``id`` and ``line``.
 
     One of over the limit is given as just above that.
     """
-    pairs = stored(pairs, "line-pairs")
-    ends = stored(pairs.select(F.explode(F.array("id", "pivot")).alias("at")).distinct().select(
-        "at", "at.doc", "at.place"), "line-ends")
-    wanted = ends.select("doc").distinct()
-    few_documents = F.broadcast if wanted.count() <= BROADCAST_DOCUMENTS else (lambda df: df)
-    few_lines = F.broadcast if ends.count() <= BROADCAST_LINES else (lambda df: df)
-    lines = lines_of(documents.join(few_documents(wanted), "doc")).join(few_lines(ends), ["doc", "place"])
-    lines = stored(lines.select("at", "line"), "line-texts")
-    both = pairs.join(lines.select(F.col("at").alias("id"), F.col("line").alias("x")), "id").join(
-        lines.select(F.col("at").alias("pivot"), F.col("line").alias("y")), "pivot")
-    long = F.length("x") + F.length("y") > 2 * LONG_LINE
-    both = both.select("id", "pivot", *(F.when(long, word_letters(F.col(c))).otherwise(F.col(c)).alias(c) for c in "xy"))
-    total = F.length("x") + F.length("y")
     edits = F.expr(f"levenshtein(x, y, cast((length(x) + length(y)) * {MOST_EDITS:.12f} as int))")
-    # Different lines are an edit apart even if their words' codes are equal.
-    return both.withColumn("edits", edits).select("id", "pivot", F.when(F.col("edits") < 0, LIMIT + 1e-6).otherwise(
-        F.try_divide(2 * F.greatest("edits", F.lit(1)), total + F.col("edits"))).alias("distance"))
+
+    def distance(pairs: DataFrame) -> DataFrame:
+        both = pairs.join(texts.select("id", F.col("line").alias("x")), "id").join(
+            texts.select(F.col("id").alias("pivot"), F.col("line").alias("y")), "pivot")
+        return both.select("id", "pivot", edits.alias("edits"), (F.length("x") + F.length("y")).alias("total")).select(
+            "id", "pivot", F.when(F.col("edits") < 0, LIMIT + 1e-6).otherwise(
+                F.try_divide(2 * F.col("edits"), F.col("total") + F.col("edits"))).alias("distance"))
+
+    return distance
 
 
 def repeated_lines(df: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc`` and ``places``, the lines to remove, of every document that has any."""
     documents = df.select(F.col(doc_id).alias("doc"), F.col(text).alias("text"))
-    lines = stored(hashed_lines(documents), "lines").filter("length > 0")
-    first = stored(lines.groupBy("key", "key2").agg(
-        F.min(F.struct("doc", "place", "length")).alias("id"), F.first("buckets").alias("buckets"),
-        F.count("*").alias("copies")), "distinct-lines")
-    members = first.select("id", F.explode("buckets").alias("bucket"))
-    links = link_buckets(members, lambda pairs: edit_distances(pairs, documents), LIMIT, lengths_allow)
-    keep = first.select("key", "key2", "id", "copies").join(connected_groups(links), "id", "left").filter(
-        "copies > 1 or group is not null").select("key", "key2", F.coalesce("group", "id").alias("keep"))
-    return lines.join(keep, ["key", "key2"]).filter(
-        (F.col("doc") != F.col("keep.doc")) | (F.col("place") != F.col("keep.place"))).groupBy("doc").agg(
-        F.collect_set("place").alias("places"))
+    lines = stored(signed_lines(documents), "lines")
+    firsts = stored(lines.groupBy("key", "key2").agg(F.min(F.struct("doc", "place")).alias("first"), F.count("*").alias("n"))
+                    .filter("n > 1").drop("n"), "copied-lines")
+    copies = stored(lines.join(small_or_plain(firsts), ["key", "key2"]).filter(F.struct("doc", "place") != F.col("first"))
+                    .select("doc", "place"), "copies")
+    members = lines.join(small_or_plain(copies), ["doc", "place"], "left_anti").select(
+        F.struct("doc", "place", "length").alias("id"), F.explode("buckets").alias("bucket"))
+    crowded = stored(members.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1").select("bucket"), "crowded-buckets")
+    members = stored(members.join(small_or_plain(crowded), "bucket"), "bucket-members")
+    compared = stored(members.select("id").distinct().select("id", "id.doc", "id.place"), "compared-lines")
+    texts = stored(lines_of(documents).join(small_or_plain(compared), ["doc", "place"]).select("id", "line"), "line-texts")
+    groups = connected_groups(link_buckets(members, edit_distances(texts), LIMIT, lengths_allow))
+    edited = groups.filter("id != group").select("id.doc", "id.place")
+    return copies.unionByName(edited).groupBy("doc").agg(F.collect_set("place").alias("places"))
 
 
 def without_repeated_lines(df: DataFrame, doc_id: str = "doc_id", text: str = "text",
                            removed: str | None = None) -> DataFrame:
     """All rows, with repeated lines cut out of the text; ``removed`` names a column for their number."""
     gone = stored(repeated_lines(df, doc_id, text), "repeated-lines").select(F.col("doc").alias("_doc"), "places")
-    hint = F.broadcast if gone.count() <= BROADCAST_DOCUMENTS else (lambda df: df)
-    rows = df.select(F.struct("*").alias("_row"), F.col(doc_id).alias("_id")).join(hint(gone), F.col("_id") == F.col("_doc"), "left")
+    rows = df.select(F.struct("*").alias("_row"), F.col(doc_id).alias("_id")).join(small_or_plain(gone), F.col("_id") == F.col("_doc"), "left")
     left = F.filter(F.split(f"_row.{text}", "\n"), lambda line, i: ~F.array_contains("places", i))
     cut = F.when(F.col("places").isNull(), F.col(f"_row.{text}")).otherwise(F.array_join(left, "\n"))
     columns = [cut.alias(c) if c == text else F.col("_row")[c].alias(c) for c in df.columns]

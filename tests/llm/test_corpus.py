@@ -179,23 +179,42 @@ def test_long_lines_with_few_changes_are_repeated(spark):
     assert {r["doc_id"]: r["text"] for r in rows} == {0: texts[0], 1: "", 2: texts[2]}
 
 
-def test_lines_with_few_edits_are_repeated(spark):
-    # Made-up lines: one word in ten is replaced, left out or put in.
-    draw, originals, edited = random.Random(9), [], []
-    for i in range(600):
-        words = [draw.choice(WORDS) for _ in range(10 + i % 31)]
-        changed = list(words)
-        for at in draw.sample(range(len(words)), len(words) // 10):
-            changed[at] = ["", draw.choice(WORDS), f"{words[at]} {draw.choice(WORDS)}"][i % 3]
-        a, b = " ".join(words), " ".join(" ".join(changed).split())
-        edits = levenshtein(a, b)
-        if 1 - 2 * edits / (len(a) + len(b) + edits) >= 0.9:
-            originals.append(a)
-            edited.append(b)
+def one_word(words, draw):
+    """Replace, leave out or put in one word."""
+    at = draw.randrange(len(words))
+    new = [[], [draw.choice(WORDS)], [words[at], draw.choice(WORDS)]][draw.randrange(3)]
+    return words[:at] + new + words[at + 1:]
+
+
+def some_letters(words, draw):
+    """Change the last letter of every fifth word."""
+    return [w[:-1] + "z" if i % 5 == 2 else w for i, w in enumerate(words)]
+
+
+@pytest.mark.parametrize("change", [one_word, some_letters])
+def test_edited_lines_are_found_at_every_length(spark, change):
+    # Made-up lines; the last band is written in a script without spaces.
+    draw, originals, edited, bands = random.Random(9), [], [], []
+    for band, (low, high) in enumerate([(4, 9), (10, 14), (15, 24), (25, 39), (40, 79), (20, 40)]):
+        for _ in range(150):
+            n = draw.randint(low, high)
+            words = [draw.choice(WORDS) for _ in range(n)]
+            other, join = change(words, draw), " ".join
+            if band == 5:
+                words = [chr(0x4E00 + draw.randrange(2000)) for _ in range(n)]
+                other, join = [chr(0x4E00) if i % 15 == 7 else w for i, w in enumerate(words)], "".join
+            x, y = join(words), join(other)
+            edits = levenshtein(x, y)
+            if 1 - 2 * edits / (len(x) + len(y) + edits) >= 0.9:
+                originals.append(x)
+                edited.append(y)
+                bands.append(band)
     rows = {r["doc_id"]: r["text"] for r in line_dedup.without_repeated_lines(table(spark, originals + edited)).collect()}
     n = len(originals)
-    assert n > 300 and [rows[i] for i in range(n)] == originals
-    assert sum(rows[n + i] == "" for i in range(n)) >= 0.98 * n
+    assert [rows[i] for i in range(n)] == originals
+    found, of = Counter(b for i, b in enumerate(bands) if rows[n + i] == ""), Counter(bands)
+    assert len(of) == 6 and min(of.values()) >= 20
+    assert all(found[b] >= 0.9 * of[b] for b in of), (found, of)
 
 
 def test_source_mixing(spark):
