@@ -6,9 +6,9 @@ cut into ``BLOCKS`` blocks: by the pigeonhole principle, two SimHashes that
 differ in fewer bits share a block.  So short a block alone would join most
 lines by chance, so each one's join key also holds two of the line's words,
 the first in an order of the block's own that tends to put long words in front.
-Every pair that shares a key, and whose lengths allow a normalised edit
-similarity of ``SIMILARITY``, is compared letter by letter, and linked if it has
-it.  Of each connected group the first line, by document id and place, stays and
+Every pair that shares a key, has SimHashes at most ``MOST_BITS`` apart and
+lengths that allow a normalised edit similarity of ``SIMILARITY`` is compared
+letter by letter, and linked if it has it.  Of each connected group the first line, by document id and place, stays and
 all others go.
 
 Characters from U+0800 on count as words of their own, since many of their
@@ -23,7 +23,7 @@ Time to compare two similar lines grows with the square of their length.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -40,14 +40,19 @@ from autovalue.operators.ranking import small_or_plain
 SIMILARITY = 0.9
 BLOCKS = 16
 BLOCK_BITS = 3
+MOST_BITS = 20
 LIMIT = 1 - SIMILARITY + 1e-9
 # Edits for each character of both lines at the limit.
 MOST_EDITS = LIMIT / (2 - LIMIT)
 OWN_WORD = r"([\x{800}-\x{10FFFF}])"
 NO_WORD = np.uint64(2**64 - 1)
+BROADCAST_BUCKETS = 4_000_000
 # So many bits can be counted in one byte.
 RUN = 255
 RUNS_AT_ONCE = 2048
+RUN_BITS = 10
+# SimHashes rule out nearly all pairs, so many lines of a bucket can meet the others at a time.
+PIVOTS = 10_000
 
 
 def normalised(line: Column) -> Column:
@@ -76,16 +81,16 @@ def simhashes(codes: np.ndarray, first: np.ndarray) -> np.ndarray:
     return 2 * total > np.diff(first, append=len(codes))[:, None]
 
 
-def block_keys(lines: pa.Array) -> np.ndarray:
-    """A join key for each block of every line's SimHash; no line may be empty."""
+def block_keys(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The SimHash of every line and a join key for each of its blocks; no line may be empty."""
     texts = Texts(lines)
     if (texts.data >= 0xE0).any():
         texts = Texts(pc.replace_substring_regex(lines, OWN_WORD, r" \1 "))
     words = texts.words()
     first = np.searchsorted(words.row, np.arange(texts.rows))
     count = np.diff(first, append=len(words))
-    bits = simhashes(words.hash, first)[:, :BLOCKS * BLOCK_BITS].reshape(texts.rows, BLOCKS, BLOCK_BITS)
-    block = np.packbits(bits, axis=2)[:, :, 0]
+    bits = simhashes(words.hash, first)
+    block = np.packbits(bits[:, :BLOCKS * BLOCK_BITS].reshape(texts.rows, BLOCKS, BLOCK_BITS), axis=2)[:, :, 0]
     # Every doubling of a word's length halves its rank.
     forward = np.searchsorted([2, 4, 8], words.end - words.start, side="right").astype(np.uint64)
     keys = np.empty((texts.rows, BLOCKS), np.uint64)
@@ -95,47 +100,90 @@ def block_keys(lines: pa.Array) -> np.ndarray:
         rank[rank == np.repeat(lowest, count)] = NO_WORD
         second = np.minimum.reduceat(rank, first)
         keys[:, k] = mix(mix(lowest * HASH_BASE + second) + block[:, k] + np.uint64(k << 8))
-    return keys.view(np.int64)
+    return np.packbits(bits, axis=1).view(np.int64)[:, 0], keys.view(np.int64)
 
 
 def signed_lines(documents: DataFrame) -> DataFrame:
-    """Two hashes, the length and the join keys of every line with a letter or digit."""
+    """Two hashes, the length, the SimHash and the join keys of every line with a letter or digit."""
     lines = lines_of(documents).filter("line != ''").select(
         "doc", "place", F.xxhash64("line").alias("key"), F.xxhash64(F.lit(1), "line").alias("key2"),
         F.length("line").alias("length"), "line")
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, "line"):
-            keys = block_keys(batch.column("line"))
+            simhash, keys = block_keys(batch.column("line"))
             places = pa.array(np.arange(batch.num_rows + 1, dtype=np.int32) * BLOCKS)
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], pa.ListArray.from_arrays(places, pa.array(keys.ravel()))],
-                [*batch.schema.names[:-1], "buckets"])
+                [*batch.columns[:-1], pa.array(simhash), pa.ListArray.from_arrays(places, pa.array(keys.ravel()))],
+                [*batch.schema.names[:-1], "simhash", "buckets"])
 
-    return lines.mapInArrow(build, StructType(lines.schema.fields[:-1]).add("buckets", ArrayType(LongType())))
+    fields = StructType(lines.schema.fields[:-1]).add("simhash", LongType()).add("buckets", ArrayType(LongType()))
+    return lines.mapInArrow(build, fields)
 
 
-def lengths_allow(a: str, b: str) -> Column:
-    """Whether two line ids have lengths so close that the lines can be similar enough."""
-    x, y = F.col(f"{a}.length"), F.col(f"{b}.length")
-    return F.abs(x - y) <= (x + y) * MOST_EDITS
+def may_be_similar(a: str, b: str) -> Column:
+    """Whether the lengths and SimHashes of two line ids are close enough for similar lines."""
+    x, y = F.col(a), F.col(b)
+    return (F.abs(x["length"] - y["length"]) <= (x["length"] + y["length"]) * MOST_EDITS) & (
+        F.bit_count(x["simhash"].bitwiseXOR(y["simhash"])) <= MOST_BITS)
 
 
-def edit_distances(texts: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """Normalised edit distance 2e / (a + b + e) of the lines of every pair; ``texts`` has their ``id`` and ``line``.
+def letter_runs(letters: np.ndarray) -> np.ndarray:
+    """How often each hash of three letters in a row occurs."""
+    code = (letters[:-2] * np.uint32(961) + letters[1:-1] * np.uint32(31) + letters[2:]) * np.uint32(0x9E3779B1)
+    return np.bincount(code >> np.uint32(32 - RUN_BITS), minlength=1 << RUN_BITS)
+
+
+def equal_letters(a: np.ndarray, b: np.ndarray) -> int:
+    """Number of letters before the first difference."""
+    n = min(len(a), len(b))
+    differ = a[:n] != b[:n]
+    return int(differ.argmax()) if differ.any() else n
 
-    One of over the limit is given as just above that.
-    """
-    edits = F.expr(f"levenshtein(x, y, cast((length(x) + length(y)) * {MOST_EDITS:.12f} as int))")
 
-    def distance(pairs: DataFrame) -> DataFrame:
-        both = pairs.join(texts.select("id", F.col("line").alias("x")), "id").join(
-            texts.select(F.col("id").alias("pivot"), F.col("line").alias("y")), "pivot")
-        return both.select("id", "pivot", edits.alias("edits"), (F.length("x") + F.length("y")).alias("total")).select(
-            "id", "pivot", F.when(F.col("edits") < 0, LIMIT + 1e-6).otherwise(
-                F.try_divide(2 * F.col("edits"), F.col("total") + F.col("edits"))).alias("distance"))
+def differing_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut lines ``x`` and ``y`` to where they differ; pairs whose letters rule out the similarity go.
 
-    return distance
+    One edit replaces three runs of three letters at most, so it changes their counts by six or less.
+    """
+    for batch in batches:
+        near, parts, totals = [], ([], []), []
+        for i, (x, y) in enumerate(zip(batch.column("x").to_pylist(), batch.column("y").to_pylist())):
+            a, b = (np.frombuffer(line.encode("utf-32-le"), np.uint32) for line in (x, y))
+            total = len(a) + len(b)
+            if np.abs(letter_runs(a) - letter_runs(b)).sum() > 6 * total * MOST_EDITS:
+                continue
+            start = equal_letters(a, b)
+            end = equal_letters(a[start:][::-1], b[start:][::-1])
+            near.append(i)
+            parts[0].append(x[start:len(x) - end])
+            parts[1].append(y[start:len(y) - end])
+            totals.append(total)
+        kept = batch.select(["id", "pivot"]).take(pa.array(near, pa.int64()))
+        yield pa.RecordBatch.from_arrays(
+            [*kept.columns, *(pa.array(p, pa.string()) for p in parts), pa.array(totals, pa.int64())],
+            ["id", "pivot", "x", "y", "total"])
+
+
+def edit_distances(pairs: DataFrame, documents: DataFrame) -> DataFrame:
+    """Normalised edit distance 2e / (a + b + e) of the lines of every pair.
+
+    One of over the limit is left out, or given as just above that.
+    """
+    pairs = stored(pairs, "line-pairs")
+    ends = stored(pairs.select(F.explode(F.array("id", "pivot")).alias("at")).distinct().select("at", "at.doc", "at.place"),
+                  "line-ends")
+    wanted = documents.join(small_or_plain(ends.select("doc").distinct()), "doc")
+    lines = stored(lines_of(wanted).join(small_or_plain(ends), ["doc", "place"]).select("at", "line"), "line-texts")
+    both = pairs.join(lines.select(F.col("at").alias("id"), F.col("line").alias("x")), "id").join(
+        lines.select(F.col("at").alias("pivot"), F.col("line").alias("y")), "pivot")
+    both = both.select("id", "pivot", "x", "y")
+    both = both.mapInArrow(differing_parts, StructType([*both.schema.fields]).add("total", LongType()))
+    # Counting up to a few edits takes a fraction of the time, and is enough for most similar lines.
+    few, most = (F.expr(f"levenshtein(x, y, cast(total * {share:.12f} as int))") for share in (MOST_EDITS / 8, MOST_EDITS))
+    return both.withColumn("few", few).withColumn("edits", F.when(F.col("few") < 0, most).otherwise(F.col("few"))).select(
+        "id", "pivot", F.when(F.col("edits") < 0, LIMIT + 1e-6).otherwise(
+            F.try_divide(2 * F.col("edits"), F.col("total") + F.col("edits"))).alias("distance"))
 
 
 def repeated_lines(df: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -147,12 +195,11 @@ def repeated_lines(df: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     copies = stored(lines.join(small_or_plain(firsts), ["key", "key2"]).filter(F.struct("doc", "place") != F.col("first"))
                     .select("doc", "place"), "copies")
     members = lines.join(small_or_plain(copies), ["doc", "place"], "left_anti").select(
-        F.struct("doc", "place", "length").alias("id"), F.explode("buckets").alias("bucket"))
+        F.struct("doc", "place", "length", "simhash").alias("id"), F.explode("buckets").alias("bucket"))
     crowded = stored(members.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1").select("bucket"), "crowded-buckets")
-    members = stored(members.join(small_or_plain(crowded), "bucket"), "bucket-members")
-    compared = stored(members.select("id").distinct().select("id", "id.doc", "id.place"), "compared-lines")
-    texts = stored(lines_of(documents).join(small_or_plain(compared), ["doc", "place"]).select("id", "line"), "line-texts")
-    groups = connected_groups(link_buckets(members, edit_distances(texts), LIMIT, lengths_allow))
+    members = stored(members.join(small_or_plain(crowded, BROADCAST_BUCKETS), "bucket"), "crowded-members")
+    links = link_buckets(members, lambda pairs: edit_distances(pairs, documents), LIMIT, may_be_similar, PIVOTS)
+    groups = connected_groups(links)
     edited = groups.filter("id != group").select("id.doc", "id.place")
     return copies.unionByName(edited).groupBy("doc").agg(F.collect_set("place").alias("places"))
 
@@ -161,7 +208,8 @@ def without_repeated_lines(df: DataFrame, doc_id: str = "doc_id", text: str = "t
                            removed: str | None = None) -> DataFrame:
     """All rows, with repeated lines cut out of the text; ``removed`` names a column for their number."""
     gone = stored(repeated_lines(df, doc_id, text), "repeated-lines").select(F.col("doc").alias("_doc"), "places")
-    rows = df.select(F.struct("*").alias("_row"), F.col(doc_id).alias("_id")).join(small_or_plain(gone), F.col("_id") == F.col("_doc"), "left")
+    rows = df.select(F.struct("*").alias("_row"), F.col(doc_id).alias("_id")).join(
+        small_or_plain(gone), F.col("_id") == F.col("_doc"), "left")
     left = F.filter(F.split(f"_row.{text}", "\n"), lambda line, i: ~F.array_contains("places", i))
     cut = F.when(F.col("places").isNull(), F.col(f"_row.{text}")).otherwise(F.array_join(left, "\n"))
     columns = [cut.alias(c) if c == text else F.col("_row")[c].alias(c) for c in df.columns]

@@ -30,28 +30,27 @@ from autovalue.llm.storage import stored
 from autovalue.operators.ranking import small_or_plain
 
 LATER_PIVOTS = 256
-BROADCAST_BUCKETS = 2_000_000
 
 
 def link_buckets(members: DataFrame, distance: Callable[[DataFrame], DataFrame], limit: float,
                  likely: Callable[[str, str], Column] | None = None, pivots: int = LATER_PIVOTS) -> DataFrame:
     """Pairs ``id``, ``pivot`` within ``limit``; their groups are those of all such pairs that share a bucket.
 
-    ``members`` has ``bucket`` and ``id``.  ``distance`` adds ``distance`` to
-    a table of distinct ``id`` and ``pivot``, which it may read several times; a
+    ``members`` has ``bucket`` and ``id``, best without the many
+    buckets of one.  ``distance`` adds ``distance`` to a table of distinct ``id`` and
+    ``pivot``, which it may read several times; pairs it leaves out are far apart, and a
     distance of over twice the limit may be given as any lower bound above that.
     ``likely`` makes a condition on two id columns that a pair must also meet; it
     replaces the rule on distances to the first pivot, so ``distance`` need not be
     a metric then, only above zero, and exact only up to the limit.  ``pivots``
     bounds how many members of a bucket meet the others at a time.
     """
-    crowded = stored(members.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1").select("bucket"), "crowded")
-    hint = F.broadcast if crowded.count() <= BROADCAST_BUCKETS else (lambda df: df)
-    members = stored(members.join(hint(crowded), "bucket"), "crowded-members")
-    members = stored(members.join(members.groupBy("bucket").agg(F.min("id").alias("pivot")), "bucket"), "members")
+    first = members.groupBy("bucket").agg(F.min("id").alias("pivot"), F.count("*").alias("size")).filter("size > 1")
+    members = stored(members.join(first, "bucket"), "members")
     near_first = members.filter((F.col("id") > F.col("pivot")) & (likely("id", "pivot") if likely else F.lit(True)))
     known = stored(distance(near_first.select("id", "pivot").distinct()), "distances")
-    members = members.join(known, ["id", "pivot"], "left").select(
+    # A bucket of two is done, since its only pair has been compared.
+    members = members.filter("size > 2").join(known, ["id", "pivot"], "left").select(
         "bucket", "id", F.when(F.col("id") == F.col("pivot"), 0.0).otherwise(F.coalesce("distance", F.lit(1.0))).alias("far"))
     links = known.filter(F.col("distance") <= limit).select("id", "pivot")
     while True:
