@@ -33,7 +33,8 @@ LATER_PIVOTS = 256
 
 
 def link_buckets(members: DataFrame, distance: Callable[[DataFrame], DataFrame], limit: float,
-                 likely: Callable[[str, str], Column] | None = None, pivots: int = LATER_PIVOTS) -> DataFrame:
+                 likely: Callable[[str, str], Column] | None = None, pivots: int = LATER_PIVOTS,
+                 found: DataFrame | None = None) -> DataFrame:
     """Pairs ``id``, ``pivot`` within ``limit``; their groups are those of all such pairs that share a bucket.
 
     ``members`` has ``bucket`` and ``id``, best without the many
@@ -43,7 +44,8 @@ def link_buckets(members: DataFrame, distance: Callable[[DataFrame], DataFrame],
     ``likely`` makes a condition on two id columns that a pair must also meet; it
     replaces the rule on distances to the first pivot, so ``distance`` need not be
     a metric then, only above zero, and exact only up to the limit.  ``pivots``
-    bounds how many members of a bucket meet the others at a time.
+    bounds how many members of a bucket meet the others at a time.  ``found`` holds links
+    known before, which come back with the others; ``likely`` may leave out the pairs compared for them.
     """
     first = members.groupBy("bucket").agg(F.min("id").alias("pivot"), F.count("*").alias("size")).filter("size > 1")
     members = stored(members.join(first, "bucket"), "members")
@@ -53,6 +55,8 @@ def link_buckets(members: DataFrame, distance: Callable[[DataFrame], DataFrame],
     members = members.filter("size > 2").join(known, ["id", "pivot"], "left").select(
         "bucket", "id", F.when(F.col("id") == F.col("pivot"), 0.0).otherwise(F.coalesce("distance", F.lit(1.0))).alias("far"))
     links = known.filter(F.col("distance") <= limit).select("id", "pivot")
+    if found is not None:
+        links = links.unionByName(found)
     while True:
         grouped = stored(members.join(connected_groups(links), "id", "left").select(
             "bucket", "id", "far", F.coalesce("group", "id").alias("group")), "grouped")
@@ -72,8 +76,8 @@ def link_buckets(members: DataFrame, distance: Callable[[DataFrame], DataFrame],
         possible = (F.col("group") != F.col("pivot_group")) & near
         pairs = grouped.join(chosen, "bucket").filter(possible).select(
             F.greatest("id", "pivot").alias("id"), F.least("id", "pivot").alias("pivot")).distinct()
-        found = stored(distance(pairs).filter(F.col("distance") <= limit).select("id", "pivot"), "links")
-        links = links.unionByName(found)
+        near_later = stored(distance(pairs).filter(F.col("distance") <= limit).select("id", "pivot"), "links")
+        links = links.unionByName(near_later)
         members = grouped.join(chosen.select("bucket", F.col("pivot").alias("id")), ["bucket", "id"], "left_anti").select(
             "bucket", "id", "far")
 

@@ -18,6 +18,7 @@ from autovalue.llm import (language_kernel, line_dedup, line_quality, near_dupli
                            source_mixing, token_files, toxicity, vector_search)
 from autovalue.llm.text_arrays import Texts, windows
 from autovalue.llm.tokens import TextEncoder, vocabulary_path
+from autovalue.workspace import shared_root
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 rng = random.Random(5)
@@ -179,6 +180,25 @@ def test_long_lines_with_few_changes_are_repeated(spark):
     assert {r["doc_id"]: r["text"] for r in rows} == {0: texts[0], 1: "", 2: texts[2]}
 
 
+def test_edit_distances_to_several_lines():
+    draw = random.Random(3)
+    for _ in range(50):
+        line, *others = ("".join(draw.choice("abc é") for _ in range(draw.randint(1, 80))) for _ in range(draw.randint(2, 7)))
+        first, *rest = line_dedup.code_points(pa.array([line, *others]))
+        found = line_dedup.edits_between(first, rest)
+        assert found.tolist() == [levenshtein(line, other) for other in others]
+
+
+def test_line_dedup_writes_little_beside_the_lines(spark):
+    draw = random.Random(4)
+    texts = ["\n".join(" ".join(draw.choice(WORDS) for _ in range(7)) for _ in range(50)) for _ in range(600)]
+    folder = shared_root(spark).removeprefix("file:") + "/intermediate"
+    before = set(glob.glob(folder + "/*"))
+    assert line_dedup.without_repeated_lines(table(spark, texts)).count() == 600
+    written = sum(os.path.getsize(f) for d in set(glob.glob(folder + "/*")) - before for f in glob.glob(d + "/*.parquet"))
+    assert 0 < written < 3 * sum(map(len, texts))
+
+
 def one_word(words, draw):
     """Replace, leave out or put in one word."""
     at = draw.randrange(len(words))
