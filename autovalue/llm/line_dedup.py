@@ -100,7 +100,10 @@ def simhashes(codes: np.ndarray, weight: np.ndarray, first: np.ndarray) -> tuple
 
 
 def block_keys(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The SimHash by weight, in two fields, of every line and a join key for each block of the plain one; no line may be empty."""
+    """The SimHash by weight of every line, in two fields, and a join key for each block of the plain one.
+
+    No line may be empty.
+    """
     texts = Texts(lines)
     if (texts.data >= 0xE0).any():
         texts = Texts(pc.replace_substring_regex(lines, OWN_WORD, r" \1 "))
@@ -209,7 +212,8 @@ def bucket_members(lines: DataFrame) -> DataFrame:
         likely_members, "bucket long, lowest long, number long, length int, simhash long, more long").distinct(), "bucket-members")
     homes = stored(members.groupBy("number").agg(F.min("lowest").alias("home")), "homes")
     large = homes.groupBy("home").agg(F.count("*").alias("n")).filter(F.col("n") > MOST_AT_HOME).select("home", "n")
-    homes = homes.join(large, "home", "left").select("number", F.when(F.col("n").isNull(), F.col("home")).otherwise(F.col("number")).alias("home"))
+    homes = homes.join(large, "home", "left").select(
+        "number", F.when(F.col("n").isNull(), F.col("home")).otherwise(F.col("number")).alias("home"))
     return members.join(homes, "number").select("bucket", F.struct("number", "length", "simhash", "more", "home").alias("id"))
 
 
