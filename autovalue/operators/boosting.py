@@ -8,6 +8,8 @@ a ``pyspark.ml`` stage that can be saved, restored and evaluated.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params, TypeConverters
@@ -24,6 +26,8 @@ from autovalue.workspace import stored
 TREES = 10
 DEPTH = 5
 STEP = 0.3
+# So many rows go to one task while trees are fitted; the trainer keeps each task's rows in memory, at some 450 bytes each.
+TASK_ROWS = 500_000
 
 
 class _Corrected(Params):
@@ -47,13 +51,22 @@ class BoostedPriceEstimator(Estimator, _Corrected):
         label = features.log_target(F.col("Price"))
         design = stored(with_design(linear, dataset).select("_design", (label - F.col("_linear")).alias("left")), "design")
         trees = GBTRegressor(featuresCol="_design", labelCol="left", predictionCol="_bend", maxIter=TREES, maxDepth=DEPTH,
-                             stepSize=STEP, seed=1).fit(design)
+                             stepSize=STEP, seed=1).fit(in_small_tasks(design))
         before, after = trees.transform(design).agg(
             F.sum(F.col("left") ** 2), F.sum((F.col("left") - F.col("_bend")) ** 2)).first()
         fitted = BoostedPriceModel(linear, trees)
         return fitted._set(outputCol=self.getOrDefault(self.outputCol), useTrees=after < before)
 
 
+def in_small_tasks(rows: DataFrame, most: int = TASK_ROWS) -> DataFrame:
+    """The rows dealt evenly over tasks of about ``most``; a table of no more than that stays as it is.
+
+    Files are packed into tasks by their compressed size, which says little about the size in memory.
+    """
+    tasks = math.ceil(rows.count() / most)
+    return rows.repartition(tasks) if tasks > 1 else rows
+
+
 def with_design(linear: PriceModel, rows: DataFrame) -> DataFrame:
     """Add ``_design``, the model's features in training order, and ``_linear``, its log price."""
     encoded = linear.encode(rows)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import functions as F
 
-from autovalue.operators.boosting import BoostedPriceEstimator
+from autovalue.operators.boosting import BoostedPriceEstimator, in_small_tasks
 from autovalue.plans import evaluation, training
 from tests.conftest import assert_same_rows
 
@@ -39,3 +39,10 @@ def test_restored_trees_follow_bends(spark, scratch_dir):
     found = evaluation.side_by_side(ads, ads, {"trees": restored}, "guess").first()
     line = evaluation.side_by_side(ads, ads, {"line": evaluation.PriceEstimator().fit(ads)}).first()
     assert found["trees"] < 0.5 * line["line"]
+
+
+def test_trees_are_fitted_in_tasks_of_few_rows(spark):
+    rows = spark.range(1000).coalesce(1)
+    sizes = [r["count"] for r in in_small_tasks(rows, 100).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1000 and max(sizes) <= 110
+    assert in_small_tasks(rows, 1000) is rows
