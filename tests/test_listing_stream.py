@@ -11,6 +11,7 @@ from autovalue.operators import cleaning
 from autovalue.plans.listings import prepared_rows
 from autovalue.sources.tables import read_listings
 from autovalue.streaming import listings as ads
+from autovalue.streaming.batches import state_on_disk
 from tests.conftest import assert_same_rows
 
 
@@ -84,3 +85,11 @@ def test_stop_after_a_batch_was_published(spark, tables_dir, source, scratch_dir
 
 def test_nothing_read_yet(spark, scratch_dir):
     assert ads.read_ads(spark, scratch_dir + "/none", "clean").count() == 0
+
+
+def test_state_settings_hold_only_inside(spark):
+    name = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+    before = spark.conf.get(name, None)
+    with state_on_disk(spark):
+        assert spark.conf.get(name) == "true"
+    assert spark.conf.get(name, None) == before

@@ -33,3 +33,8 @@ def test_truncate_then_extract(spark):
     t = text.truncate_title(F.col("name"))
     out = df.select(t.alias("t"), text.model_word(t, F.col("company")).alias("m")).collect()
     assert [(r["t"], r["m"]) for r in out] == [(t_, m) for _, _, t_, m in CASES]
+
+
+def test_titles_are_split_without_a_pattern(spark, capsys):
+    spark.range(1).select(text.title_words(F.col("id").cast("string"))).explain()
+    assert "regexp" not in capsys.readouterr().out
