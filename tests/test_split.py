@@ -66,3 +66,14 @@ def test_extreme_fractions(spark, scratch_dir):
     hs, df = flagged(spark, ids, 2, scratch_dir + "/b", fraction=1.0)
     assert df.filter("is_test").count() == 10
     assert split.test_size(814, 0.2) == 163 and split.test_size(5, 0.2) == 1
+
+
+def test_only_ids_near_the_cutoff_are_computed_again(spark):
+    ids, sizes = spark.range(5000).withColumnRenamed("id", "listing_id"), []
+
+    def chosen(condition):
+        sizes.append(ids.filter(condition).count())
+        return ids.filter(condition)
+
+    assert split.fit_hash_split(ids, chosen=chosen) == split.fit_hash_split(ids)
+    assert len(sizes) == 1 and 0 < sizes[0] < 50
