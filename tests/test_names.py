@@ -35,6 +35,6 @@ def test_truncate_then_extract(spark):
     assert [(r["t"], r["m"]) for r in out] == [(t_, m) for _, _, t_, m in CASES]
 
 
-def test_titles_are_split_without_a_pattern(spark, capsys):
+def test_titles_are_split_by_a_simple_pattern(spark, capsys):
     spark.range(1).select(text.title_words(F.col("id").cast("string"))).explain()
-    assert "regexp" not in capsys.readouterr().out
+    assert ", [^ ]+, 0)" in capsys.readouterr().out
