@@ -6,6 +6,8 @@ cut into ``BLOCKS`` blocks: by the pigeonhole principle, two SimHashes that
 differ in fewer bits share a block.  So short a block alone would join most
 lines by chance, so each one's join key also holds two of the line's words,
 the first in an order of the block's own that tends to put long words in front.
+In lines of many words, two are often shared by chance, the more so the more
+lines there are; a third word then takes the place of all but one of the block's bits.
 A second SimHash, in which long words weigh more, rules out most pairs of
 lines that share a key by chance.  Every pair that shares a key, has such SimHashes at most ``MOST_BITS`` apart and
 lengths that allow a normalised edit similarity of ``SIMILARITY`` is compared
@@ -51,6 +53,8 @@ LIMIT = 1 - SIMILARITY + 1e-9
 MOST_EDITS = LIMIT / (2 - LIMIT)
 OWN_WORD = r"([\x{800}-\x{10FFFF}])"
 NO_WORD = np.uint64(2**64 - 1)
+# A third word of lower rank joins the key.  Long lines have one under most keys, lines of few words hardly ever.
+THIRD_WORD = np.uint64(2**64 // 64)
 # Join keys are sorted and compared in so many parts.
 PARTS = 512
 # A line under one of its join keys; ``key`` is half of its own hash.
@@ -120,7 +124,12 @@ def block_keys(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         lowest = np.minimum.reduceat(rank, first)
         rank[rank == np.repeat(lowest, count)] = NO_WORD
         second = np.minimum.reduceat(rank, first)
-        keys[:, k] = mix(mix(lowest * HASH_BASE + second) + block[:, k] + np.uint64(k << 8))
+        rank[rank == np.repeat(second, count)] = NO_WORD
+        third = np.minimum.reduceat(rank, first)
+        two = mix(lowest * HASH_BASE + second)
+        # The first bit of a block is its highest.
+        key = np.where(third < THIRD_WORD, mix(two * HASH_BASE + third) + (block[:, k] & 128), two + block[:, k])
+        keys[:, k] = mix(key + np.uint64(k << 8))
     return np.packbits(weighted, axis=1).view(SIMHASH)[:, 0], keys
 
 

@@ -199,6 +199,20 @@ def test_line_dedup_writes_little_beside_the_lines(spark):
     assert 0 < written < 3 * sum(map(len, texts))
 
 
+def test_unrelated_long_lines_seldom_share_a_key():
+    # Made-up lines of few different words; any two have some in common.
+    draw = random.Random(8)
+    lines = [" ".join(draw.choice(WORDS[:600]) for _ in range(50)) for _ in range(3000)]
+    _, keys = line_dedup.block_keys(pa.array(lines))
+    _, size = np.unique(keys, return_counts=True)
+    assert (size * (size - 1) // 2).sum() < 2 * len(lines)
+
+
+def test_lines_of_three_words_share_a_key_when_one_changes():
+    _, keys = line_dedup.block_keys(pa.array(["international understanding organisations", "international understanding organisation"]))
+    assert (keys[0] == keys[1]).any()
+
+
 def one_word(words, draw):
     """Replace, leave out or put in one word."""
     at = draw.randrange(len(words))
